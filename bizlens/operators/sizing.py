@@ -1,0 +1,19 @@
+"""Size-checked broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Hint a broadcast only when ``df`` provably has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
+    large the table turns out to be. A larger side is returned unchanged and
+    the join falls back to a shuffle join (adaptive execution may still
+    broadcast it at run time if its measured size is small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
