@@ -58,3 +58,32 @@ def plans(spark: SparkSession) -> DataFrame:
 
 def event_types(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(sorted(EVENT_NAMES.items()), "event_type int, event_name string")
+
+
+# Pizza menu: product id -> name.
+PIZZA_NAMES = {1: "Meatlovers", 2: "Vegetarian"}
+
+# Standard recipe of each pizza: topping ids in recipe order.
+PIZZA_RECIPES = {1: [1, 2, 3, 4, 5, 6, 8, 10], 2: [4, 6, 7, 9, 11, 12]}
+
+# Topping id -> name.
+TOPPINGS = {
+    1: "Bacon", 2: "BBQ Sauce", 3: "Beef", 4: "Cheese", 5: "Chicken", 6: "Mushrooms",
+    7: "Onions", 8: "Pepperoni", 9: "Peppers", 10: "Salami", 11: "Tomatoes", 12: "Tomato Sauce",
+}
+
+
+def pizza_recipes(spark: SparkSession) -> DataFrame:
+    """One row per (pizza, recipe position, topping) with names."""
+    rows = [
+        (pid, PIZZA_NAMES[pid], pos, tid, TOPPINGS[tid])
+        for pid, ids in PIZZA_RECIPES.items()
+        for pos, tid in enumerate(ids)
+    ]
+    return spark.createDataFrame(
+        rows, "pizza_id int, pizza_name string, position int, topping_id int, topping_name string"
+    )
+
+
+def toppings(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(sorted(TOPPINGS.items()), "topping_id int, topping_name string")
