@@ -49,7 +49,7 @@ def parse_day_month_year(c: Column | str) -> Column:
 
     Malformed text gives NULL instead of failing the job.
     """
-    return F.try_to_date(_col(c), F.lit("d/M/yy"))
+    return F.try_to_date(_col(c), "d/M/yy")
 
 
 def ntz_from_text(c: Column | str) -> Column:
