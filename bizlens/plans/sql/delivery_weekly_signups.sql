@@ -1,0 +1,4 @@
+WITH f AS (SELECT r.runner_id, MIN(CAST(o.order_time AS DATE)) AS s
+FROM runner_orders r JOIN pizza_orders o ON r.order_id = o.order_id GROUP BY r.runner_id)
+SELECT CAST(year(s) AS INTEGER) AS registration_year, CAST((dayofyear(s) - 1) // 7 + 1 AS INTEGER) AS registration_week,
+COUNT(*) AS runner_registration FROM f GROUP BY 1, 2
