@@ -1,0 +1,69 @@
+"""Keyed tables maintained by merging batches of changes.
+
+A keyed table is a Parquet table partitioned by ``bucket``, a hash of its
+key, with a ``_batch`` column naming the last batch that changed each row.
+Merging a batch reads only the buckets the batch touches, combines the
+changes with the stored rows and overwrites just those buckets (dynamic
+partition overwrite), so the cost of a merge follows the size of the batch,
+not of the table.
+
+Merges are idempotent: every row written by batch ``b`` carries
+``_batch = b``, and a replay of ``b`` skips every key that already carries
+it. A batch that failed half-way (some buckets replaced, others not) is
+therefore safe to run again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
+BATCH = "_batch"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """Stable hash bucket of a key."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None before its first merge."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def touched_buckets(updates: DataFrame) -> list[int]:
+    """Distinct buckets of a batch; at most the table's bucket count."""
+    return [r[0] for r in updates.select(BUCKET).distinct().collect()]
+
+
+def stored_rows(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
+    """Stored rows of the given buckets (partition pruned), or None."""
+    table = read_keyed(spark, path)
+    if table is None:
+        return None
+    return table.where(F.col(BUCKET).isin(buckets))
+
+
+def fresh_updates(updates: DataFrame, stored: DataFrame | None, keys: Sequence[str], batch_id: int) -> DataFrame:
+    """Drop updates for keys that this batch already changed in an earlier attempt."""
+    if stored is None:
+        return updates
+    done = stored.where(F.col(BATCH) == batch_id).select(*keys).distinct()
+    return updates.join(done, list(keys), "left_anti")
+
+
+def replace_buckets(rows: DataFrame, path: str) -> None:
+    """Overwrite only the buckets present in ``rows``."""
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )

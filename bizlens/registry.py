@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bizlens import streaming
 from bizlens.plans import clickstream, delivery, ledger, loyalty, sales, subscriptions
 
 _PREFIXES = {
@@ -29,6 +30,8 @@ def _collect() -> dict[str, Callable[..., DataFrame]]:
         for name, obj in vars(module).items():
             if name.startswith(prefix) and callable(obj) and getattr(obj, "__module__", "") == module.__name__:
                 out[name] = obj
+    for name in streaming.__all__:
+        out[name] = getattr(streaming, name)
     return out
 
 

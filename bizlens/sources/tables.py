@@ -18,12 +18,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read one raw table as a file stream, oldest file first."""
+    """Read one raw table as a file stream, oldest file first.
+
+    The table may be a single Parquet file or a folder that keeps receiving
+    new files. The file stream source only accepts a single file through a
+    glob, so the path is given as one that matches exactly the table's name.
+    """
+    exact_glob = f"{data_dir.rstrip('/')}/{name}.parque[t]"
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
-        .parquet(table_path(data_dir, name))
+        .parquet(exact_glob)
     )
 
 
