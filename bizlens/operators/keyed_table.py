@@ -11,6 +11,10 @@ Merges are idempotent: every row written by batch ``b`` carries
 ``_batch = b``, and a replay of ``b`` skips every key that already carries
 it. A batch that failed half-way (some buckets replaced, others not) is
 therefore safe to run again.
+
+The bucket count is fixed for the life of a table (callers keep tables with
+different counts apart); size it so that one bucket of the table fits a
+task comfortably, e.g. thousands of buckets for a table of terabytes.
 """
 
 from __future__ import annotations
@@ -60,9 +64,9 @@ def fresh_updates(updates: DataFrame, stored: DataFrame | None, keys: Sequence[s
 
 
 def replace_buckets(rows: DataFrame, path: str) -> None:
-    """Overwrite only the buckets present in ``rows``."""
+    """Overwrite only the buckets present in ``rows``, one file per bucket."""
     (
-        rows.write.mode("overwrite")
+        rows.repartition(BUCKET).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)

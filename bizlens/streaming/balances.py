@@ -5,16 +5,17 @@ its net amounts to the month-end balance of its month and of every later
 month up to the reporting horizon; a customer seen for the first time gets
 rows from their first month on. The balance table is a keyed table bucketed
 by customer, so a batch rewrites only the buckets of customers it touches.
-Applied batches are recorded in a small commit log next to the table: a
-restart resumes after the last committed batch, and re-applying a batch
-leaves the table unchanged.
+Every row records the batch that last changed it, and a merge skips the
+customers a batch has already changed, so re-applying a batch leaves the
+table unchanged. A restart therefore resumes at the highest batch id in the
+table: that batch is re-applied (a no-op wherever it had landed) and the
+feed continues with the next one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ BALANCE_SCHEMA = "customer_id bigint, month date, closing_balance bigint"
 
 def merge_balance_batch(
     spark: SparkSession, txns: DataFrame, table: str, batch_id: int,
-    last_month: dt.date = LAST_MONTH, buckets: int = 64,
+    last_month: dt.date = LAST_MONTH, buckets: int = 16,
 ) -> None:
     """Apply one batch of transactions (all dated after earlier batches) to the table."""
     net = txns.groupBy("customer_id", F.trunc("txn_date", "month").alias("month")).agg(
@@ -81,15 +82,12 @@ def merge_balance_batch(
     updates.unpersist()
 
 
-def committed_batches(spark: SparkSession, log: str) -> set[int]:
-    try:
-        return {r[0] for r in spark.read.parquet(log).select("batch_id").collect()}
-    except AnalysisException:
-        return set()
-
-
-def commit_batch(spark: SparkSession, log: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(log)
+def last_batch(spark: SparkSession, table: str) -> int | None:
+    """Highest batch id recorded in the table, or None before the first merge."""
+    stored = read_keyed(spark, table)
+    if stored is None:
+        return None
+    return stored.agg(F.max(BATCH)).first()[0]
 
 
 def day_batches(spark: SparkSession, txns: DataFrame, days_per_batch: int) -> list[tuple[int, dt.date, dt.date]]:
@@ -107,24 +105,22 @@ def day_batches(spark: SparkSession, txns: DataFrame, days_per_batch: int) -> li
 
 def ledger_balance_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days_per_batch: int = 31,
-    last_month: dt.date = LAST_MONTH, buckets: int = 64,
+    last_month: dt.date = LAST_MONTH, buckets: int = 16,
 ) -> DataFrame:
     """Feed the transactions to the balance table in day batches and return the table.
 
-    Batches already committed by an earlier run are skipped, so an
+    Batches before the table's highest batch id are skipped, so an
     interrupted run resumes where it stopped.
     """
     root = output_path(spark, "ledger_balance_upsert", out_dir)
-    base = f"{root}/{run_folder(data_dir, root)}"
-    table, log = f"{base}/balances", f"{base}/_commits"
+    table = f"{root}/{run_folder(data_dir, root, str(buckets))}/balances"
     txns = read_table(spark, data_dir, "account_txns")
-    done = committed_batches(spark, log)
+    resume = last_batch(spark, table)
     for batch_id, first, last in day_batches(spark, txns, days_per_batch):
-        if batch_id in done:
+        if resume is not None and batch_id < resume:
             continue
         batch = txns.where(F.col("txn_date").between(F.lit(first), F.lit(last)))
         merge_balance_batch(spark, batch, table, batch_id, last_month, buckets)
-        commit_batch(spark, log, batch_id)
     stored = read_keyed(spark, table)
     if stored is None:
         return spark.createDataFrame([], BALANCE_SCHEMA)

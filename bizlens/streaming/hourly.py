@@ -66,11 +66,11 @@ def click_hourly_activity_stream(
     out_dir: str | None = None,
     checkpoint_dir: str | None = None,
     files_per_batch: int = 1,
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> DataFrame:
     """Run the hourly-activity stream over everything available, then return the hourly counts."""
     base = output_path(spark, "click_hourly_activity_stream", out_dir)
-    run = run_folder(data_dir, base)
+    run = run_folder(data_dir, base, str(buckets))
     out_path, state_path = f"{base}/{run}/hourly", f"{base}/{run}/visits"
     ckpt = checkpoint_dir or f"{checkpoint_root(spark)}/bizlens/click_hourly_activity_stream/{run}"
     events = read_stream(spark, data_dir, "web_events", files_per_batch).select(

@@ -95,7 +95,7 @@ def click_visit_summary_stream(
     checkpoint_dir: str | None = None,
     lateness: str = "72 hours",
     files_per_batch: int = 1,
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> DataFrame:
     """Run the visit-summary stream over everything available, then return the summary.
 
@@ -103,7 +103,7 @@ def click_visit_summary_stream(
     running it again picks up only files that arrived since.
     """
     base = output_path(spark, "click_visit_summary_stream", out_dir)
-    run = run_folder(data_dir, base)
+    run = run_folder(data_dir, base, str(buckets))
     table = f"{base}/{run}"
     ckpt = checkpoint_dir or f"{checkpoint_root(spark)}/bizlens/click_visit_summary_stream/{run}"
     pages = read_table(spark, data_dir, "page_hierarchy")
