@@ -313,3 +313,92 @@ def delivery_top_exclusion(spark: SparkSession, data_dir: str, k: int = 1) -> Da
     return _top_modifier(spark, data_dir, "exclusions", "exclusion_count", k)
 
 
+
+
+def _int_map(table: dict[int, object]) -> Column:
+    """A literal map column from a small fixed catalogue."""
+    return F.create_map(*[F.lit(x) for kv in sorted(table.items()) for x in kv])
+
+
+def _topping_names(ids: Column) -> Column:
+    names = _int_map(catalogs.TOPPINGS)
+    return F.transform(ids, lambda i: F.coalesce(names[i], i.cast("string")))
+
+
+def delivery_order_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable label for every pizza line, e.g. 'Meatlovers - Exclude Beef - Extra Bacon, Cheese'.
+
+    Pure projection: topping ids are mapped to names through a literal map,
+    so the job never joins or shuffles.
+    """
+    o = _orders(spark, data_dir)
+    pizza = F.coalesce(_int_map(catalogs.PIZZA_NAMES)[F.col("pizza_id")], F.lit("Unknown pizza"))
+    excl, extra = id_list("exclusions"), id_list("extras")
+    label = F.concat(
+        pizza,
+        F.when(F.size(excl) > 0, F.concat(F.lit(" - Exclude "), F.array_join(_topping_names(excl), ", "))).otherwise(""),
+        F.when(F.size(extra) > 0, F.concat(F.lit(" - Extra "), F.array_join(_topping_names(extra), ", "))).otherwise(""),
+    )
+    return o.select("order_id", "customer_id", "pizza_id", "exclusions", "extras", label.alias("order_item"))
+
+
+def _line_ingredients(lines: DataFrame) -> Column:
+    """Ingredient ids of a line: the recipe without exclusions, plus every extra."""
+    recipe = F.coalesce(_int_map({k: F.array(*[F.lit(i) for i in v]) for k, v in catalogs.PIZZA_RECIPES.items()})
+                        [F.col("pizza_id")], F.array().cast("array<int>"))
+    excl = id_list("exclusions")
+    return F.concat(F.filter(recipe, lambda i: ~F.array_contains(excl, i)), id_list("extras"))
+
+
+def delivery_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pizza line, its ingredients in alphabetical order with '2x' for doubled ones.
+
+    For example 'Meatlovers: 2xBacon, BBQ Sauce, Beef, ...'.
+    """
+    o = _orders(spark, data_dir)
+    names = _topping_names(_line_ingredients(o))
+    distinct = F.array_sort(F.array_distinct(names))
+    counted = F.transform(
+        distinct,
+        lambda n: F.concat(
+            F.when(F.size(F.filter(names, lambda m: m == n)) > 1,
+                   F.concat(F.size(F.filter(names, lambda m: m == n)).cast("string"), F.lit("x"))).otherwise(""),
+            n,
+        ),
+    )
+    pizza = F.coalesce(_int_map(catalogs.PIZZA_NAMES)[F.col("pizza_id")], F.lit("Unknown pizza"))
+    label = F.concat(pizza, F.lit(": "), F.array_join(counted, ", "))
+    return o.select("order_id", "customer_id", "pizza_id", "exclusions", "extras", label.alias("ingredients"))
+
+
+def delivery_ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total quantity of each ingredient across delivered pizzas, most used first."""
+    lines = _delivered_lines(spark, data_dir)
+    used = lines.select(F.explode(_line_ingredients(lines)).alias("topping_id"))
+    counts = used.groupBy("topping_id").agg(F.count(F.lit(1)).alias("quantity"))
+    names = _int_map(catalogs.TOPPINGS)
+    return counts.select("topping_id", names[F.col("topping_id")].alias("topping_name"), "quantity")
+
+
+def delivery_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of delivered pizzas, the extras surcharge, courier pay per km, and what is left.
+
+    Pizzas are priced per type, each extra topping adds a fixed charge, and
+    couriers are paid per kilometre once per delivered order.
+    """
+    prices = _int_map(catalogs.PIZZA_PRICES)
+    lines = _delivered_lines(spark, data_dir)
+    sales = lines.agg(
+        F.sum(prices[F.col("pizza_id")]).cast("bigint").alias("pizza_revenue"),
+        (F.sum(F.size(id_list("extras"))) * catalogs.EXTRA_CHARGE).cast("bigint").alias("extras_revenue"),
+    )
+    rate = F.lit(catalogs.COURIER_PAY_PER_KM).cast("decimal(10,2)")
+    pay = _delivered_runs(spark, data_dir).agg(
+        F.sum(cleaned_distance("distance") * rate).cast("decimal(20,2)").alias("courier_pay")
+    )
+    both = sales.crossJoin(pay)
+    return both.select(
+        "pizza_revenue", "extras_revenue", "courier_pay",
+        (F.col("pizza_revenue") + F.col("extras_revenue")).alias("total_revenue"),
+        (F.col("pizza_revenue") - F.coalesce("courier_pay", F.lit(0))).cast("decimal(20,2)").alias("left_after_courier_pay"),
+    )

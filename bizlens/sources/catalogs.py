@@ -87,3 +87,9 @@ def pizza_recipes(spark: SparkSession) -> DataFrame:
 
 def toppings(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(sorted(TOPPINGS.items()), "topping_id int, topping_name string")
+
+
+# Menu prices per pizza, the surcharge per extra topping, and courier pay per km.
+PIZZA_PRICES = {1: 12, 2: 10}
+EXTRA_CHARGE = 1
+COURIER_PAY_PER_KM = "0.30"

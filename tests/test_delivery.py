@@ -106,3 +106,18 @@ def test_cleaning_keeps_the_original_quirks(spark, feed, scratch):
     lines = delivery.delivery_clean_orders(spark, feed, out_dir=f"{scratch}/clean").collect()
     assert sum(1 for r in lines if r["extras"] is None) == 0
     assert sum(1 for r in lines if r["exclusions"] == "null") == 0
+
+
+def test_order_labels_and_ingredient_lists(spark, feed):
+    labels = [r["order_item"] for r in delivery.delivery_order_labels(spark, feed).where("order_id = 10").collect()]
+    assert sorted(labels) == ["Meatlovers", "Meatlovers - Exclude BBQ Sauce, Mushrooms - Extra Bacon, Cheese"]
+    lists = {r["ingredients"] for r in delivery.delivery_ingredient_lists(spark, feed).where("order_id = 10").collect()}
+    assert "Meatlovers: 2xBacon, Beef, 2xCheese, Chicken, Pepperoni, Salami" in lists
+
+
+def test_ingredient_usage_and_revenue(spark, feed):
+    usage = {r["topping_name"]: r["quantity"] for r in delivery.delivery_ingredient_usage(spark, feed).collect()}
+    assert usage["Bacon"] == 12 and usage["Mushrooms"] == 11 and usage["Cheese"] == 10
+    (r,) = delivery.delivery_revenue(spark, feed).collect()
+    assert (r["pizza_revenue"], r["extras_revenue"], r["total_revenue"]) == (138, 4, 142)
+    assert r["courier_pay"] == Decimal("43.56") and r["left_after_courier_pay"] == Decimal("94.44")
