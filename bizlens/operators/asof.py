@@ -18,13 +18,17 @@ def asof_rows(
     """All fact rows that sit on the nearest fact time after (or before) the anchor.
 
     ``anchors`` holds at most one time per key (deduplicated here); the
-    result keeps every fact row on the matched time, ties included, plus the
-    anchor time. Plan: one equi-join of facts to anchors, a partially
-    aggregated min/max per key, and a semi-join back on (key, time), so work
-    is linear in the facts and skewed keys are combined map-side.
+    result keeps every fact row on the matched time, ties included. Plan:
+
+    1. reduce the facts to distinct (key, time) pairs with map-side combining;
+    2. join those to the anchors by key and keep the nearest time per key, so
+       the per-key step sees one row per distinct time, however many facts a
+       hot key has;
+    3. semi-join the facts on (key, time), which spreads a hot key's rows over
+       its many times.
     """
     a = anchors.select(key, anchor_time).distinct()
-    joined = facts.join(a, key)
+    times = facts.select(key, fact_time).distinct()
     if direction == "forward":
         cond = F.col(fact_time) > F.col(anchor_time) if strict else F.col(fact_time) >= F.col(anchor_time)
         pick = F.min
@@ -33,6 +37,5 @@ def asof_rows(
         pick = F.max
     else:
         raise ValueError(f"direction must be 'forward' or 'backward', not {direction!r}")
-    candidates = joined.where(cond)
-    nearest = candidates.groupBy(key).agg(pick(fact_time).alias(fact_time))
-    return candidates.join(nearest, [key, fact_time], "left_semi")
+    nearest = times.join(a, key).where(cond).groupBy(key).agg(pick(fact_time).alias(fact_time))
+    return facts.join(nearest, [key, fact_time], "left_semi")
