@@ -317,3 +317,35 @@ def click_monthly_visitors_approx(spark: SparkSession, data_dir: str, rsd: float
         F.approx_count_distinct("cookie_id", rsd).cast("double").alias("cookies"),
         F.approx_count_distinct("visit_id", rsd).cast("double").alias("visits"),
     )
+
+
+def click_monthly_visits_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visits per UTC calendar month (years kept apart)."""
+    e = _events(spark, data_dir)
+    return e.groupBy(F.trunc(utc_date("event_time"), "month").alias("month")).agg(
+        F.count_distinct("visit_id").cast("bigint").alias("visits")
+    )
+
+
+def click_top_pages_fixed(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` pages with the most page-view events, by name."""
+    pages = _pages(spark, data_dir).select("page_id", "page_name")
+    e = _events(spark, data_dir).where(F.col("event_type") == PAGE_VIEW).join(pages, "page_id")
+    views = e.groupBy("page_name").agg(F.count(F.lit(1)).alias("views"))
+    return top_k(views, [F.col("views").desc(), F.col("page_name").asc()], k)
+
+
+def click_top_products_fixed(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` products with the most cart adds in purchasing visits (the funnel's purchases)."""
+    funnel = click_product_funnel_fixed(spark, data_dir)
+    return top_k(funnel.select("product_id", "product_name", "purchases"),
+                 [F.col("purchases").desc(), F.col("product_id").asc()], k)
+
+
+def click_category_funnel_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category funnel classifying every cart add, so adds = abandoned + purchases."""
+    pages = _pages(spark, data_dir).select("page_id", "product_category")
+    e = _events(spark, data_dir).join(pages, "page_id", "left")
+    pairs = visit_item_counts(e.select("visit_id", "event_type", "product_category"), "product_category")
+    f = every_add_funnel(pairs, "product_category")
+    return f.select("product_category", "viewed", "added_to_cart", "abandoned", "purchases")

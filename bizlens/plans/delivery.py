@@ -402,3 +402,54 @@ def delivery_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("pizza_revenue") + F.col("extras_revenue")).alias("total_revenue"),
         (F.col("pizza_revenue") - F.coalesce("courier_pay", F.lit(0))).cast("decimal(20,2)").alias("left_after_courier_pay"),
     )
+
+
+def delivery_clean_runs_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courier records with typed values: parsed pickup time, km, whole minutes, NULL for missing.
+
+    Unlike the text cleaning, durations of 100 minutes or more are kept whole
+    and distances lose their unit without leaving a trailing space.
+    """
+    runs = _runs(spark, data_dir)
+    return runs.select(
+        "order_id", "runner_id",
+        ntz_from_text("pickup_time").alias("pickup_time"),
+        leading_decimal("distance").cast("decimal(20,2)").alias("distance_km"),
+        leading_integer("duration").cast("int").alias("duration_minutes"),
+        F.when(~delivered(), F.col("cancellation")).alias("cancellation"),
+    )
+
+
+def delivery_successful_orders_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders per courier."""
+    return _delivered_runs(spark, data_dir).groupBy("runner_id").agg(F.count(F.lit(1)).alias("successful_orders"))
+
+
+def delivery_items_by_customer_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pizzas ordered per customer and pizza type."""
+    lines = _orders(spark, data_dir).where(F.col("pizza_id").isNotNull())
+    return lines.groupBy("customer_id", "pizza_id").agg(F.count(F.lit(1)).alias("pizzas_ordered"))
+
+
+def delivery_items_per_order_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest number of pizzas delivered in one order."""
+    per_order = delivery_items_per_order(spark, data_dir)
+    return per_order.agg(F.max("pizza_count").alias("max_pizzas"))
+
+
+def delivery_avg_distance_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delivery distance per customer, each delivered order weighing once, 1 dp."""
+    customers = _orders(spark, data_dir).select("order_id", "customer_id").distinct()
+    runs = _delivered_runs(spark, data_dir).join(customers, "order_id")
+    micro = (leading_decimal("distance") * MICRO).cast("bigint")
+    return runs.groupBy("customer_id").agg(round_ratio(F.sum(micro), F.count(micro) * MICRO, 1).alias("avg_distance"))
+
+
+def delivery_prep_by_size_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean whole minutes from order to pickup by number of pizzas in the order, 1 dp."""
+    sizes = _orders(spark, data_dir).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("number_of_pizzas"), F.min("order_time").alias("order_time")
+    )
+    orders = sizes.join(_delivered_runs(spark, data_dir), "order_id")
+    lag = F.floor(_pickup_seconds(orders) / 60)
+    return orders.groupBy("number_of_pizzas").agg(round_ratio(F.sum(lag), F.count(lag), 1).alias("avg_minutes"))

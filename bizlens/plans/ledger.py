@@ -175,3 +175,52 @@ def ledger_balance_growth(
         F.count(F.lit(1)).alias("customers"), F.count_if(grown).alias("grown")
     )
     return per.select("month", "customers", "grown", round_ratio("grown", "customers", 2, factor=100).alias("pct"))
+
+
+def ledger_nodes_by_region_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct nodes per region."""
+    return _allocations(spark, data_dir).groupBy("region_id").agg(
+        F.count_distinct("node_id").cast("bigint").alias("nodes")
+    )
+
+
+def ledger_allocation_percentiles_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: mean and exact percentiles of uninterrupted stay lengths, 1 dp."""
+    stays = consecutive_runs(
+        _allocations(spark, data_dir), "customer_id", "start_date", "node_id", "start_date", "end_date",
+        carry=["region_id"],
+    )
+    days = _closed(stays).select("region_id", F.datediff("end_date", "start_date").cast("bigint").alias("days"))
+    means = days.groupBy("region_id").agg(round_ratio(F.sum("days"), F.count(F.lit(1)), 1).alias("avg_days"))
+    pct = exact_percentiles(days, ["region_id"], "days", PERCENTILES)
+    return means.join(pct.select("region_id", *[round_decimal(n, 1).alias(n) for n in PERCENTILES]), "region_id")
+
+
+def ledger_deposit_summary_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer averages: deposits per customer and mean deposit amount per customer, 2 dp.
+
+    Each customer's deposit count and mean amount are computed first and then
+    averaged over customers, so busy customers do not dominate.
+    """
+    dep = _txns(spark, data_dir).where(F.col("txn_type") == "deposit")
+    per = dep.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("txn_amount").alias("_sum"),
+        F.count("txn_amount").alias("_amounts"),
+    )
+    mean_amount = F.col("_sum").cast("decimal(38,18)") / F.col("_amounts").cast("decimal(38,18)")
+    return per.agg(
+        round_ratio(F.sum("_n"), F.count(F.lit(1)), 2).alias("avg_deposits"),
+        F.round(F.avg(mean_amount), 2).cast("decimal(20,2)").alias("avg_deposit_amount"),
+    )
+
+
+def ledger_active_customers_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month: customers with 2+ deposits and some spending that month."""
+    t = F.col("txn_type")
+    per = _txns(spark, data_dir).groupBy("customer_id", F.trunc("txn_date", "month").alias("month")).agg(
+        F.count_if(t == "deposit").alias("_dep"),
+        F.count_if(t.isin("purchase", "withdrawal")).alias("_spend"),
+    )
+    active = per.where((F.col("_dep") > 1) & (F.col("_spend") >= 1))
+    return active.groupBy("month").agg(F.count(F.lit(1)).alias("customers"))

@@ -241,3 +241,20 @@ def sales_impact_by_demographic(spark: SparkSession, data_dir: str, year: int =
 def sales_impact_by_customer_type(spark: SparkSession, data_dir: str, year: int = CHANGE_YEAR) -> DataFrame:
     """Twelve-week change per customer type."""
     return _impact_by(spark, data_dir, "customer_type", year)
+
+
+def sales_by_region_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per region and calendar month."""
+    return _weekly(spark, data_dir).groupBy("region", "year_number", "month_number").agg(
+        F.sum("sales").cast("bigint").alias("sales")
+    )
+
+
+def sales_retail_contribution_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retail sales per (age band, demographic) as a share of retail sales only, 2 dp."""
+    retail = _weekly(spark, data_dir).where(F.col("platform") == "Retail")
+    per = retail.groupBy("age_band", "demographic").agg(F.sum("sales").cast("bigint").alias("retail_sales"))
+    total = F.broadcast(retail.agg(F.sum("sales").alias("_all")))
+    return per.crossJoin(total).select(
+        "age_band", "demographic", "retail_sales", round_ratio("retail_sales", "_all", 2, factor=100).alias("pct")
+    )

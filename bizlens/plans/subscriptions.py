@@ -197,3 +197,31 @@ def subs_plan_spells(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """One spell per distinct plan change with the next plan and its start, written as a table."""
     path = output_path(spark, "subs_plan_spells", out_dir)
     return replace_table(_plan_spells(_distinct_log(spark, data_dir)), path)
+
+
+def subs_trials_by_month_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial starts per calendar month (years kept apart)."""
+    trials = _log(spark, data_dir).where(F.col("plan_id") == TRIAL).distinct()
+    return trials.groupBy(F.trunc("start_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def subs_annual_upgrades_fixed(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    """Distinct customers who started the annual plan within ``year`` (both ends bounded)."""
+    rows = _log(spark, data_dir).where((F.col("plan_id") == PRO_ANNUAL) & (F.year("start_date") == year))
+    return rows.agg(F.count_distinct("customer_id").cast("bigint").alias("customer_count"))
+
+
+def subs_upgrade_histogram_fixed(
+    spark: SparkSession, data_dir: str, width: int = 30, bins: int = 12
+) -> DataFrame:
+    """Trial-to-annual pairs in true ``width``-day bins, with under- and overflow bins.
+
+    Bin ``b`` (1..bins) holds gaps in [(b-1)*width, b*width); bin 0 negative
+    gaps and bin ``bins + 1`` gaps of ``bins * width`` days or more.
+    """
+    trials, annual = _trial_and_annual(spark, data_dir)
+    edges = [i * width for i in range(bins + 1)]
+    hist = pair_gap_histogram(trials, annual, "customer_id", "start_date", edges)
+    b = F.col("bin")
+    label = F.format_string("%d - %d days", (b - 1) * width, b * width)
+    return hist.select(b.cast("int").alias("bin"), label.alias("bucket"), F.col("pairs").alias("num_of_customers"))
