@@ -331,9 +331,9 @@ def delivery_order_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     Pure projection: topping ids are mapped to names through a literal map,
     so the job never joins or shuffles.
     """
-    o = _orders(spark, data_dir)
+    o = _with_modifier_ids(_orders(spark, data_dir))
     pizza = F.coalesce(_int_map(catalogs.PIZZA_NAMES)[F.col("pizza_id")], F.lit("Unknown pizza"))
-    excl, extra = id_list("exclusions"), id_list("extras")
+    excl, extra = F.col("_excl"), F.col("_extra")
     label = F.concat(
         pizza,
         F.when(F.size(excl) > 0, F.concat(F.lit(" - Exclude "), F.array_join(_topping_names(excl), ", "))).otherwise(""),
@@ -342,12 +342,16 @@ def delivery_order_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return o.select("order_id", "customer_id", "pizza_id", "exclusions", "extras", label.alias("order_item"))
 
 
-def _line_ingredients(lines: DataFrame) -> Column:
-    """Ingredient ids of a line: the recipe without exclusions, plus every extra."""
-    recipe = F.coalesce(_int_map({k: F.array(*[F.lit(i) for i in v]) for k, v in catalogs.PIZZA_RECIPES.items()})
-                        [F.col("pizza_id")], F.array().cast("array<int>"))
-    excl = id_list("exclusions")
-    return F.concat(F.filter(recipe, lambda i: ~F.array_contains(excl, i)), id_list("extras"))
+def _with_modifier_ids(lines: DataFrame) -> DataFrame:
+    """Parse both modifier lists once per line into ``_excl`` and ``_extra`` id arrays."""
+    return lines.withColumn("_excl", id_list("exclusions")).withColumn("_extra", id_list("extras"))
+
+
+def _line_ingredients() -> Column:
+    """Ingredient ids of a parsed line: the recipe without exclusions, plus every extra."""
+    recipes = _int_map({k: F.array(*[F.lit(i) for i in v]) for k, v in catalogs.PIZZA_RECIPES.items()})
+    recipe = F.coalesce(recipes[F.col("pizza_id")], F.array().cast("array<int>"))
+    return F.concat(F.array_except(recipe, F.col("_excl")), F.col("_extra"))
 
 
 def delivery_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,17 +359,15 @@ def delivery_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For example 'Meatlovers: 2xBacon, BBQ Sauce, Beef, ...'.
     """
-    o = _orders(spark, data_dir)
-    names = _topping_names(_line_ingredients(o))
-    distinct = F.array_sort(F.array_distinct(names))
-    counted = F.transform(
-        distinct,
-        lambda n: F.concat(
-            F.when(F.size(F.filter(names, lambda m: m == n)) > 1,
-                   F.concat(F.size(F.filter(names, lambda m: m == n)).cast("string"), F.lit("x"))).otherwise(""),
-            n,
-        ),
-    )
+    o = _with_modifier_ids(_orders(spark, data_dir)).withColumn("_names", _topping_names(_line_ingredients()))
+    names = F.col("_names")
+
+    def with_count(n: Column) -> Column:
+        # occurrences of n = size of the list minus its size without n
+        times = F.size(names) - F.size(F.array_remove(names, n))
+        return F.concat(F.when(times > 1, F.concat(times.cast("string"), F.lit("x"))).otherwise(""), n)
+
+    counted = F.transform(F.array_sort(F.array_distinct(names)), with_count)
     pizza = F.coalesce(_int_map(catalogs.PIZZA_NAMES)[F.col("pizza_id")], F.lit("Unknown pizza"))
     label = F.concat(pizza, F.lit(": "), F.array_join(counted, ", "))
     return o.select("order_id", "customer_id", "pizza_id", "exclusions", "extras", label.alias("ingredients"))
@@ -373,8 +375,8 @@ def delivery_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total quantity of each ingredient across delivered pizzas, most used first."""
-    lines = _delivered_lines(spark, data_dir)
-    used = lines.select(F.explode(_line_ingredients(lines)).alias("topping_id"))
+    lines = _with_modifier_ids(_delivered_lines(spark, data_dir))
+    used = lines.select(F.explode(_line_ingredients()).alias("topping_id"))
     counts = used.groupBy("topping_id").agg(F.count(F.lit(1)).alias("quantity"))
     names = _int_map(catalogs.TOPPINGS)
     return counts.select("topping_id", names[F.col("topping_id")].alias("topping_name"), "quantity")
