@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def builder(app_name: str = "bizlens", master: str | None = None) -> SparkSession.Builder:
+def builder(
+    app_name: str = "bizlens",
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    target_partition_mb: int = 128,
+) -> SparkSession.Builder:
     """A session builder with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
@@ -13,15 +18,26 @@ def builder(app_name: str = "bizlens", master: str | None = None) -> SparkSessio
     the fact tables (walk-in diner account, kiosk cookie, corporate pizza
     account). The session time zone is UTC because clickstream timestamps are
     instants whose calendar fields are reported in UTC.
+
+    ``shuffle_partitions`` is the upper bound adaptive execution coalesces
+    from; on a large cluster set it to about (largest shuffle size) /
+    ``target_partition_mb``, e.g. 20000 for 2.5 TB of shuffled data. Scan
+    splits and post-shuffle partitions aim at ``target_partition_mb`` each so
+    that tasks fit executor memory without spilling.
     """
+    target = f"{target_partition_mb}m"
     b = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", target)
+        .config("spark.sql.files.maxPartitionBytes", target)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master:
         b = b.master(master)
     return b

@@ -1,6 +1,15 @@
 """Raw table readers, report-table writers and fixed catalogues."""
 
 from bizlens.sources.schemas import SCHEMAS
-from bizlens.sources.tables import output_path, read_stream, read_table, replace_table, table_path
+from bizlens.sources.tables import (
+    output_path,
+    read_stream,
+    read_table,
+    register_views,
+    replace_table,
+    table_path,
+)
 
-__all__ = ["SCHEMAS", "output_path", "read_stream", "read_table", "replace_table", "table_path"]
+__all__ = [
+    "SCHEMAS", "output_path", "read_stream", "read_table", "register_views", "replace_table", "table_path",
+]

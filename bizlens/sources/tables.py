@@ -55,3 +55,16 @@ def replace_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register raw tables as session temp views named after the tables.
+
+    Lets the same data be queried with ``spark.sql``; the views read with the
+    declared schemas, so SQL and DataFrame reports see identical types.
+    Returns the registered names.
+    """
+    chosen = names or list(SCHEMAS)
+    for name in chosen:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return chosen
