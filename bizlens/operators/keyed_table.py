@@ -63,10 +63,14 @@ def fresh_updates(updates: DataFrame, stored: DataFrame | None, keys: Sequence[s
     return updates.join(done, list(keys), "left_anti")
 
 
-def replace_buckets(rows: DataFrame, path: str) -> None:
-    """Overwrite only the buckets present in ``rows``, one file per bucket."""
+def replace_buckets(rows: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
+    """Overwrite only the buckets present in ``rows``.
+
+    Rows are spread over tasks by bucket and key, so a bucket that holds a
+    hot key is written by several tasks (as several files) rather than one.
+    """
     (
-        rows.repartition(BUCKET).write.mode("overwrite")
+        rows.repartition(F.col(BUCKET), *[F.col(k) for k in keys]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)

@@ -18,6 +18,10 @@ def consecutive_runs(
     changes, so returning to an earlier value starts a new run. Output: key,
     value, run start (first ``start``), run end (last ``end``) and the number
     of rows merged, plus the smallest value of each ``carry`` column.
+
+    The window is partitioned by entity. It suits validity intervals, where an
+    entity has at most one row per day, so the per-task sort is bounded by the
+    calendar however the rows are distributed over entities.
     """
     w = Window.partitionBy(key).orderBy(order_col, end)
     changed = F.when(F.lag(value_col).over(w).eqNullSafe(F.col(value_col)), 0).otherwise(1)

@@ -11,7 +11,9 @@ def spells(df: DataFrame, key: str, time: str, state: str) -> DataFrame:
 
     Rows are ordered by (time, state), so two changes on one day have a fixed
     order. The last row of an entity gets NULLs. The window is partitioned by
-    entity, whose history is short, so the sort is bounded per task.
+    entity; once identical rows are removed an entity has at most one row per
+    (day, state), so its history is bounded by the calendar, not by the size
+    of the table, and even the busiest entity is a small sort.
     """
     w = Window.partitionBy(key).orderBy(time, state)
     return df.withColumn(f"next_{state}", F.lead(state).over(w)).withColumn(

@@ -78,7 +78,7 @@ def merge_balance_batch(
                 BUCKET,
                 F.when(changed, F.lit(batch_id)).otherwise(F.col(BATCH)).alias(BATCH),
             )
-        replace_buckets(merged.select(*KEYS, "closing_balance", BATCH, BUCKET), table)
+        replace_buckets(merged.select(*KEYS, "closing_balance", BATCH, BUCKET), table, KEYS)
     updates.unpersist()
 
 

@@ -51,12 +51,12 @@ def merge_hourly_batch(spark: SparkSession, events: DataFrame, state_path: str,
         merged = rows.groupBy(*KEYS, BUCKET).agg(
             F.sum("events").cast("bigint").alias("events"), F.max(BATCH).alias(BATCH)
         )
-        replace_buckets(merged.select(*columns), state_path)
+        replace_buckets(merged.select(*columns), state_path, KEYS)
         state = stored_rows(spark, state_path, hit)
         hourly = state.groupBy("hour_start", "event_type", BUCKET).agg(
             F.sum("events").cast("bigint").alias("events"), F.count(F.lit(1)).alias("visits")
         )
-        replace_buckets(hourly, out_path)
+        replace_buckets(hourly, out_path, ["hour_start", "event_type"])
     updates.unpersist()
 
 

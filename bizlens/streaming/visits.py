@@ -84,7 +84,7 @@ def merge_visit_batch(
             F.flatten(F.collect_list("cart")).alias("cart"),
             F.max(BATCH).alias(BATCH),
         )
-        replace_buckets(merged.select(*columns), table)
+        replace_buckets(merged.select(*columns), table, KEYS)
     updates.unpersist()
 
 
