@@ -398,8 +398,7 @@ def delivery_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     pay = _delivered_runs(spark, data_dir).agg(
         F.sum(cleaned_distance("distance") * rate).cast("decimal(20,2)").alias("courier_pay")
     )
-    both = sales.crossJoin(pay)
-    return both.select(
+    return sales.withColumn("courier_pay", pay.scalar()).select(
         "pizza_revenue", "extras_revenue", "courier_pay",
         (F.col("pizza_revenue") + F.col("extras_revenue")).alias("total_revenue"),
         (F.col("pizza_revenue") - F.coalesce("courier_pay", F.lit(0))).cast("decimal(20,2)").alias("left_after_courier_pay"),

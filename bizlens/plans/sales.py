@@ -127,10 +127,10 @@ def sales_retail_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     retail = weekly.where(F.col("platform") == "Retail").groupBy("age_band", "demographic").agg(
         F.sum("sales").cast("bigint").alias("retail_sales")
     )
-    total = F.broadcast(weekly.agg(F.sum("sales").alias("_all")))
-    return retail.crossJoin(total).select(
+    total = weekly.agg(F.sum("sales")).scalar()
+    return retail.select(
         "age_band", "demographic", "retail_sales",
-        round_ratio("retail_sales", "_all", 2, factor=100).alias("pct"),
+        round_ratio("retail_sales", total, 2, factor=100).alias("pct"),
     )
 
 
@@ -254,7 +254,7 @@ def sales_retail_contribution_fixed(spark: SparkSession, data_dir: str) -> DataF
     """Retail sales per (age band, demographic) as a share of retail sales only, 2 dp."""
     retail = _weekly(spark, data_dir).where(F.col("platform") == "Retail")
     per = retail.groupBy("age_band", "demographic").agg(F.sum("sales").cast("bigint").alias("retail_sales"))
-    total = F.broadcast(retail.agg(F.sum("sales").alias("_all")))
-    return per.crossJoin(total).select(
-        "age_band", "demographic", "retail_sales", round_ratio("retail_sales", "_all", 2, factor=100).alias("pct")
+    total = retail.agg(F.sum("sales")).scalar()
+    return per.select(
+        "age_band", "demographic", "retail_sales", round_ratio("retail_sales", total, 2, factor=100).alias("pct")
     )

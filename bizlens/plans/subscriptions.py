@@ -12,7 +12,7 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions import month_name, round_ratio
@@ -38,7 +38,7 @@ def _plan_spells(log: DataFrame) -> DataFrame:
 
 
 def _all_customers(log: DataFrame) -> DataFrame:
-    """One row: the number of distinct customers, for use as a denominator."""
+    """One row: the number of distinct customers, used as a scalar denominator."""
     return log.agg(F.count_distinct("customer_id").alias("_customers"))
 
 
@@ -108,10 +108,10 @@ def subs_post_trial_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     per_plan = after.groupBy(F.col("next_plan_id").alias("next_plan")).agg(
         F.count_distinct("customer_id").alias("customer_plan")
     )
-    total = F.broadcast(_all_customers(log))
-    return per_plan.crossJoin(total).select(
+    total = _all_customers(log).scalar()
+    return per_plan.select(
         "next_plan", "customer_plan",
-        round_ratio("customer_plan", "_customers", 1, factor=100).alias("churn_percentage"),
+        round_ratio("customer_plan", total, 1, factor=100).alias("churn_percentage"),
     )
 
 
@@ -120,8 +120,7 @@ def subs_plan_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date = dt.d
     kept = _log(spark, data_dir).where(F.col("start_date") <= F.lit(as_of)).distinct()
     current = latest_state(kept, "customer_id", "start_date", "plan_id")
     per_plan = current.groupBy("plan_id").agg(F.count(F.lit(1)).alias("customers"))
-    # per_plan has one row per plan id, so the total is a window over a handful of rows.
-    total = F.sum("customers").over(Window.partitionBy(F.lit(1)))
+    total = kept.agg(F.count_distinct("customer_id")).scalar()
     return per_plan.select(
         "plan_id", "customers", round_ratio(F.col("customers"), total, 1, factor=100).alias("churn_percentage")
     )
