@@ -1,7 +1,8 @@
 """Plan-shape checks over every batch report.
 
 Each report must stay inside the JVM (no Python evaluation nodes), never
-plan a Cartesian product, and read only the columns it needs.
+plan a Cartesian product or a nested-loop join, and read only the columns
+it needs.
 """
 
 from __future__ import annotations
@@ -14,7 +15,10 @@ from bizlens import streaming
 from bizlens.registry import REPORTS
 
 BATCH = sorted(n for n in REPORTS if n not in streaming.__all__)
-FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct"]
+FORBIDDEN = [
+    "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+    "CartesianProduct", "BroadcastNestedLoopJoin",
+]
 
 
 @pytest.mark.parametrize("name", BATCH)
