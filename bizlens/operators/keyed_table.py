@@ -19,6 +19,7 @@ task comfortably, e.g. thousands of buckets for a table of terabytes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -29,6 +30,23 @@ BUCKET = "bucket"
 BATCH = "_batch"
 
 
+def incarnation(spark: SparkSession, root: str) -> str:
+    """A token that identifies this copy of the table folder at ``root``.
+
+    It is created with the folder's first use and stored inside it, so a
+    stream checkpoint keyed by it is abandoned together with the table: if
+    the table is deleted, its next run starts a fresh checkpoint instead of
+    resuming one that no longer matches any table.
+    """
+    marker = f"{root}/_incarnation"
+    try:
+        return spark.read.text(marker).first()[0]
+    except AnalysisException:
+        token = uuid.uuid4().hex
+        spark.createDataFrame([(token,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+        return token
+
+
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     """Stable hash bucket of a key."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")

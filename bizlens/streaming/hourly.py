@@ -19,6 +19,7 @@ from bizlens.operators.keyed_table import (
     BUCKET,
     bucket_of,
     fresh_updates,
+    incarnation,
     read_keyed,
     replace_buckets,
     stored_rows,
@@ -72,7 +73,8 @@ def click_hourly_activity_stream(
     base = output_path(spark, "click_hourly_activity_stream", out_dir)
     run = run_folder(data_dir, base, str(buckets))
     out_path, state_path = f"{base}/{run}/hourly", f"{base}/{run}/visits"
-    ckpt = checkpoint_dir or f"{checkpoint_root(spark)}/bizlens/click_hourly_activity_stream/{run}"
+    token = incarnation(spark, f"{base}/{run}")
+    ckpt = checkpoint_dir or f"{checkpoint_root(spark)}/bizlens/click_hourly_activity_stream/{run}/{token}"
     events = read_stream(spark, data_dir, "web_events", files_per_batch).select(
         "event_time", "event_type", "visit_id"
     )

@@ -23,6 +23,7 @@ from bizlens.operators.keyed_table import (
     BUCKET,
     bucket_of,
     fresh_updates,
+    incarnation,
     read_keyed,
     replace_buckets,
     stored_rows,
@@ -105,7 +106,9 @@ def click_visit_summary_stream(
     base = output_path(spark, "click_visit_summary_stream", out_dir)
     run = run_folder(data_dir, base, str(buckets))
     table = f"{base}/{run}"
-    ckpt = checkpoint_dir or f"{checkpoint_root(spark)}/bizlens/click_visit_summary_stream/{run}"
+    ckpt = checkpoint_dir or (
+        f"{checkpoint_root(spark)}/bizlens/click_visit_summary_stream/{run}/{incarnation(spark, table)}"
+    )
     pages = read_table(spark, data_dir, "page_hierarchy")
     users = read_table(spark, data_dir, "web_users")
 

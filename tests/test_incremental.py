@@ -121,3 +121,13 @@ def test_balance_upsert_finishes_a_partial_feed(spark, sf0001, scratch):
     want = ledger.ledger_closing_balance_fixed(spark, sf0001)
     cols = ["customer_id", "month", "closing_balance"]
     assert not diff(_rows(got, cols), _rows(want, cols))
+
+
+def test_visit_stream_starts_over_when_its_table_is_gone(spark, sf0001, scratch):
+    import shutil
+
+    out = f"{scratch}/visit-stream-gone"
+    first = click_visit_summary_stream(spark, sf0001, out_dir=out).count()
+    shutil.rmtree(out)  # the test removes the output folder it created above
+    again = click_visit_summary_stream(spark, sf0001, out_dir=out).count()
+    assert first == again > 0
