@@ -34,13 +34,13 @@ def strip_charset(c: Column | str, chars: str) -> Column:
 def leading_decimal(c: Column | str) -> Column:
     """The leading decimal number of a text ('23.4 km' -> 23.4), else NULL."""
     txt = F.regexp_extract(_col(c), r"^\s*(\d+(?:\.\d+)?)", 1)
-    return F.when(txt != "", txt.cast("decimal(20,6)"))
+    return txt.try_cast("decimal(20,6)")  # no match gives '', which casts to NULL
 
 
 def leading_integer(c: Column | str) -> Column:
     """The leading integer of a text ('115 minutes' -> 115), else NULL."""
     txt = F.regexp_extract(_col(c), r"^\s*(\d+)", 1)
-    return F.when(txt != "", txt.cast("bigint"))
+    return txt.try_cast("bigint")  # no match gives '', which casts to NULL
 
 
 def number_or_null(c: Column | str, dtype: str) -> Column:

@@ -195,7 +195,8 @@ def delivery_weekly_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("runner_registration"))
 
 
-def _pickup_seconds(lines: DataFrame, order_time: str = "order_time") -> Column:
+def _pickup_seconds(order_time: str = "order_time") -> Column:
+    """Whole seconds from order to a parseable pickup time, else NULL."""
     return seconds_between(F.col(order_time), ntz_from_text("pickup_time"))
 
 
@@ -205,20 +206,19 @@ def delivery_pickup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the minute field of the elapsed time is used (75 minutes counts as
     15) and every pizza line weighs once, as in the original report.
     """
-    lines = _delivered_lines(spark, data_dir).where(ntz_from_text("pickup_time").isNotNull())
-    m = minute_field(_pickup_seconds(lines))
-    return lines.groupBy("runner_id").agg(
-        round_ratio(F.sum(m), F.count(m), 0).alias("avg_minutes")
-    )
+    lines = _delivered_lines(spark, data_dir).select(
+        "runner_id", minute_field(_pickup_seconds()).alias("_m")
+    ).where(F.col("_m").isNotNull())
+    return lines.groupBy("runner_id").agg(round_ratio(F.sum("_m"), F.count("_m"), 0).alias("avg_minutes"))
 
 
 def delivery_pickup_minutes_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean whole minutes from order to pickup per courier, each order once, 1 dp."""
     placed = _orders(spark, data_dir).groupBy("order_id").agg(F.min("order_time").alias("order_time"))
-    runs = _delivered_runs(spark, data_dir).where(ntz_from_text("pickup_time").isNotNull())
-    orders = runs.join(placed, "order_id")
-    lag = F.floor(_pickup_seconds(orders) / 60)
-    return orders.groupBy("runner_id").agg(round_ratio(F.sum(lag), F.count(lag), 1).alias("avg_minutes"))
+    orders = _delivered_runs(spark, data_dir).join(placed, "order_id").select(
+        "runner_id", F.floor(_pickup_seconds() / 60).alias("_lag")
+    ).where(F.col("_lag").isNotNull())
+    return orders.groupBy("runner_id").agg(round_ratio(F.sum("_lag"), F.count("_lag"), 1).alias("avg_minutes"))
 
 
 def delivery_prep_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,17 +226,19 @@ def delivery_prep_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = _orders(spark, data_dir).groupBy("order_id", "order_time").agg(
         F.count(F.lit(1)).alias("number_of_pizzas")
     )
-    orders = sizes.join(_delivered_runs(spark, data_dir), "order_id")
-    m = minute_field(_pickup_seconds(orders))
-    return orders.groupBy("number_of_pizzas").agg(round_ratio(F.sum(m), F.count(m), 1).alias("avg_minutes"))
+    orders = sizes.join(_delivered_runs(spark, data_dir), "order_id").select(
+        "number_of_pizzas", minute_field(_pickup_seconds()).alias("_m")
+    )
+    return orders.groupBy("number_of_pizzas").agg(round_ratio(F.sum("_m"), F.count("_m"), 1).alias("avg_minutes"))
 
 
 def delivery_avg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cleaned distance per customer over delivered lines, 1 dp."""
-    lines = _delivered_lines(spark, data_dir)
-    micro = (cleaned_distance("distance") * MICRO).cast("bigint")
+    lines = _delivered_lines(spark, data_dir).select(
+        "customer_id", (cleaned_distance("distance") * MICRO).cast("bigint").alias("_km")
+    )
     return lines.groupBy("customer_id").agg(
-        round_ratio(F.sum(micro), F.count(micro) * MICRO, 1).alias("avg_distance")
+        round_ratio(F.sum("_km"), F.count("_km") * MICRO, 1).alias("avg_distance")
     )
 
 
@@ -249,21 +251,25 @@ def delivery_duration_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """km/h per delivered order as ``round(km / minutes, 2) * 60`` (rounded before scaling)."""
-    km = (cleaned_distance("distance") * MICRO).cast("bigint")
-    minutes = two_char_minutes("duration")
-    runs = _delivered_runs(spark, data_dir).where(km.isNotNull() & minutes.isNotNull())
-    speed = (round_ratio(km, minutes * MICRO, 2) * 60).cast("decimal(20,2)")
+    # Parse once into columns; the exact rounding refers to its inputs several times.
+    runs = _delivered_runs(spark, data_dir).select(
+        "runner_id", "order_id",
+        (cleaned_distance("distance") * MICRO).cast("bigint").alias("_km"),
+        two_char_minutes("duration").alias("_min"),
+    ).where(F.col("_km").isNotNull() & F.col("_min").isNotNull())
+    speed = (round_ratio("_km", F.col("_min") * MICRO, 2) * 60).cast("decimal(20,2)")
     return runs.select("runner_id", "order_id", speed.alias("speed_km_per_hr"))
 
 
 def delivery_speed_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """km/h per delivered order from the full parsed distance and duration, rounded last."""
-    km = (leading_decimal("distance") * MICRO).cast("bigint")
-    minutes = leading_integer("duration")
-    runs = _delivered_runs(spark, data_dir).where(km.isNotNull() & (minutes > 0))
-    return runs.select(
+    runs = _delivered_runs(spark, data_dir).select(
         "runner_id", "order_id",
-        round_ratio(km * 60, minutes * MICRO, 2).alias("speed_km_per_hr"),
+        (leading_decimal("distance") * MICRO).cast("bigint").alias("_km"),
+        leading_integer("duration").alias("_min"),
+    ).where(F.col("_km").isNotNull() & (F.col("_min") > 0))
+    return runs.select(
+        "runner_id", "order_id", round_ratio(F.col("_km") * 60, F.col("_min") * MICRO, 2).alias("speed_km_per_hr")
     )
 
 
@@ -441,9 +447,10 @@ def delivery_items_per_order_fixed(spark: SparkSession, data_dir: str) -> DataFr
 def delivery_avg_distance_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delivery distance per customer, each delivered order weighing once, 1 dp."""
     customers = _orders(spark, data_dir).select("order_id", "customer_id").distinct()
-    runs = _delivered_runs(spark, data_dir).join(customers, "order_id")
-    micro = (leading_decimal("distance") * MICRO).cast("bigint")
-    return runs.groupBy("customer_id").agg(round_ratio(F.sum(micro), F.count(micro) * MICRO, 1).alias("avg_distance"))
+    runs = _delivered_runs(spark, data_dir).join(customers, "order_id").select(
+        "customer_id", (leading_decimal("distance") * MICRO).cast("bigint").alias("_km")
+    )
+    return runs.groupBy("customer_id").agg(round_ratio(F.sum("_km"), F.count("_km") * MICRO, 1).alias("avg_distance"))
 
 
 def delivery_prep_by_size_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,6 +458,7 @@ def delivery_prep_by_size_fixed(spark: SparkSession, data_dir: str) -> DataFrame
     sizes = _orders(spark, data_dir).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("number_of_pizzas"), F.min("order_time").alias("order_time")
     )
-    orders = sizes.join(_delivered_runs(spark, data_dir), "order_id")
-    lag = F.floor(_pickup_seconds(orders) / 60)
-    return orders.groupBy("number_of_pizzas").agg(round_ratio(F.sum(lag), F.count(lag), 1).alias("avg_minutes"))
+    orders = sizes.join(_delivered_runs(spark, data_dir), "order_id").select(
+        "number_of_pizzas", F.floor(_pickup_seconds() / 60).alias("_lag")
+    )
+    return orders.groupBy("number_of_pizzas").agg(round_ratio(F.sum("_lag"), F.count("_lag"), 1).alias("avg_minutes"))

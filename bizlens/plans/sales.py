@@ -136,9 +136,12 @@ def sales_retail_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_avg_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (year, platform): mean of row averages (0 dp) and sales over transactions (truncated)."""
-    cents = (F.col("avg_transaction") * 100).cast("bigint")
-    return _weekly(spark, data_dir).groupBy("year_number", "platform").agg(
-        round_ratio(F.sum(cents), F.count(cents) * 100, 0).alias("avg_transaction_by_row"),
+    rows = _weekly(spark, data_dir).select(
+        "year_number", "platform", "sales", "transactions",
+        (F.col("avg_transaction") * 100).cast("bigint").alias("_cents"),
+    )
+    return rows.groupBy("year_number", "platform").agg(
+        round_ratio(F.sum("_cents"), F.count("_cents") * 100, 0).alias("avg_transaction_by_row"),
         truncating_div(F.sum("sales"), F.sum("transactions")).alias("avg_transaction_by_group"),
     )
 
