@@ -81,14 +81,16 @@ def fresh_updates(updates: DataFrame, stored: DataFrame | None, keys: Sequence[s
     return updates.join(done, list(keys), "left_anti")
 
 
-def replace_buckets(rows: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
+def replace_buckets(rows: DataFrame, path: str) -> None:
     """Overwrite only the buckets present in ``rows``.
 
-    Rows are spread over tasks by bucket and key, so a bucket that holds a
-    hot key is written by several tasks (as several files) rather than one.
+    The ``rebalance`` hint gathers each bucket into one file, and adaptive
+    execution splits a bucket that turns out much larger than the rest (a hot
+    key), so neither many small files nor one oversized task results.
     """
     (
-        rows.repartition(F.col(BUCKET), *[F.col(k) for k in keys]).write.mode("overwrite")
+        rows.hint("rebalance", BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)

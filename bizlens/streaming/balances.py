@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.operators import signed_amount
@@ -41,45 +41,46 @@ def merge_balance_batch(
     spark: SparkSession, txns: DataFrame, table: str, batch_id: int,
     last_month: dt.date = LAST_MONTH, buckets: int = 16,
 ) -> None:
-    """Apply one batch of transactions (all dated after earlier batches) to the table."""
-    net = txns.groupBy("customer_id", F.trunc("txn_date", "month").alias("month")).agg(
-        F.sum(signed_amount()).alias("_net")
-    )
+    """Apply one batch of transactions (all dated after earlier batches) to the table.
+
+    Each transaction adds its signed amount to the balance of its own month
+    and of every later month up to ``last_month``; exploding a transaction to
+    those months and summing per (customer, month) gives the batch's deltas in
+    one partially aggregated pass. A stored row already stamped with this
+    batch id keeps its value, so a replay adds nothing.
+    """
     end = F.lit(last_month).cast("date")
-    first = net.groupBy("customer_id").agg(F.min("month").alias("_from")).where(F.col("_from") <= end)
-    grid = first.select(
-        "customer_id", F.explode(F.sequence("_from", end, F.expr("interval 1 month"))).alias("month")
+    month = F.trunc("txn_date", "month")
+    affected = F.sequence(month, end, F.expr("interval 1 month"))
+    deltas = (
+        txns.where(month <= end)
+        .select("customer_id", F.explode(affected).alias("month"), signed_amount().alias("_amt"))
+        .groupBy(*KEYS)
+        .agg(F.sum("_amt").alias("_delta"))
+        .withColumn(BUCKET, bucket_of(["customer_id"], buckets))
+        .persist()
     )
-    # Running sum of the batch's nets over the months it affects.
-    w = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    delta = grid.join(net, KEYS, "left").select(
-        *KEYS, F.sum(F.coalesce("_net", F.lit(0))).over(w).alias("_delta")
-    )
-    updates = delta.withColumn(BUCKET, bucket_of(["customer_id"], buckets)).persist()
-    hit = touched_buckets(updates)
+    hit = touched_buckets(deltas)
     if hit:
         stored = stored_rows(spark, table, hit)
         if stored is None:
-            merged = updates.select(
-                *KEYS, F.col("_delta").cast("bigint").alias("closing_balance"), BUCKET, F.lit(batch_id).alias(BATCH)
+            merged = deltas.select(
+                *KEYS, F.col("_delta").cast("bigint").alias("closing_balance"), F.lit(batch_id).alias(BATCH), BUCKET
             )
         else:
-            done = stored.where(F.col(BATCH) == batch_id).select("customer_id").distinct()
-            todo = updates.join(done, "customer_id", "left_anti")
-            joined = stored.join(todo.drop(BUCKET), KEYS, "full_outer").withColumn(
-                BUCKET, F.coalesce(F.col(BUCKET), bucket_of(["customer_id"], buckets))
-            )
-            changed = F.col("_delta").isNotNull()
+            joined = stored.join(deltas.drop(BUCKET), KEYS, "full_outer")
+            applies = F.col("_delta").isNotNull() & ~F.coalesce(F.col(BATCH) == batch_id, F.lit(False))
             merged = joined.select(
                 *KEYS,
-                (F.coalesce("closing_balance", F.lit(0)) + F.coalesce("_delta", F.lit(0))).cast("bigint").alias(
-                    "closing_balance"
-                ),
-                BUCKET,
-                F.when(changed, F.lit(batch_id)).otherwise(F.col(BATCH)).alias(BATCH),
+                (
+                    F.coalesce("closing_balance", F.lit(0))
+                    + F.when(applies, F.col("_delta")).otherwise(F.lit(0))
+                ).cast("bigint").alias("closing_balance"),
+                F.when(F.col("_delta").isNotNull(), F.lit(batch_id)).otherwise(F.col(BATCH)).alias(BATCH),
+                F.coalesce(F.col(BUCKET), bucket_of(["customer_id"], buckets)).alias(BUCKET),
             )
-        replace_buckets(merged.select(*KEYS, "closing_balance", BATCH, BUCKET), table, KEYS)
-    updates.unpersist()
+        replace_buckets(merged, table)
+    deltas.unpersist()
 
 
 def last_batch(spark: SparkSession, table: str) -> int | None:
