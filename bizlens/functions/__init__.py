@@ -18,7 +18,6 @@ from bizlens.functions.text import (
     leading_decimal,
     leading_integer,
     null_text_to_empty,
-    number_or_null,
     strip_charset,
 )
 

@@ -43,11 +43,6 @@ def leading_integer(c: Column | str) -> Column:
     return txt.try_cast("bigint")  # no match gives '', which casts to NULL
 
 
-def number_or_null(c: Column | str, dtype: str) -> Column:
-    """Cast text to a number, NULL when it is not one (never raises)."""
-    return _col(c).try_cast(dtype)
-
-
 def id_list(c: Column | str, sep: str = ", ") -> Column:
     """Split a delimited id list into ``array<int>``; '', 'null' and NULL give []."""
     c = _col(c)

@@ -9,11 +9,10 @@ from bizlens.operators.percentiles import approx_percentiles, exact_percentiles
 from bizlens.operators.ranking import dense_rank_in_group, keep_extremes, top_k
 from bizlens.operators.runs import consecutive_runs
 from bizlens.operators.shares import pivot_share
-from bizlens.operators.sizing import broadcast_if_bounded
 from bizlens.operators.transitions import latest_state, spells
 
 __all__ = [
-    "approx_percentiles", "asof_rows", "before_after", "broadcast_if_bounded", "consecutive_runs",
+    "approx_percentiles", "asof_rows", "before_after", "consecutive_runs",
     "dense_rank_in_group", "every_add_funnel", "exact_percentiles", "interval_join", "keep_extremes",
     "latest_state", "month_end_balances", "pivot_share", "signed_amount", "single_add_funnel",
     "spells", "top_k", "visit_item_counts", "window_totals",

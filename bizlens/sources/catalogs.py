@@ -52,14 +52,6 @@ def campaigns(spark: SparkSession) -> DataFrame:
     )
 
 
-def plans(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(sorted(PLAN_NAMES.items()), "plan_id int, plan_name string")
-
-
-def event_types(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(sorted(EVENT_NAMES.items()), "event_type int, event_name string")
-
-
 # Pizza menu: product id -> name.
 PIZZA_NAMES = {1: "Meatlovers", 2: "Vegetarian"}
 
@@ -85,10 +77,6 @@ def pizza_recipes(spark: SparkSession) -> DataFrame:
     )
 
 
-def toppings(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(sorted(TOPPINGS.items()), "topping_id int, topping_name string")
-
-
 # Menu prices per pizza, the surcharge per extra topping, and courier pay per km.
 PIZZA_PRICES = {1: 12, 2: 10}
 EXTRA_CHARGE = 1

@@ -9,7 +9,6 @@ drifted source fail loudly.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -112,5 +111,3 @@ VISIT_SUMMARY = _schema(
     ("click", LongType()),
     ("cart_products", StringType()),
 )
-
-EXPOSED_FLAG = BooleanType()
