@@ -33,7 +33,6 @@ from bizlens.operators.visits import (
     COUNTS,
     campaign_at,
     cart_text,
-    merge_partials,
     users_by_cookie,
     visit_partials,
     with_pages,
@@ -66,11 +65,17 @@ def merge_visit_batch(
     spark: SparkSession, events: DataFrame, pages: DataFrame, users: DataFrame,
     table: str, batch_id: int, buckets: int,
 ) -> None:
-    """Merge one batch of (already de-duplicated) events into the visit table."""
+    """Merge one batch of (already de-duplicated) events into the visit table.
+
+    Cookie-level partial summaries of the batch, mapped to users, are merged
+    with the stored rows of the same buckets in a single aggregation.
+    """
     partial = visit_partials(with_pages(events, pages), ["visit_id", "cookie_id"])
-    per_visit = merge_partials(partial.join(users_by_cookie(users), "cookie_id"), KEYS)
     updates = (
-        per_visit.withColumn(BUCKET, bucket_of(KEYS, buckets)).withColumn(BATCH, F.lit(batch_id)).persist()
+        partial.join(users_by_cookie(users), "cookie_id")
+        .withColumn(BUCKET, bucket_of(KEYS, buckets))
+        .withColumn(BATCH, F.lit(batch_id))
+        .persist()
     )
     hit = touched_buckets(updates)
     if hit:
