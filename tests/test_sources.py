@@ -24,3 +24,11 @@ def test_replace_table_overwrites(spark, scratch):
 
 def test_checkpoint_root_comes_from_the_session(spark):
     assert checkpoint_root(spark)
+
+
+def test_command_line_lists_reports(capsys):
+    from bizlens.__main__ import main
+
+    assert main(["--list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "loyalty_total_spend" in names and "click_visit_summary_stream" in names
