@@ -164,7 +164,7 @@ def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_product_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The product funnel as the original report computes it, written as a table.
+    """The product funnel by the legacy definition, written as a table.
 
     A (visit, product) pair with two or more adds counts as neither
     abandoned nor purchased; see ``click_product_funnel_fixed``.
@@ -220,7 +220,7 @@ def click_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (user, visit, campaign matched per event), as originally built.
+    """One row per (user, visit, campaign matched per event), by the legacy definition.
 
     Each event is matched to every campaign whose interval contains it, so a
     visit crossing a campaign bound splits into two rows and overlapping

@@ -149,7 +149,7 @@ def delivery_changed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, delivered pizzas with any change and with none.
 
     After cleaning, a NULL ``exclusions`` stays NULL, so such a line counts in
-    neither column; that is the original report's behaviour.
+    neither column; that is the legacy definition.
     """
     x, e = F.col("exclusions"), F.col("extras")
     lines = _cleaned_delivered_lines(spark, data_dir)
@@ -204,7 +204,7 @@ def delivery_pickup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean minute field of (pickup - order time) per courier over delivered lines, 0 dp.
 
     Only the minute field of the elapsed time is used (75 minutes counts as
-    15) and every pizza line weighs once, as in the original report.
+    15) and every pizza line weighs once, as in the legacy definition.
     """
     lines = _delivered_lines(spark, data_dir).select(
         "runner_id", minute_field(_pickup_seconds()).alias("_m")

@@ -54,7 +54,7 @@ def ledger_node_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_nodes_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allocation rows per region (rows, not distinct nodes, as originally counted)."""
+    """Allocation rows per region (rows, not distinct nodes, as the legacy definition counts)."""
     return _allocations(spark, data_dir).groupBy("region_id").agg(F.count(F.lit(1)).alias("nodes"))
 
 
@@ -132,7 +132,7 @@ def ledger_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Month names pool years, so for a month seen in two years only the later
     value survives; months without transactions have no row. That is the
-    original report's behaviour; see ``ledger_closing_balance_fixed``.
+    legacy definition; see ``ledger_closing_balance_fixed``.
     """
     daily = _txns(spark, data_dir).groupBy("customer_id", "txn_date").agg(
         F.sum(signed_amount()).alias("_net")

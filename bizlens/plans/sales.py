@@ -29,7 +29,7 @@ CHANGE_YEAR = 2020
 # ISO week ranges compared around the change (week 25).
 FOUR_BEFORE, FOUR_AFTER = (21, 24), (25, 28)
 TWELVE_BEFORE = (13, 24)
-TWELVE_AFTER_AS_REPORTED = (25, 37)  # thirteen weeks, as the original report compares
+TWELVE_AFTER_AS_REPORTED = (25, 37)  # thirteen weeks, as the legacy definition compares
 TWELVE_AFTER = (25, 36)
 
 # Age band by the last character of the segment code.
@@ -189,7 +189,7 @@ def sales_impact_4w(spark: SparkSession, data_dir: str, year: int = CHANGE_YEAR)
 
 
 def sales_impact_12w(spark: SparkSession, data_dir: str, year: int = CHANGE_YEAR) -> DataFrame:
-    """Change between weeks 13-24 and 25-37 (the original report's uneven windows)."""
+    """Change between weeks 13-24 and 25-37 (the legacy definition's uneven windows)."""
     return _one_row_impact(spark, data_dir, year, TWELVE_BEFORE, TWELVE_AFTER_AS_REPORTED)
 
 

@@ -159,7 +159,7 @@ def subs_upgrade_histogram(
     """Trial-to-annual pairs in ``n`` equal bins over [lo, hi), with overflow bins.
 
     Bins are labelled ``'(b-1)*30 - b*30 days'`` although they are
-    ``(hi - lo) / n`` days wide; the labels follow the original report.
+    ``(hi - lo) / n`` days wide; the labels follow the legacy definition.
     """
     trials, annual = _trial_and_annual(spark, data_dir)
     hist = pair_gap_histogram(trials, annual, "customer_id", "start_date", histogram_edges(lo, hi, n))
@@ -172,7 +172,7 @@ def subs_downgrades(spark: SparkSession, data_dir: str, year: int = 2020) -> Dat
     """Direct pro-monthly -> basic-monthly transitions among rows dated in ``year``.
 
     Rows are filtered to the year before transitions are formed, so a plan
-    begun the year before is missed; that is the original report's behaviour.
+    begun the year before is missed; that is the legacy definition.
     """
     log = _log(spark, data_dir).where(F.year("start_date") == year).distinct()
     s = _plan_spells(log)

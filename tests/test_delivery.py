@@ -98,7 +98,7 @@ def test_success_rate_and_top_modifiers(spark, feed):
     assert rows(delivery.delivery_top_exclusion(spark, feed)) == [(4, 4)]
 
 
-def test_cleaning_keeps_the_original_quirks(spark, feed, scratch):
+def test_cleaning_keeps_the_legacy_quirks(spark, feed, scratch):
     runs = {r[0]: r for r in delivery.delivery_clean_runs(spark, feed, out_dir=f"{scratch}/clean").collect()}
     assert runs[8]["distance"] == "23.4 "  # the space before 'km' survives the character trim
     assert runs[10]["duration"] == "10"
