@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,26 +140,42 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nda
 
 
 class _Words(dict):
-    """Row number of each word in a growing score table; forgets all beyond ``limit`` words."""
+    """Row number of each word in growing tables of scores and lengths; forgets all beyond ``limit`` words."""
 
-    def __init__(self, model: LanguageModel, limit: int = 500_000):
-        self.model, self.limit, self.new = model, limit, []
-        self.table = np.empty((0, len(model.languages)))
+    def __init__(self, model: LanguageModel, limit: int = 400_000):
+        self.model, self.limit = model, limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.new: list[str] = []
+        self.table = np.empty((0, len(self.model.languages)), np.float32)
+        self.letters = np.empty(0, np.int32)
 
     def __missing__(self, word: str) -> int:
-        self[word] = row = len(self.table) + len(self.new)
+        self[word] = row = len(self)
         self.new.append(word)
         return row
 
-    def scores(self, words: list[str]) -> np.ndarray:
+    def rows(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of all texts' words, one text after the other, and the number of words of each text."""
         if len(self) > self.limit:
-            self.clear()
-            self.table = self.table[:0]
-        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+            self.forget()
+        row = self.__getitem__
+        found = [np.array([row(w) for w in words_of(t)] if t else [], np.int32) for t in texts]
         if self.new:
-            self.table = np.concatenate([self.table, self.model.score(self.new)])
+            self.table = np.concatenate([self.table, self.model.score(self.new).astype(np.float32)])
+            self.letters = np.concatenate([self.letters, np.fromiter(map(len, self.new), np.int32, len(self.new))])
             self.new = []
-        return self.table[rows]
+        return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+
+
+def _slices(batches: Iterable[pa.RecordBatch], column: int, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, or of one longer text."""
+    for batch in batches:
+        weight = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)) // size
+        cuts = [0, *(np.flatnonzero(np.diff(weight)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
 def label_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", penalty: float = 12.0) -> DataFrame:
@@ -181,20 +198,14 @@ def label_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
             held["words"] = _Words(LanguageModel(languages, held["weights"], held["scripts"]))
         known = held["words"]
         names = pa.array([*languages, "und"], pa.string())
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            texts = [words_of(t) if t and languages else [] for t in batch.column(1).to_pylist()]
-            lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-            words = [w for text in texts for w in text]
-            if words:
-                label = best_path(known.scores(words), lengths, penalty).astype(np.int64)
-            else:
-                label = np.empty(0, np.int64)
+        for batch in _slices(batches, 1):
+            texts = batch.column(1).to_pylist() if languages else [None] * batch.num_rows
+            words, lengths = known.rows(texts)
+            label = best_path(known.table[words], lengths, penalty).astype(np.int64) if len(words) else np.empty(0, np.int64)
             text = np.repeat(np.arange(len(texts)), lengths)
             letters = np.bincount(
                 text * max(1, len(languages)) + label,
-                np.fromiter(map(len, words), np.int64, len(words)),
+                known.letters[words],
                 len(texts) * max(1, len(languages)),
             ).reshape(len(texts), -1)
             total = letters.sum(1)
