@@ -29,15 +29,17 @@ def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     )
 
 
-def write_warc(records: DataFrame, path: str, folders: list[str]) -> None:
+def write_warc(records: DataFrame, path: str, folders: list[str], compression: str = "gzip") -> None:
     """Write ``record`` to WARC files under ``path``, with a folder level for each column of ``folders``."""
-    records.select("record", *folders).write.partitionBy(*folders).option("lineSep", RECORD_END).text(path)
+    writer = records.select("record", *folders).write.partitionBy(*folders).option("compression", compression)
+    writer.option("lineSep", RECORD_END).text(path)
 
 
 def read_warc(spark, path: str) -> DataFrame:
     """Records of all WARC files below ``path``: ``file`` (path below ``path``), ``offset``, ``bytes`` and ``sha256``.
 
-    Files are read in splits, so a large file is the work of many tasks. A split
+    Files that are not compressed are read in splits, so a large one is the work
+    of many tasks; offsets in a compressed file are those of its content. A split
     starts behind the first end mark in it, and offsets are sums of the lengths
     before. Damage to an end mark joins two records or parts one; offsets of the
     records behind it stay right.

@@ -220,7 +220,7 @@ def archive(spark, scratch, name, change=None):
     if change is not None:
         records = records.withColumn("record", F.when(F.col("page_id").isin(change), F.translate("record", "x", "y")).otherwise(F.col("record")))
     path = f"{scratch}/{name}"
-    fixity.write_warc(records, path, ["part"])
+    fixity.write_warc(records, path, ["part"], "gzip" if name == "hurt" else "none")
     return fixity.read_warc(spark, path).withColumn("file", F.regexp_extract("file", "part=[0-9]+", 0)), path
 
 
