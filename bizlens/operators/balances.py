@@ -25,19 +25,16 @@ def month_end_balances(
 
     One row per (key, month) from the month of the key's first transaction up
     to ``last_month`` inclusive; ``month`` is the first day. Amounts are netted
-    per (key, month) with map-side combining before the month grid is built,
-    so the grid and the running-sum window are bounded by months per key.
+    per (key, month) with map-side combining first, so the window holds a key's
+    active months only; each then stands for the months up to the next one.
     """
+    end = F.trunc(F.lit(last_month).cast("date"), "month")
     month = F.trunc(F.col(date_col), "month")
-    net = txns.groupBy(key, month.alias("month")).agg(F.sum(amount_col).alias("_net"))
-    end = F.lit(last_month).cast("date")
-    first = net.groupBy(key).agg(F.min("month").alias("_first")).where(F.col("_first") <= end)
-    grid = first.select(
-        key, F.explode(F.sequence("_first", F.trunc(end, "month"), F.expr("interval 1 month"))).alias("month")
-    )
-    # Amounts after the last month still belong to no reported month.
-    filled = grid.join(net, [key, "month"], "left")
-    w = Window.partitionBy(key).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select(
-        key, "month", F.sum(F.coalesce("_net", F.lit(0))).over(w).cast("bigint").alias("closing_balance")
-    )
+    net = txns.where(month <= end).groupBy(key, month.alias("month")).agg(F.sum(amount_col).alias("_net"))
+    by_month = Window.partitionBy(key).orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), end)
+    return net.select(
+        key,
+        F.sum("_net").over(by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint").alias("closing_balance"),
+        F.sequence("month", until, F.expr("interval 1 month")).alias("_months"),
+    ).select(key, F.explode("_months").alias("month"), "closing_balance")

@@ -1,0 +1,85 @@
+"""Tables kept by period and changed by merging batches.
+
+The rows of each period (a day, a month) are a Parquet folder of their own. A
+merge writes the periods it changes to a new folder and then adds one file to
+the table's log, which names the folder of every changed period. Readers follow
+the log, so a merge shows in full or not at all: one that breaks off leaves the
+table as it was. The log also holds the merge's number, by which a replay is
+known. Replaced folders stay on disk for readers that still use them; remove
+them with the storage's own retention rules.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+PERIOD = "period"
+LOG = "merge bigint, period string, folder string"
+
+
+def incarnation(spark: SparkSession, root: str) -> str:
+    """A token that identifies this copy of the table folder at ``root``.
+
+    It is created with the folder's first use and stored inside it, so a
+    stream checkpoint keyed by it is abandoned together with the table: if
+    the table is deleted, its next run starts a fresh checkpoint instead of
+    resuming one that no longer matches any table.
+    """
+    marker = f"{root}/_incarnation"
+    try:
+        return spark.read.text(marker).first()[0]
+    except AnalysisException:
+        token = uuid.uuid4().hex
+        spark.createDataFrame([(token,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+        return token
+
+
+class PeriodTable:
+    """One table at ``path``; its rows carry the text column ``period``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG).parquet(f"{self.path}/log")
+        except AnalysisException:
+            return None
+
+    def last_merge(self) -> int:
+        """Number of the newest merge, -1 before the first."""
+        log = self._log()
+        found = log.agg(F.max("merge")).first()[0] if log is not None else None
+        return -1 if found is None else found
+
+    def read(self, periods: list[str] | None = None) -> DataFrame | None:
+        """Rows of the given periods, or of all; None if there are none yet."""
+        log = self._log()
+        if log is None:
+            return None
+        wanted = log if periods is None else log.where(F.col(PERIOD).isin(periods))
+        current = wanted.groupBy(PERIOD).agg(F.max_by("folder", "merge").alias("folder")).collect()
+        if not current:
+            return None
+        folders = [f"{self.path}/{r['folder']}/slice={r[PERIOD]}" for r in current]
+        return self.spark.read.parquet(*folders)
+
+    def replace(self, rows: DataFrame, periods: list[str], merge: int) -> None:
+        """Put ``rows`` in the place of all rows of ``periods`` as merge number ``merge``.
+
+        The ``rebalance`` hint gathers each period into one file, and adaptive
+        execution splits a period that is much larger than the rest.
+        """
+        folder = f"data-{uuid.uuid4().hex}"
+        rows.withColumn("slice", F.col(PERIOD)).hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{self.path}/{folder}")
+        entries = [(merge, period, folder) for period in periods]
+        self.spark.createDataFrame(entries, LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+
+def periods_of(rows: DataFrame) -> list[str]:
+    """The periods in ``rows``; as many as the calendar has between the first and the last."""
+    return [r[0] for r in rows.select(PERIOD).distinct().collect()]

@@ -1,15 +1,10 @@
 """Month-end balances kept current by merging batches of transactions.
 
-Transactions arrive in batches of whole days, in date order. Each batch adds
-its net amounts to the month-end balance of its month and of every later
-month up to the reporting horizon; a customer seen for the first time gets
-rows from their first month on. The balance table is a keyed table bucketed
-by customer, so a batch rewrites only the buckets of customers it touches.
-Every row records the batch that last changed it, and a merge skips the
-customers a batch has already changed, so re-applying a batch leaves the
-table unchanged. A restart therefore resumes at the highest batch id in the
-table: that batch is re-applied (a no-op wherever it had landed) and the
-feed continues with the next one.
+Transactions arrive in batches of whole days, in date order. The table keeps,
+by month, each customer's net amount and the last day merged into it. A batch
+adds only days after that, so any batch may be applied again, and it rewrites
+only the months it falls in. Balances are running sums of the nets, with idle
+months filled in when the table is read.
 """
 
 from __future__ import annotations
@@ -19,110 +14,77 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.operators import signed_amount
-from bizlens.operators.keyed_table import (
-    BATCH,
-    BUCKET,
-    bucket_of,
-    read_keyed,
-    replace_buckets,
-    stored_rows,
-    touched_buckets,
-)
-from bizlens.sources import output_path, read_table
-from bizlens.streaming.visits import run_folder
+from bizlens.operators import month_end_balances, signed_amount
+from bizlens.operators.period_table import PERIOD, PeriodTable, periods_of
+from bizlens.sources import read_table
+from bizlens.streaming.visits import run_folder, state_path
 
 LAST_MONTH = dt.date(2021, 12, 1)
-KEYS = ["customer_id", "month"]
 BALANCE_SCHEMA = "customer_id bigint, month date, closing_balance bigint"
 
 
-def merge_balance_batch(
-    spark: SparkSession, txns: DataFrame, table: str, batch_id: int,
-    last_month: dt.date = LAST_MONTH, buckets: int = 16,
-) -> None:
-    """Apply one batch of transactions (all dated after earlier batches) to the table.
+def merge_balance_batch(spark: SparkSession, txns: DataFrame, path: str) -> None:
+    """Merge transactions of whole days into the table at ``path``.
 
-    Each transaction adds its signed amount to the balance of its own month
-    and of every later month up to ``last_month``; exploding a transaction to
-    those months and summing per (customer, month) gives the batch's deltas in
-    one partially aggregated pass. A stored row already stamped with this
-    batch id keeps its value, so a replay adds nothing.
+    A customer's days up to the last one merged in that month are already in the
+    net and are left out.
     """
-    end = F.lit(last_month).cast("date")
-    month = F.trunc("txn_date", "month")
-    affected = F.sequence(month, end, F.expr("interval 1 month"))
-    deltas = (
-        txns.where(month <= end)
-        .select("customer_id", F.explode(affected).alias("month"), signed_amount().alias("_amt"))
-        .groupBy(*KEYS)
-        .agg(F.sum("_amt").alias("_delta"))
-        .withColumn(BUCKET, bucket_of(["customer_id"], buckets))
+    table = PeriodTable(spark, path)
+    days = (
+        txns.groupBy("customer_id", F.trunc("txn_date", "month").alias("month"), F.col("txn_date").alias("through"))
+        .agg(F.sum(signed_amount()).alias("net"))
+        .withColumn(PERIOD, F.col("month").cast("string"))
         .persist()
     )
-    hit = touched_buckets(deltas)
-    if hit:
-        stored = stored_rows(spark, table, hit)
-        if stored is None:
-            merged = deltas.select(
-                *KEYS, F.col("_delta").cast("bigint").alias("closing_balance"), F.lit(batch_id).alias(BATCH), BUCKET
+    periods = periods_of(days)
+    if periods:
+        stored = table.read(periods)
+        rows = days
+        if stored is not None:
+            merged = stored.select("customer_id", "month", F.col("through").alias("done"))
+            rows = (
+                days.join(merged, ["customer_id", "month"], "left")
+                .where("done IS NULL OR through > done")
+                .drop("done")
+                .unionByName(stored)
             )
-        else:
-            joined = stored.join(deltas.drop(BUCKET), KEYS, "full_outer")
-            applies = F.col("_delta").isNotNull() & ~F.coalesce(F.col(BATCH) == batch_id, F.lit(False))
-            merged = joined.select(
-                *KEYS,
-                (
-                    F.coalesce("closing_balance", F.lit(0))
-                    + F.when(applies, F.col("_delta")).otherwise(F.lit(0))
-                ).cast("bigint").alias("closing_balance"),
-                F.when(F.col("_delta").isNotNull(), F.lit(batch_id)).otherwise(F.col(BATCH)).alias(BATCH),
-                F.coalesce(F.col(BUCKET), bucket_of(["customer_id"], buckets)).alias(BUCKET),
-            )
-        replace_buckets(merged, table)
-    deltas.unpersist()
+        nets = rows.groupBy("customer_id", "month", PERIOD).agg(
+            F.sum("net").cast("bigint").alias("net"), F.max("through").alias("through")
+        )
+        table.replace(nets, periods, table.last_merge() + 1)
+    days.unpersist()
 
 
-def last_batch(spark: SparkSession, table: str) -> int | None:
-    """Highest batch id recorded in the table, or None before the first merge."""
-    stored = read_keyed(spark, table)
-    if stored is None:
-        return None
-    return stored.agg(F.max(BATCH)).first()[0]
+def balances(spark: SparkSession, path: str, last_month: dt.date = LAST_MONTH) -> DataFrame:
+    """Closing balance per customer and month, from the nets in the table at ``path``."""
+    nets = PeriodTable(spark, path).read()
+    if nets is None:
+        return spark.createDataFrame([], BALANCE_SCHEMA)
+    return month_end_balances(nets, "customer_id", "month", "net", last_month)
 
 
-def day_batches(spark: SparkSession, txns: DataFrame, days_per_batch: int) -> list[tuple[int, dt.date, dt.date]]:
-    """Batch id and [first, last] day of each batch, from the range of dates present."""
-    lo, hi = txns.agg(F.min("txn_date"), F.max("txn_date")).first()
-    if lo is None:
-        return []
-    out, start, i = [], lo, 0
-    while start <= hi:
-        end = start + dt.timedelta(days=days_per_batch - 1)
-        out.append((i, start, end))
-        start, i = end + dt.timedelta(days=1), i + 1
-    return out
+def day_batches(txns: DataFrame, days_per_batch: int) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of each batch, from the range of dates present."""
+    start, last = txns.agg(F.min("txn_date"), F.max("txn_date")).first()
+    step = dt.timedelta(days=days_per_batch)
+    return [(start + i * step, start + (i + 1) * step - dt.timedelta(days=1)) for i in range((last - start) // step + 1)] if start else []
 
 
 def ledger_balance_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days_per_batch: int = 31,
-    last_month: dt.date = LAST_MONTH, buckets: int = 16,
+    last_month: dt.date = LAST_MONTH,
 ) -> DataFrame:
-    """Feed the transactions to the balance table in day batches and return the table.
+    """Feed the transactions to the balance table in day batches and return the balances.
 
-    Batches before the table's highest batch id are skipped, so an
-    interrupted run resumes where it stopped.
+    Starts at the last day merged before, so an interrupted run resumes where it
+    stopped and a later run takes the days that have arrived since.
     """
-    root = output_path(spark, "ledger_balance_upsert", out_dir)
-    table = f"{root}/{run_folder(data_dir, root, str(buckets))}/balances"
+    root = state_path(spark, "ledger_balance_upsert", out_dir)
+    path = f"{root}/{run_folder(data_dir, root)}/nets"
     txns = read_table(spark, data_dir, "account_txns")
-    resume = last_batch(spark, table)
-    for batch_id, first, last in day_batches(spark, txns, days_per_batch):
-        if resume is not None and batch_id < resume:
-            continue
-        batch = txns.where(F.col("txn_date").between(F.lit(first), F.lit(last)))
-        merge_balance_batch(spark, batch, table, batch_id, last_month, buckets)
-    stored = read_keyed(spark, table)
-    if stored is None:
-        return spark.createDataFrame([], BALANCE_SCHEMA)
-    return stored.select(*KEYS, "closing_balance")
+    merged = PeriodTable(spark, path).read()
+    if merged is not None:
+        txns = txns.where(F.col("txn_date") >= F.lit(merged.agg(F.max("through")).first()[0]))
+    for first, last in day_batches(txns, days_per_batch):
+        merge_balance_batch(spark, txns.where(F.col("txn_date").between(F.lit(first), F.lit(last))), path)
+    return balances(spark, path, last_month)

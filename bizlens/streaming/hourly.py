@@ -1,11 +1,10 @@
 """Events per hour and type, maintained from the event stream.
 
 Every event counts (re-sent copies included). Distinct visits per hour are
-exact: the stream keeps a keyed table at (hour, type, visit) grain with event
-counts, and after each micro-batch rewrites the hourly counts of the hours
-it touched from that table. Both tables are bucketed by hour, so one
-micro-batch rewrites only the buckets of the hours it saw. Late events (up
-to the allowed lateness) land in their own hour like any other.
+exact: the stream keeps event counts per hour, type and visit, and after each
+micro-batch sums up the hours of the days it touched. Both tables are kept by
+day, so a micro-batch rewrites only the days its events fall in, and late events
+land in their own hour like any other.
 """
 
 from __future__ import annotations
@@ -14,51 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions import utc_hour_start
-from bizlens.operators.keyed_table import (
-    BATCH,
-    BUCKET,
-    bucket_of,
-    fresh_updates,
-    incarnation,
-    read_keyed,
-    replace_buckets,
-    stored_rows,
-    touched_buckets,
-)
+from bizlens.operators.period_table import PERIOD, PeriodTable, incarnation, periods_of
 from bizlens.session import checkpoint_root
-from bizlens.sources import output_path, read_stream
-from bizlens.streaming.visits import run_folder
+from bizlens.sources import read_stream
+from bizlens.streaming.visits import run_folder, state_path, utc_day
 
-KEYS = ["hour_start", "event_type", "visit_id"]
 HOURLY_SCHEMA = "hour_start timestamp, event_type int, events bigint, visits bigint"
 
 
-def merge_hourly_batch(spark: SparkSession, events: DataFrame, state_path: str, out_path: str,
-                       batch_id: int, buckets: int) -> None:
-    """Add one batch of events to the visit-grain table and refresh the touched hours."""
-    counts = events.groupBy(utc_hour_start("event_time").alias("hour_start"), "event_type", "visit_id").agg(
-        F.count(F.lit(1)).alias("events")
+def merge_hourly_batch(spark: SparkSession, events: DataFrame, path: str, batch_id: int) -> None:
+    """Add one batch of events to the state at ``path``; a batch merged before changes nothing."""
+    visits, hours = PeriodTable(spark, f"{path}/visits"), PeriodTable(spark, f"{path}/hours")
+    if hours.last_merge() >= batch_id:
+        return
+    keys = [PERIOD, "hour_start", "event_type", "visit_id"]
+    rows = (
+        events.groupBy(utc_day("event_time").alias(PERIOD), utc_hour_start("event_time").alias("hour_start"), "event_type", "visit_id")
+        .agg(F.count(F.lit(1)).alias("events"))
+        .persist()
     )
-    updates = (
-        counts.withColumn(BUCKET, bucket_of(["hour_start"], buckets)).withColumn(BATCH, F.lit(batch_id)).persist()
-    )
-    hit = touched_buckets(updates)
-    if hit:
-        stored = stored_rows(spark, state_path, hit)
-        columns = [*KEYS, "events", BUCKET, BATCH]
-        rows = fresh_updates(updates, stored, KEYS, batch_id).select(*columns)
-        if stored is not None:
-            rows = stored.select(*columns).unionByName(rows)
-        merged = rows.groupBy(*KEYS, BUCKET).agg(
-            F.sum("events").cast("bigint").alias("events"), F.max(BATCH).alias(BATCH)
-        )
-        replace_buckets(merged.select(*columns), state_path)
-        state = stored_rows(spark, state_path, hit)
-        hourly = state.groupBy("hour_start", "event_type", BUCKET).agg(
+    periods = periods_of(rows)
+    if periods:
+        if visits.last_merge() < batch_id:
+            stored = visits.read(periods)
+            merged = rows if stored is None else stored.unionByName(rows)
+            visits.replace(merged.groupBy(*keys).agg(F.sum("events").cast("bigint").alias("events")), periods, batch_id)
+        hourly = visits.read(periods).groupBy(*keys[:-1]).agg(
             F.sum("events").cast("bigint").alias("events"), F.count(F.lit(1)).alias("visits")
         )
-        replace_buckets(hourly, out_path)
-    updates.unpersist()
+        hours.replace(hourly, periods, batch_id)
+    rows.unpersist()
 
 
 def click_hourly_activity_stream(
@@ -67,20 +51,18 @@ def click_hourly_activity_stream(
     out_dir: str | None = None,
     checkpoint_dir: str | None = None,
     files_per_batch: int = 1,
-    buckets: int = 16,
 ) -> DataFrame:
     """Run the hourly-activity stream over everything available, then return the hourly counts."""
-    base = output_path(spark, "click_hourly_activity_stream", out_dir)
-    run = run_folder(data_dir, base, str(buckets))
-    out_path, state_path = f"{base}/{run}/hourly", f"{base}/{run}/visits"
-    token = incarnation(spark, f"{base}/{run}")
-    ckpt = checkpoint_dir or f"{checkpoint_root(spark)}/bizlens/click_hourly_activity_stream/{run}/{token}"
-    events = read_stream(spark, data_dir, "web_events", files_per_batch).select(
-        "event_time", "event_type", "visit_id"
+    base = state_path(spark, "click_hourly_activity_stream", out_dir)
+    run = run_folder(data_dir, base)
+    path = f"{base}/{run}"
+    ckpt = checkpoint_dir or (
+        f"{checkpoint_root(spark)}/bizlens/click_hourly_activity_stream/{run}/{incarnation(spark, path)}"
     )
+    events = read_stream(spark, data_dir, "web_events", files_per_batch).select("event_time", "event_type", "visit_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_hourly_batch(batch.sparkSession, batch, state_path, out_path, batch_id, buckets)
+        merge_hourly_batch(batch.sparkSession, batch, path, batch_id)
 
     query = (
         events.writeStream.foreachBatch(merge)
@@ -89,7 +71,7 @@ def click_hourly_activity_stream(
         .start()
     )
     query.awaitTermination()
-    hourly = read_keyed(spark, out_path)
+    hourly = PeriodTable(spark, f"{path}/hours").read()
     if hourly is None:
         return spark.createDataFrame([], HOURLY_SCHEMA)
     return hourly.select("hour_start", "event_type", "events", "visits")

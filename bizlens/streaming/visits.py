@@ -1,12 +1,11 @@
 """Per-visit campaign summary maintained from the event stream.
 
-Events are read as a file stream in arrival order. Re-sent events are
-dropped by a streaming de-duplication whose state is kept for the allowed
-lateness (72 hours by default), so a copy arriving later than the original
-still counts once. Each micro-batch is reduced to partial visit summaries and
-merged into a keyed table (see ``bizlens.operators.keyed_table``); late
-events simply update their visit's row. The stream's checkpoint and the
-per-row batch ids make a restart neither lose nor repeat events.
+Events are read as a file stream in arrival order. The state keeps the distinct
+events of each day, so a copy counts once and a late event counts in full,
+however late either arrives. Each micro-batch adds its events to the days they
+fall in and sums up the visits of those days anew; other days stay as they are.
+The checkpoint and the number of the last merge make a restart neither lose nor
+repeat events.
 
 The finished table equals ``click_visit_summary_fixed`` on the same events.
 """
@@ -15,34 +14,16 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.operators.keyed_table import (
-    BATCH,
-    BUCKET,
-    bucket_of,
-    fresh_updates,
-    incarnation,
-    read_keyed,
-    replace_buckets,
-    stored_rows,
-    touched_buckets,
-)
-from bizlens.operators.visits import (
-    COUNTS,
-    campaign_at,
-    cart_text,
-    users_by_cookie,
-    visit_partials,
-    with_pages,
-)
+from bizlens.operators.period_table import PERIOD, PeriodTable, incarnation, periods_of
+from bizlens.operators.visits import campaign_at, cart_text, merge_partials, users_by_cookie, visit_partials, with_pages
 from bizlens.session import checkpoint_root
-from bizlens.sources import output_path, read_stream, read_table
+from bizlens.sources import read_stream, read_table
 from bizlens.sources.schemas import SCHEMAS, VISIT_SUMMARY
 
 KEYS = ["user_id", "visit_id"]
-STATE = ["visit_start_time", *COUNTS, "cart"]
 EVENT_COLUMNS = [f.name for f in SCHEMAS["web_events"].fields]
 
 
@@ -52,6 +33,16 @@ def run_folder(*locations: str) -> str:
     return hashlib.sha1(key.encode()).hexdigest()[:12]
 
 
+def state_path(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    """Folder of an incremental job's tables: below ``out_dir`` or the shared checkpoint folder."""
+    return f"{out_dir.rstrip('/') if out_dir else checkpoint_root(spark) + '/bizlens/state'}/{name}"
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC day of a timestamp as text, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int")).cast("string")
+
+
 def _render(state: DataFrame) -> DataFrame:
     return state.select(
         "user_id", "visit_id", "visit_start_time", "page_views", "cart_adds",
@@ -62,36 +53,24 @@ def _render(state: DataFrame) -> DataFrame:
 
 
 def merge_visit_batch(
-    spark: SparkSession, events: DataFrame, pages: DataFrame, users: DataFrame,
-    table: str, batch_id: int, buckets: int,
+    spark: SparkSession, events: DataFrame, pages: DataFrame, cookies: DataFrame, path: str, batch_id: int
 ) -> None:
-    """Merge one batch of (already de-duplicated) events into the visit table.
+    """Merge one batch of events into the state at ``path``; a batch merged before changes nothing.
 
-    Cookie-level partial summaries of the batch, mapped to users, are merged
-    with the stored rows of the same buckets in a single aggregation.
+    ``cookies`` has one row per cookie with its user.
     """
-    partial = visit_partials(with_pages(events, pages), ["visit_id", "cookie_id"])
-    updates = (
-        partial.join(users_by_cookie(users), "cookie_id")
-        .withColumn(BUCKET, bucket_of(KEYS, buckets))
-        .withColumn(BATCH, F.lit(batch_id))
-        .persist()
-    )
-    hit = touched_buckets(updates)
-    if hit:
-        stored = stored_rows(spark, table, hit)
-        columns = [*KEYS, *STATE, BUCKET, BATCH]
-        rows = fresh_updates(updates, stored, KEYS, batch_id).select(*columns)
-        if stored is not None:
-            rows = stored.select(*columns).unionByName(rows)
-        merged = rows.groupBy(*KEYS, BUCKET).agg(
-            F.min("visit_start_time").alias("visit_start_time"),
-            *[F.sum(name).cast("bigint").alias(name) for name in COUNTS],
-            F.flatten(F.collect_list("cart")).alias("cart"),
-            F.max(BATCH).alias(BATCH),
-        )
-        replace_buckets(merged.select(*columns), table)
-    updates.unpersist()
+    known, visits = PeriodTable(spark, f"{path}/events"), PeriodTable(spark, f"{path}/visits")
+    if visits.last_merge() >= batch_id:
+        return
+    rows = events.select(*EVENT_COLUMNS, utc_day("event_time").alias(PERIOD)).persist()
+    periods = periods_of(rows)
+    if periods:
+        if known.last_merge() < batch_id:
+            stored = known.read(periods)
+            known.replace((rows if stored is None else stored.unionByName(rows)).distinct(), periods, batch_id)
+        partial = visit_partials(with_pages(known.read(periods), pages), [PERIOD, "visit_id", "cookie_id"])
+        visits.replace(partial.join(cookies, "cookie_id"), periods, batch_id)
+    rows.unpersist()
 
 
 def click_visit_summary_stream(
@@ -99,41 +78,35 @@ def click_visit_summary_stream(
     data_dir: str,
     out_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    lateness: str = "72 hours",
     files_per_batch: int = 1,
-    buckets: int = 16,
 ) -> DataFrame:
     """Run the visit-summary stream over everything available, then return the summary.
 
     The stream stops once all current files are processed (``availableNow``);
     running it again picks up only files that arrived since.
     """
-    base = output_path(spark, "click_visit_summary_stream", out_dir)
-    run = run_folder(data_dir, base, str(buckets))
-    table = f"{base}/{run}"
+    base = state_path(spark, "click_visit_summary_stream", out_dir)
+    run = run_folder(data_dir, base)
+    path = f"{base}/{run}"
     ckpt = checkpoint_dir or (
-        f"{checkpoint_root(spark)}/bizlens/click_visit_summary_stream/{run}/{incarnation(spark, table)}"
+        f"{checkpoint_root(spark)}/bizlens/click_visit_summary_stream/{run}/{incarnation(spark, path)}"
     )
     pages = read_table(spark, data_dir, "page_hierarchy")
-    users = read_table(spark, data_dir, "web_users")
-
-    events = (
-        read_stream(spark, data_dir, "web_events", files_per_batch)
-        .withWatermark("event_time", lateness)
-        .dropDuplicates(EVENT_COLUMNS)
-    )
+    cookies = users_by_cookie(read_table(spark, data_dir, "web_users")).persist()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_visit_batch(batch.sparkSession, batch, pages, users, table, batch_id, buckets)
+        merge_visit_batch(batch.sparkSession, batch, pages, cookies, path, batch_id)
 
     query = (
-        events.writeStream.foreachBatch(merge)
+        read_stream(spark, data_dir, "web_events", files_per_batch)
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", ckpt)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    state = read_keyed(spark, table)
+    cookies.unpersist()
+    state = PeriodTable(spark, f"{path}/visits").read()
     if state is None:
         return spark.createDataFrame([], VISIT_SUMMARY)
-    return _render(state)
+    return _render(merge_partials(state, KEYS))

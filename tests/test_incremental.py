@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from bizlens.plans import ledger
 from bizlens.plans.clickstream import summarise_visits
-from bizlens.sources import output_path, read_table
+from bizlens.operators.period_table import PeriodTable
+from bizlens.sources import read_table
 from bizlens.streaming import click_hourly_activity_stream, click_visit_summary_stream, ledger_balance_upsert
-from bizlens.streaming.balances import day_batches, merge_balance_batch
-from bizlens.streaming.visits import run_folder
+from bizlens.streaming.balances import balances, day_batches, merge_balance_batch
 from tests.compare import diff
 
 
@@ -24,7 +24,7 @@ def _event_parts(src_dir: str, parts: int) -> list[pa.Table]:
 
     Two rows are added to test late and repeated delivery (made up for the
     test): a copy of the first event re-sent in the last part, and an event of
-    the first visit dated two days before the newest event, arriving last.
+    the first visit dated exactly 72 hours before the newest event, arriving last.
     """
     events = pq.read_table(f"{src_dir}/web_events.parquet")
     n = events.num_rows
@@ -33,7 +33,7 @@ def _event_parts(src_dir: str, parts: int) -> list[pa.Table]:
     first = events.slice(0, 1)
     late = first.to_pylist()[0]
     newest = max(chunks[-2].column("event_time").to_pylist())
-    late.update(sequence_number=999, event_type=2, page_id=3, event_time=newest - dt.timedelta(days=2))
+    late.update(sequence_number=999, event_type=2, page_id=3, event_time=newest - dt.timedelta(hours=72))
     late_row = pa.Table.from_pylist([late], schema=events.schema)
     chunks[-1] = pa.concat_tables([chunks[-1], first, late_row])
     return chunks
@@ -93,34 +93,45 @@ def test_hourly_stream_counts_every_event(spark, sf0001, scratch):
     assert not msg, msg
 
 
-def test_balance_upsert_resumes_and_replays_idempotently(spark, sf0001, scratch):
-    out = f"{scratch}/balances"
-    txns = read_table(spark, sf0001, "account_txns")
-    batches = day_batches(spark, txns, 31)
-    complete = ledger_balance_upsert(spark, sf0001, out_dir=out)
-    table_rows = sorted(_rows(complete, ["customer_id", "month", "closing_balance"]))
-    want = ledger.ledger_closing_balance_fixed(spark, sf0001)
-    assert not diff(table_rows, _rows(want, ["customer_id", "month", "closing_balance"]))
-    # Re-applying the last batch, as a restart after a crash would, changes nothing.
-    root = output_path(spark, "ledger_balance_upsert", out)
-    table = f"{root}/{run_folder(sf0001, root, '16')}/balances"
-    bid, first, last = batches[-1]
-    merge_balance_batch(spark, txns.where(F.col("txn_date").between(F.lit(first), F.lit(last))), table, bid)
-    again = sorted(_rows(spark.read.parquet(table), ["customer_id", "month", "closing_balance"]))
-    assert again == table_rows
-
-
-def test_balance_upsert_finishes_a_partial_feed(spark, sf0001, scratch):
-    out = f"{scratch}/balances-partial"
-    root = output_path(spark, "ledger_balance_upsert", out)
-    table = f"{root}/{run_folder(sf0001, root, '16')}/balances"
+BALANCE = ["customer_id", "month", "closing_balance"]
+
+
+def test_balances_follow_new_days_and_repeated_batches(spark, sf0001, scratch):
     txns = read_table(spark, sf0001, "account_txns")
-    for bid, first, last in day_batches(spark, txns, 31)[:5]:  # a run stopped after five batches
-        merge_balance_batch(spark, txns.where(F.col("txn_date").between(F.lit(first), F.lit(last))), table, bid)
-    got = ledger_balance_upsert(spark, sf0001, out_dir=out)
+    path, seen = f"{scratch}/nets", []
+    for first, last in day_batches(txns, 170):
+        batch = txns.where(F.col("txn_date").between(F.lit(first), F.lit(last)))
+        merge_balance_batch(spark, batch, path)
+        seen.append(batch)
+        merge_balance_batch(spark, seen[0], path)  # any earlier batch may come again
+        merge_balance_batch(spark, batch, path)
     want = ledger.ledger_closing_balance_fixed(spark, sf0001)
-    cols = ["customer_id", "month", "closing_balance"]
-    assert not diff(_rows(got, cols), _rows(want, cols))
+    assert not diff(_rows(balances(spark, path), BALANCE), _rows(want, BALANCE))
+
+
+def test_balance_run_adds_days_that_arrive_between_runs(spark, sf0001, scratch):
+    data = tempfile.mkdtemp(prefix="bizlens-ledger-")
+    rows = [(1, dt.date(2021, 12, 1), "deposit", 100), (2, dt.date(2021, 11, 3), "deposit", 7)]
+    schema = "customer_id bigint, txn_date date, txn_type string, txn_amount int"
+    get = lambda: sorted(_rows(ledger_balance_upsert(spark, data, out_dir=f"{scratch}/ledger"), BALANCE))
+    spark.createDataFrame(rows, schema).write.parquet(f"{data}/account_txns.parquet")
+    nov, dec = dt.date(2021, 11, 1), dt.date(2021, 12, 1)
+    assert get() == [(1, dec, 100), (2, nov, 7), (2, dec, 7)]
+    spark.createDataFrame([(1, dt.date(2021, 12, 10), "deposit", 40)], schema).write.mode("append").parquet(f"{data}/account_txns.parquet")
+    assert get() == get() == [(1, dec, 140), (2, nov, 7), (2, dec, 7)]
+
+
+def test_a_merge_shows_in_full_or_not_at_all(spark, scratch):
+    table = PeriodTable(spark, f"{scratch}/periods")
+    rows = lambda *r: spark.createDataFrame(list(r), "period string, n int")
+    table.replace(rows(("a", 1), ("b", 2)), ["a", "b"], 0)
+    rows(("a", 9)).withColumn("slice", F.lit("a")).write.partitionBy("slice").parquet(f"{table.path}/data-broken-off")
+    assert sorted(_rows(table.read(), ["period", "n"])) == [("a", 1), ("b", 2)]
+    before = {f for f in os.listdir(table.path) if f.startswith("data")}
+    table.replace(rows(("b", 3)), ["b"], 1)
+    assert sorted(_rows(table.read(), ["period", "n"])) == [("a", 1), ("b", 3)]
+    (new,) = {f for f in os.listdir(table.path) if f.startswith("data")} - before
+    assert [f for f in os.listdir(f"{table.path}/{new}") if f.startswith("slice")] == ["slice=b"]
 
 
 def test_visit_stream_starts_over_when_its_table_is_gone(spark, sf0001, scratch):
