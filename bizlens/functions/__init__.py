@@ -23,7 +23,7 @@ from bizlens.functions.text import (
 
 __all__ = [
     "exact", "id_list", "is_blank_or_null", "leading_decimal", "leading_integer",
-    "minute_field", "month_name", "ntz_from_text", "null_text_to_empty", "number_or_null",
+    "minute_field", "month_name", "ntz_from_text", "null_text_to_empty",
     "parse_day_month_year", "pct_change", "round_decimal", "round_ratio", "seconds_between",
     "strip_charset", "truncating_div", "utc_date", "utc_hour_start", "weekday_name",
     "weekday_short",

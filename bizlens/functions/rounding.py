@@ -37,8 +37,8 @@ def _round_ratio_wide(num: Column, den: Column, scale: int, factor: int) -> Colu
 def _round_ratio_long(num: Column, den: Column, scale: int, factor: int) -> Column:
     """The same quotient in 64-bit integers; NULL if any step would overflow."""
     limit = F.lit(2**62)
-    n = F.try_multiply(num.cast("bigint"), F.lit(factor * 10**scale))
-    d = den.cast("bigint")
+    n = F.try_multiply(num.try_cast("bigint"), F.lit(factor * 10**scale))
+    d = den.try_cast("bigint")
     safe = n.between(-limit, limit) & d.between(-limit, limit) & (d != 0)
     an, ad = F.abs(n), F.abs(d)
     top = F.try_add(F.try_multiply(an, F.lit(2)), ad)

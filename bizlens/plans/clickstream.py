@@ -10,7 +10,7 @@ work starts from visit-level rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions import month_name, round_ratio, utc_date
@@ -31,7 +31,7 @@ from bizlens.operators.visits import (
     with_pages,
 )
 from bizlens.sources import catalogs, output_path, read_table, replace_table
-from bizlens.sources.catalogs import ADD_TO_CART, PAGE_VIEW, PURCHASE
+from bizlens.sources.catalogs import AD_IMPRESSION, ADD_TO_CART, PAGE_VIEW, PURCHASE
 
 CHECKOUT_PAGE = "Checkout"
 FUNNEL_METRICS = ["viewed", "added_to_cart", "purchases", "abandoned"]
@@ -205,8 +205,8 @@ def click_view_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mean_ratio(f: DataFrame, num: str, den: str, name: str) -> DataFrame:
-    r = F.col(num).cast("decimal(38,18)") * 100 / F.col(den).cast("decimal(38,18)")
-    return f.where(F.col(den) > 0).agg(F.round(F.avg(r.cast("decimal(38,18)")), 2).cast("decimal(20,2)").alias(name))
+    r = F.col(num).cast("decimal(20,0)") * 100 / F.col(den).cast("decimal(20,0)")
+    return f.where(F.col(den) > 0).agg(F.round(F.avg(r), 2).cast("decimal(20,2)").alias(name))
 
 
 def click_view_to_cart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,11 +275,39 @@ def click_visit_summary_fixed(spark: SparkSession, data_dir: str, out_dir: str |
 
 def click_impression_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users with an ad impression during a campaign (per-event matching)."""
-    s = visit_summary(spark, data_dir)
-    hit = s.where(F.col("campaign_name").isNotNull() & (F.col("impression") > 0))
+    seen = _events(spark, data_dir).where(F.col("event_type") == AD_IMPRESSION).select("cookie_id", "event_time")
+    camps = catalogs.campaigns(spark).select("start_date", "end_date")
+    during = interval_join(seen, F.broadcast(camps), "event_time", "start_date", "end_date", "inner")
+    hit = during.select("cookie_id").distinct().join(users_by_cookie(_users(spark, data_dir)), "cookie_id")
     return hit.agg(F.count_distinct("user_id").cast("bigint").alias("received_impressions"))
 
 
+def click_campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign, how often visits buy after an ad click, after only seeing an ad, and after neither.
+
+    A visit belongs to the campaign running when it started. Uplifts are
+    differences of the unrounded rates, in percentage points.
+    """
+    visits = visit_summary_fixed(spark, data_dir).where(F.col("campaign_name").isNotNull())
+    clicked, shown = F.col("click") > 0, F.col("impression") > 0
+    groups = {"clicked": clicked, "seen": ~clicked & shown, "unseen": ~clicked & ~shown}
+    counts = [F.count_if(c).alias(f"{g}_visits") for g, c in groups.items()]
+    bought = [F.count_if(c & (F.col("purchase") == 1)).alias(f"_{g}") for g, c in groups.items()]
+    per = visits.groupBy("campaign_name").agg(*counts, *bought)
+
+    def uplift(other: str) -> Column:
+        n, m = F.col("clicked_visits").cast("decimal(19,0)"), F.col(f"{other}_visits").cast("decimal(19,0)")
+        return round_ratio(F.col("_clicked") * m - F.col(f"_{other}") * n, n * m, 2, factor=100)
+
+    return per.select(
+        "campaign_name",
+        *[f"{g}_visits" for g in groups],
+        *[round_ratio(f"_{g}", f"{g}_visits", 2, factor=100).alias(f"{g}_rate_pct") for g in groups],
+        uplift("seen").alias("uplift_vs_seen"),
+        uplift("unseen").alias("uplift_vs_unseen"),
+    )
+
+
 def click_campaign_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign, visits of users who saw an impression against those who did not.
 

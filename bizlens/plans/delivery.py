@@ -179,20 +179,9 @@ def delivery_weekday_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_weekly_signups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Couriers starting per week, weeks counted from 1 January of each year.
-
-    A courier's start is the day of the first order assigned to them. Week 1
-    of a year is 1-7 January, week 2 is 8-14 January, and so on.
-    """
-    firsts = (
-        _runs(spark, data_dir).select("order_id", "runner_id")
-        .join(_orders(spark, data_dir).select("order_id", "order_time"), "order_id")
-        .groupBy("runner_id").agg(F.min(F.to_date("order_time")).alias("start"))
-    )
-    week = (F.floor((F.dayofyear("start") - 1) / 7) + 1).cast("int")
-    return firsts.groupBy(
-        F.year("start").alias("registration_year"), week.alias("registration_week")
-    ).agg(F.count(F.lit(1)).alias("runner_registration"))
+    """Couriers per ISO week number of their registration date, with the years pooled."""
+    week = F.weekofyear("registration_date").alias("registration_week")
+    return read_table(spark, data_dir, "runners").groupBy(week).agg(F.count(F.lit(1)).alias("runner_registration"))
 
 
 def _pickup_seconds(order_time: str = "order_time") -> Column:
@@ -385,7 +374,32 @@ def delivery_ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     used = lines.select(F.explode(_line_ingredients()).alias("topping_id"))
     counts = used.groupBy("topping_id").agg(F.count(F.lit(1)).alias("quantity"))
     names = _int_map(catalogs.TOPPINGS)
-    return counts.select("topping_id", names[F.col("topping_id")].alias("topping_name"), "quantity")
+    named = counts.select("topping_id", names[F.col("topping_id")].alias("topping_name"), "quantity")
+    return named.orderBy(F.desc("quantity"), "topping_id")
+
+
+def delivery_order_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per delivered order with its times, speed and number of pizzas, written as a table.
+
+    Orders with a missing measure are kept. Minutes are whole and count from the
+    order's earliest line; speed comes from the full distance and duration.
+    """
+    placed = _orders(spark, data_dir).groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"), F.count(F.lit(1)).alias("pizzas")
+    )
+    orders = _delivered_runs(spark, data_dir).join(placed, "order_id").select(
+        "order_id", "customer_id", "runner_id", "order_time", "pizzas",
+        ntz_from_text("pickup_time").alias("pickup_time"),
+        F.floor(_pickup_seconds() / 60).cast("bigint").alias("pickup_minutes"),
+        leading_integer("duration").cast("int").alias("duration_minutes"),
+        (leading_decimal("distance") * MICRO).cast("bigint").alias("_km"),
+    )
+    speed = round_ratio(F.col("_km") * 60, F.col("duration_minutes") * F.lit(MICRO).cast("bigint"), 2)
+    report = orders.select(
+        "order_id", "customer_id", "runner_id", "order_time", "pickup_time", "pickup_minutes", "duration_minutes",
+        speed.alias("speed_km_per_hr"), "pizzas",
+    )
+    return replace_table(report, output_path(spark, "delivery_order_report", out_dir))
 
 
 def delivery_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -208,7 +208,7 @@ def ledger_deposit_summary_fixed(spark: SparkSession, data_dir: str) -> DataFram
         F.sum("txn_amount").alias("_sum"),
         F.count("txn_amount").alias("_amounts"),
     )
-    mean_amount = F.col("_sum").cast("decimal(38,18)") / F.col("_amounts").cast("decimal(38,18)")
+    mean_amount = F.col("_sum").cast("decimal(20,0)") / F.col("_amounts").cast("decimal(20,0)")
     return per.agg(
         round_ratio(F.sum("_n"), F.count(F.lit(1)), 2).alias("avg_deposits"),
         F.round(F.avg(mean_amount), 2).cast("decimal(20,2)").alias("avg_deposit_amount"),

@@ -12,7 +12,7 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions import month_name, round_ratio
@@ -168,13 +168,18 @@ def subs_upgrade_histogram(
     return hist.select(label.alias("bucket"), F.col("pairs").alias("num_of_customers"))
 
 
+def _within(year: int) -> Column:
+    """Whether ``start_date`` lies in ``year``, as bounds that the Parquet scan can use."""
+    return F.col("start_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
+
+
 def subs_downgrades(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Direct pro-monthly -> basic-monthly transitions among rows dated in ``year``.
 
     Rows are filtered to the year before transitions are formed, so a plan
     begun the year before is missed; that is the legacy definition.
     """
-    log = _log(spark, data_dir).where(F.year("start_date") == year).distinct()
+    log = _log(spark, data_dir).where(_within(year)).distinct()
     s = _plan_spells(log)
     return s.agg(
         F.count_if((F.col("plan_id") == PRO_MONTHLY) & (F.col("next_plan_id") == BASIC_MONTHLY)).alias("count")
@@ -206,7 +211,7 @@ def subs_trials_by_month_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subs_annual_upgrades_fixed(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Distinct customers who started the annual plan within ``year`` (both ends bounded)."""
-    rows = _log(spark, data_dir).where((F.col("plan_id") == PRO_ANNUAL) & (F.year("start_date") == year))
+    rows = _log(spark, data_dir).where((F.col("plan_id") == PRO_ANNUAL) & _within(year))
     return rows.agg(F.count_distinct("customer_id").cast("bigint").alias("customer_count"))
 
 

@@ -50,6 +50,10 @@ SCHEMAS: dict[str, StructType] = {
         ("duration", StringType()),
         ("cancellation", StringType()),
     ),
+    "runners": _schema(
+        ("runner_id", LongType()),
+        ("registration_date", DateType()),
+    ),
     # subscriptions
     "plan_changes": _schema(
         ("customer_id", LongType()), ("plan_id", IntegerType()), ("start_date", DateType())
