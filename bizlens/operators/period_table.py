@@ -16,6 +16,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PERIOD = "period"
 LOG = "merge bigint, period string, folder string"
@@ -39,34 +40,41 @@ def incarnation(spark: SparkSession, root: str) -> str:
 
 
 class PeriodTable:
-    """One table at ``path``; its rows carry the text column ``period``."""
+    """One table at ``path``; its rows carry the text column ``period``.
+
+    An object reads the log once and then follows its own merges, so only one
+    job may write to a table at a time. What it remembers is one entry a period.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG).parquet(f"{self.path}/log")
-        except AnalysisException:
-            return None
+        self._known: dict[str, tuple[int, str]] | None = None
+        self._schema: StructType | None = None
+
+    def _current(self) -> dict[str, tuple[int, str]]:
+        """The newest merge of each period and its folder."""
+        if self._known is None:
+            try:
+                log = self.spark.read.schema(LOG).parquet(f"{self.path}/log")
+            except AnalysisException:
+                self._known = {}
+                return self._known
+            newest = log.groupBy(PERIOD).agg(F.max("merge").alias("merge"), F.max_by("folder", "merge").alias("folder"))
+            self._known = {r[PERIOD]: (r["merge"], r["folder"]) for r in newest.collect()}
+        return self._known
 
     def last_merge(self) -> int:
         """Number of the newest merge, -1 before the first."""
-        log = self._log()
-        found = log.agg(F.max("merge")).first()[0] if log is not None else None
-        return -1 if found is None else found
+        return max((merge for merge, _ in self._current().values()), default=-1)
 
     def read(self, periods: list[str] | None = None) -> DataFrame | None:
         """Rows of the given periods, or of all; None if there are none yet."""
-        log = self._log()
-        if log is None:
-            return None
-        wanted = log if periods is None else log.where(F.col(PERIOD).isin(periods))
-        current = wanted.groupBy(PERIOD).agg(F.max_by("folder", "merge").alias("folder")).collect()
-        if not current:
+        known = self._current()
+        wanted = known if periods is None else [p for p in periods if p in known]
+        if not wanted:
             return None
-        folders = [f"{self.path}/{r['folder']}/slice={r[PERIOD]}" for r in current]
-        return self.spark.read.parquet(*folders)
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(*[f"{self.path}/{known[p][1]}/slice={p}" for p in wanted])
 
     def replace(self, rows: DataFrame, periods: list[str], merge: int) -> None:
         """Put ``rows`` in the place of all rows of ``periods`` as merge number ``merge``.
@@ -78,6 +86,8 @@ class PeriodTable:
         rows.withColumn("slice", F.col(PERIOD)).hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{self.path}/{folder}")
         entries = [(merge, period, folder) for period in periods]
         self.spark.createDataFrame(entries, LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        self._current().update({period: (merge, folder) for period in periods})
+        self._schema = rows.schema
 
 
 def periods_of(rows: DataFrame) -> list[str]:

@@ -10,7 +10,7 @@ work starts from visit-level rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import month_name, round_ratio, utc_date
@@ -115,6 +115,40 @@ def click_checkout_dropoff_fixed(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def click_funnel_fallout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits that reach each stage from arrival to purchase in order, and the share lost at each.
+
+    Stages: 1 any event, 2 product view, 3 cart add, 4 checkout view, 5 purchase.
+    A visit reaches a stage if it has events for all stages from 2 up to that one
+    with rising sequence numbers, whatever lies between. Taking the earliest
+    event that fits each stage finds such a row of events wherever there is one.
+    """
+    kind = F.col("event_type")
+    steps = {
+        "product": (kind == PAGE_VIEW) & F.col("product_id").isNotNull(),
+        "cart": kind == ADD_TO_CART,
+        "checkout": (kind == PAGE_VIEW) & F.col("page_name").eqNullSafe(CHECKOUT_PAGE),
+        "purchase": kind == PURCHASE,
+    }
+    flagged = with_pages(_events(spark, data_dir), _pages(spark, data_dir)).select("visit_id", "sequence_number", *[c.alias(n) for n, c in steps.items()])
+    # Events of no stage lose their number, so that each visit keeps one of them at most.
+    number = F.when(F.greatest(*steps), F.col("sequence_number"))
+    path = flagged.withColumn("sequence_number", number).distinct().withColumn("reached", F.lit(-(2**31)))
+    visit = Window.partitionBy("visit_id")
+    stages = []
+    for stage, name in enumerate(steps, 2):
+        path = path.withColumn("reached", F.min(F.when(F.col(name) & (F.col("sequence_number") > F.col("reached")), F.col("sequence_number"))).over(visit))
+        path = path.withColumn(f"stage_{stage}", F.col("reached").isNotNull())
+        stages.append(f"stage_{stage}")
+    visits = path.groupBy("visit_id").agg(*[F.max(s).alias(s) for s in stages])
+    counts = visits.agg(F.array(F.count(F.lit(1)), *[F.count_if(s) for s in stages]).alias("counts"))
+    by_stage = counts.select(F.posexplode("counts").alias("place", "visits"), "counts")
+    before = F.when(F.col("place") > 0, F.get("counts", F.col("place") - 1))
+    return by_stage.select(
+        (F.col("place") + 1).alias("stage"), "visits", round_ratio(before - F.col("visits"), before, 2, factor=100).alias("fallout_pct")
+    )
+
+
 def click_top_pages(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` pages reached in the most distinct visits (unknown pages form a NULL group)."""
     e = _events(spark, data_dir).join(_pages(spark, data_dir).select("page_id", "page_name"), "page_id", "left")

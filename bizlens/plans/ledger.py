@@ -177,6 +177,36 @@ def ledger_balance_growth(
     return per.select("month", "customers", "grown", round_ratio("grown", "customers", 2, factor=100).alias("pct"))
 
 
+def _node_at_month_end(allocations: DataFrame, last_month: dt.date) -> DataFrame:
+    """The node each customer is on at every month end up to ``last_month``.
+
+    Allocations are written out by the months whose last day they cover, so the
+    balances can be joined by month instead of by a range of dates. Where
+    several cover one day, the latest start holds, then the highest region and node.
+    """
+    next_day = F.date_add(F.least("end_date", F.last_day(F.lit(last_month))), 1)
+    first, last = F.trunc("start_date", "month"), F.add_months(F.trunc(next_day, "month"), -1)
+    place = F.struct("start_date", "region_id", "node_id")
+    held = allocations.where(first <= last).select(
+        "customer_id", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"), place.alias("place")
+    )
+    latest = held.groupBy("customer_id", "month").agg(F.max("place").alias("place"))
+    return latest.select("customer_id", "month", "place.region_id", "place.node_id")
+
+
+def ledger_node_balances(spark: SparkSession, data_dir: str, last_month: dt.date = LAST_MONTH) -> DataFrame:
+    """Customers on each storage node at every month end, and the sum of their balances.
+
+    Balances are those of ``ledger_closing_balance_fixed``. Customers who are on
+    no node that day are left out of the month. Node ids repeat across regions.
+    """
+    nodes = _node_at_month_end(_allocations(spark, data_dir), last_month)
+    held = closing_balances(_txns(spark, data_dir), last_month).join(nodes, ["customer_id", "month"])
+    return held.groupBy("month", "region_id", "node_id").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("closing_balance").cast("bigint").alias("total_balance")
+    )
+
+
 def ledger_nodes_by_region_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct nodes per region."""
     return _allocations(spark, data_dir).groupBy("region_id").agg(

@@ -183,9 +183,14 @@ def _one_row_impact(
     )
 
 
+def _measurable(impact: DataFrame) -> DataFrame:
+    """Leaves ``sales_diff`` out where there were no sales to compare with, as ``pct_change`` is."""
+    return impact.withColumn("sales_diff", F.when(F.col("pct_change").isNotNull(), F.col("sales_diff")))
+
+
 def sales_impact_4w(spark: SparkSession, data_dir: str, year: int = CHANGE_YEAR) -> DataFrame:
     """Change between the four weeks before and after the change."""
-    return _one_row_impact(spark, data_dir, year, FOUR_BEFORE, FOUR_AFTER)
+    return _measurable(_one_row_impact(spark, data_dir, year, FOUR_BEFORE, FOUR_AFTER))
 
 
 def sales_impact_12w(spark: SparkSession, data_dir: str, year: int = CHANGE_YEAR) -> DataFrame:
@@ -200,10 +205,11 @@ def sales_impact_12w_fixed(spark: SparkSession, data_dir: str, year: int = CHANG
 
 def sales_impact_4w_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-week comparison for every year present, on the same week numbers."""
-    return before_after(
+    impact = before_after(
         _weekly(spark, data_dir), "week_number", "sales", FOUR_BEFORE, FOUR_AFTER,
         by=["year_number"], every_group=True,
     )
+    return _measurable(impact)
 
 
 def sales_impact_12w_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

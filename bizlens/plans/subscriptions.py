@@ -12,14 +12,14 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import month_name, round_ratio
 from bizlens.operators import latest_state, spells, top_k
 from bizlens.operators.pairs import pair_gap_histogram, pair_gap_totals
 from bizlens.sources import output_path, read_table, replace_table
-from bizlens.sources.catalogs import BASIC_MONTHLY, CHURN, PRO_ANNUAL, PRO_MONTHLY, TRIAL
+from bizlens.sources.catalogs import BASIC_MONTHLY, CHURN, PLAN_PRICES, PRO_ANNUAL, PRO_MONTHLY, TRIAL
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +203,36 @@ def subs_plan_spells(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return replace_table(_plan_spells(_distinct_log(spark, data_dir)), path)
 
 
+def subs_payments(spark: SparkSession, data_dir: str, until: dt.date = dt.date(2022, 12, 31)) -> DataFrame:
+    """Payments that each customer's plans cause up to ``until``, one row each.
+
+    A plan holds until the day before the customer's next start; of several
+    started on one day the highest id holds. It is paid on its start and then
+    every month or year on that day of the month, or on the month's last day
+    where the month is shorter. A new start is paid in full, without refunds.
+    """
+    starts = (
+        _log(spark, data_dir)
+        .where(F.col("start_date") <= F.lit(until))
+        .groupBy("customer_id", "start_date")
+        .agg(F.max("plan_id").alias("plan_id"))
+    )
+    next_start = F.lead("start_date").over(Window.partitionBy("customer_id").orderBy("start_date"))
+    last_day = F.coalesce(F.date_sub(next_start, 1), F.lit(until))
+    prices = spark.createDataFrame(
+        [(plan, price, months) for plan, (price, months) in PLAN_PRICES.items()], "plan_id int, price string, step int"
+    )
+    months_held = (F.year("last_day") - F.year("start_date")) * 12 + F.month("last_day") - F.month("start_date")
+    due = F.transform(F.sequence(F.lit(0), months_held, F.col("step")), lambda n: F.add_months("start_date", n))
+    return (
+        starts.withColumn("last_day", last_day)
+        .join(F.broadcast(prices), "plan_id")
+        .select("customer_id", F.explode(due).alias("payment_date"), "plan_id", F.col("price").cast("decimal(20,2)").alias("amount"), "last_day")
+        .where("payment_date <= last_day")
+        .drop("last_day")
+    )
+
+
 def subs_trials_by_month_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trial starts per calendar month (years kept apart)."""
     trials = _log(spark, data_dir).where(F.col("plan_id") == TRIAL).distinct()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.operators import month_end_balances, signed_amount
@@ -23,13 +23,12 @@ LAST_MONTH = dt.date(2021, 12, 1)
 BALANCE_SCHEMA = "customer_id bigint, month date, closing_balance bigint"
 
 
-def merge_balance_batch(spark: SparkSession, txns: DataFrame, path: str) -> None:
-    """Merge transactions of whole days into the table at ``path``.
+def merge_balance_batch(table: PeriodTable, txns: DataFrame) -> None:
+    """Merge transactions of whole days into the table.
 
     A customer's days up to the last one merged in that month are already in the
     net and are left out.
     """
-    table = PeriodTable(spark, path)
     days = (
         txns.groupBy("customer_id", F.trunc("txn_date", "month").alias("month"), F.col("txn_date").alias("through"))
         .agg(F.sum(signed_amount()).alias("net"))
@@ -41,13 +40,9 @@ def merge_balance_batch(spark: SparkSession, txns: DataFrame, path: str) -> None
         stored = table.read(periods)
         rows = days
         if stored is not None:
-            merged = stored.select("customer_id", "month", F.col("through").alias("done"))
-            rows = (
-                days.join(merged, ["customer_id", "month"], "left")
-                .where("done IS NULL OR through > done")
-                .drop("done")
-                .unionByName(stored)
-            )
+            both = stored.withColumn("done", F.col("through")).unionByName(days, allowMissingColumns=True)
+            merged = F.max("done").over(Window.partitionBy("customer_id", "month", PERIOD))
+            rows = both.withColumn("merged", merged).where("done IS NOT NULL OR merged IS NULL OR through > merged")
         nets = rows.groupBy("customer_id", "month", PERIOD).agg(
             F.sum("net").cast("bigint").alias("net"), F.max("through").alias("through")
         )
@@ -55,11 +50,11 @@ def merge_balance_batch(spark: SparkSession, txns: DataFrame, path: str) -> None
     days.unpersist()
 
 
-def balances(spark: SparkSession, path: str, last_month: dt.date = LAST_MONTH) -> DataFrame:
-    """Closing balance per customer and month, from the nets in the table at ``path``."""
-    nets = PeriodTable(spark, path).read()
+def balances(table: PeriodTable, last_month: dt.date = LAST_MONTH) -> DataFrame:
+    """Closing balance per customer and month, from the nets in the table."""
+    nets = table.read()
     if nets is None:
-        return spark.createDataFrame([], BALANCE_SCHEMA)
+        return table.spark.createDataFrame([], BALANCE_SCHEMA)
     return month_end_balances(nets, "customer_id", "month", "net", last_month)
 
 
@@ -80,11 +75,11 @@ def ledger_balance_upsert(
     stopped and a later run takes the days that have arrived since.
     """
     root = state_path(spark, "ledger_balance_upsert", out_dir)
-    path = f"{root}/{run_folder(data_dir, root)}/nets"
+    table = PeriodTable(spark, f"{root}/{run_folder(data_dir, root)}/nets")
     txns = read_table(spark, data_dir, "account_txns")
-    merged = PeriodTable(spark, path).read()
+    merged = table.read()
     if merged is not None:
         txns = txns.where(F.col("txn_date") >= F.lit(merged.agg(F.max("through")).first()[0]))
     for first, last in day_batches(txns, days_per_batch):
-        merge_balance_batch(spark, txns.where(F.col("txn_date").between(F.lit(first), F.lit(last))), path)
-    return balances(spark, path, last_month)
+        merge_balance_batch(table, txns.where(F.col("txn_date").between(F.lit(first), F.lit(last))))
+    return balances(table, last_month)

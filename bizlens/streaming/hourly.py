@@ -21,9 +21,8 @@ from bizlens.streaming.visits import run_folder, state_path, utc_day
 HOURLY_SCHEMA = "hour_start timestamp, event_type int, events bigint, visits bigint"
 
 
-def merge_hourly_batch(spark: SparkSession, events: DataFrame, path: str, batch_id: int) -> None:
-    """Add one batch of events to the state at ``path``; a batch merged before changes nothing."""
-    visits, hours = PeriodTable(spark, f"{path}/visits"), PeriodTable(spark, f"{path}/hours")
+def merge_hourly_batch(visits: PeriodTable, hours: PeriodTable, events: DataFrame, batch_id: int) -> None:
+    """Add one batch of events to the tables of ``visits`` and ``hours``; a batch merged before changes nothing."""
     if hours.last_merge() >= batch_id:
         return
     keys = [PERIOD, "hour_start", "event_type", "visit_id"]
@@ -61,8 +60,10 @@ def click_hourly_activity_stream(
     )
     events = read_stream(spark, data_dir, "web_events", files_per_batch).select("event_time", "event_type", "visit_id")
 
+    visits, hours = PeriodTable(spark, f"{path}/visits"), PeriodTable(spark, f"{path}/hours")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_hourly_batch(batch.sparkSession, batch, path, batch_id)
+        merge_hourly_batch(visits, hours, batch, batch_id)
 
     query = (
         events.writeStream.foreachBatch(merge)
@@ -71,7 +72,7 @@ def click_hourly_activity_stream(
         .start()
     )
     query.awaitTermination()
-    hourly = PeriodTable(spark, f"{path}/hours").read()
+    hourly = hours.read()
     if hourly is None:
         return spark.createDataFrame([], HOURLY_SCHEMA)
     return hourly.select("hour_start", "event_type", "events", "visits")

@@ -53,13 +53,12 @@ def _render(state: DataFrame) -> DataFrame:
 
 
 def merge_visit_batch(
-    spark: SparkSession, events: DataFrame, pages: DataFrame, cookies: DataFrame, path: str, batch_id: int
+    known: PeriodTable, visits: PeriodTable, events: DataFrame, pages: DataFrame, cookies: DataFrame, batch_id: int
 ) -> None:
-    """Merge one batch of events into the state at ``path``; a batch merged before changes nothing.
+    """Merge one batch into the tables of ``known`` events and of ``visits``; a batch merged before changes nothing.
 
     ``cookies`` has one row per cookie with its user.
     """
-    known, visits = PeriodTable(spark, f"{path}/events"), PeriodTable(spark, f"{path}/visits")
     if visits.last_merge() >= batch_id:
         return
     rows = events.select(*EVENT_COLUMNS, utc_day("event_time").alias(PERIOD)).persist()
@@ -94,8 +93,10 @@ def click_visit_summary_stream(
     pages = read_table(spark, data_dir, "page_hierarchy")
     cookies = users_by_cookie(read_table(spark, data_dir, "web_users")).persist()
 
+    known, visits = PeriodTable(spark, f"{path}/events"), PeriodTable(spark, f"{path}/visits")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_visit_batch(batch.sparkSession, batch, pages, cookies, path, batch_id)
+        merge_visit_batch(known, visits, batch, pages, cookies, batch_id)
 
     query = (
         read_stream(spark, data_dir, "web_events", files_per_batch)
@@ -106,7 +107,7 @@ def click_visit_summary_stream(
     )
     query.awaitTermination()
     cookies.unpersist()
-    state = PeriodTable(spark, f"{path}/visits").read()
+    state = visits.read()
     if state is None:
         return spark.createDataFrame([], VISIT_SUMMARY)
     return _render(merge_partials(state, KEYS))

@@ -98,15 +98,16 @@ BALANCE = ["customer_id", "month", "closing_balance"]
 
 def test_balances_follow_new_days_and_repeated_batches(spark, sf0001, scratch):
     txns = read_table(spark, sf0001, "account_txns")
-    path, seen = f"{scratch}/nets", []
+    table, seen = PeriodTable(spark, f"{scratch}/nets"), []
     for first, last in day_batches(txns, 170):
         batch = txns.where(F.col("txn_date").between(F.lit(first), F.lit(last)))
-        merge_balance_batch(spark, batch, path)
+        merge_balance_batch(table, batch)
         seen.append(batch)
-        merge_balance_batch(spark, seen[0], path)  # any earlier batch may come again
-        merge_balance_batch(spark, batch, path)
+        merge_balance_batch(table, seen[0])  # any earlier batch may come again
+        merge_balance_batch(table, batch)
     want = ledger.ledger_closing_balance_fixed(spark, sf0001)
-    assert not diff(_rows(balances(spark, path), BALANCE), _rows(want, BALANCE))
+    reopened = PeriodTable(spark, table.path)
+    assert not diff(_rows(balances(reopened), BALANCE), _rows(want, BALANCE))
 
 
 def test_balance_run_adds_days_that_arrive_between_runs(spark, sf0001, scratch):

@@ -8,6 +8,7 @@ it needs.
 from __future__ import annotations
 
 import re
+import sys
 
 import pytest
 
@@ -22,11 +23,11 @@ FORBIDDEN = [
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_plan_shape(spark, sf0001, scratch, name):
-    kwargs = {}
-    if "out_dir" in REPORTS[name].__code__.co_varnames:
-        kwargs["out_dir"] = f"{scratch}/plans"
-    df = REPORTS[name](spark, sf0001, **kwargs)
+def test_plan_shape(spark, sf0001, monkeypatch, name):
+    module = sys.modules[REPORTS[name].__module__]
+    if hasattr(module, "replace_table"):  # shows the plan that fills the table, not the one that reads it back
+        monkeypatch.setattr(module, "replace_table", lambda rows, *place, **options: rows)
+    df = REPORTS[name](spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     for node in FORBIDDEN:
         assert node not in plan, f"{name} plans {node}"
