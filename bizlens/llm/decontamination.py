@@ -128,7 +128,7 @@ def find_leaks(
     item_text_col: str = "text",
     min_words: int = 5,
     min_coverage: float = 0.8,
-    items_per_pass: int = 20_000,
+    letters_per_pass: int = 8_000_000,
 ) -> DataFrame:
     """Pairs of a document and a benchmark item whose words it holds, in whatever order of passages.
 
@@ -136,19 +136,25 @@ def find_leaks(
     ``coverage``, at least ``min_coverage``, the share of the item's words in
     tiles of ``min_words`` words or more. Case and punctuation do not count.
     Items of fewer than ``min_words`` words are too short to be told from chance
-    and match nothing, as do null texts. Repeated rows give repeated pairs.
+    and match nothing, as do null texts. Repeated documents give repeated pairs,
+    repeated items don't.
 
     The documents stay where they are; the benchmark comes to them, in slices of
-    ``items_per_pass`` items, one pass over the documents for each slice, so its
-    size is bounded on the driver and in every task.
+    about ``letters_per_pass`` characters, one pass over the documents for each
+    slice, so its size is bounded on the driver and in every task.
     """
-    stated = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).cast("string").alias("text"))
-    passes = max(1, -(-stated.count() // items_per_pass))
+    stated = (
+        benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).cast("string").alias("text"))
+        .where("text IS NOT NULL")
+        .distinct()
+    )
+    letters = stated.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    passes = max(1, -(-letters // letters_per_pass))
     schema = "doc_id long, item_id long, covered long, words long"
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string"))
     found = None
     for k in range(passes):
-        rows = stated.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).where("text IS NOT NULL").collect()
+        rows = stated.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
         shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
 
         def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

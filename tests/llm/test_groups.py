@@ -114,7 +114,7 @@ def test_leaks_in_any_order_of_passages(spark):
         None,
     ]
     benchmark = spark.createDataFrame([(7, item), (8, "too short"), (9, None), (10, "a b a b a b a b a b")], "item_id long, text string")
-    found = decontamination.find_leaks(documents(spark, texts), benchmark, items_per_pass=2).collect()
+    found = decontamination.find_leaks(documents(spark, texts), benchmark, letters_per_pass=40).collect()
     assert {(r["doc_id"], r["item_id"], r["coverage"]) for r in found} == {(0, 7, 1.0), (1, 7, 1.0)}
 
 
