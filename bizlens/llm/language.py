@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -178,6 +179,32 @@ def _slices(batches: Iterable[pa.RecordBatch], column: int, size: int = 8_000_00
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
+def _broadcast(docs: DataFrame, model: LanguageModel) -> Broadcast:
+    """The model for all workers; a worker adds its scored words, so that its tasks share them."""
+    return docs.sparkSession.sparkContext.broadcast(
+        {"languages": model.languages, "weights": model.weights, "scripts": model.scripts}
+    )
+
+
+def _label(held: dict, texts: list[str | None], penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Languages of the texts' words, words of each text, its main language and that one's share of its letters.
+
+    Languages are numbers; a text without a main language has the one after the last.
+    """
+    languages = held["languages"]
+    if "words" not in held:
+        held["words"] = _Words(LanguageModel(languages, held["weights"], held["scripts"]))
+    known = held["words"]
+    words, lengths = known.rows(texts if languages else [None] * len(texts))
+    label = best_path(known.table[words], lengths, penalty).astype(np.int64) if len(words) else np.empty(0, np.int64)
+    width = max(1, len(languages))
+    place = np.repeat(np.arange(len(texts)), lengths) * width + label
+    letters = np.bincount(place, known.letters[words], len(texts) * width).reshape(len(texts), -1)
+    total = letters.sum(1)
+    main = np.where(total > 0, letters.argmax(1), len(languages))
+    return label, lengths, main, letters.max(1) / np.maximum(total, 1)
+
+
 def label_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", penalty: float = 12.0) -> DataFrame:
     """Language spans and main language of every text.
 
@@ -186,48 +213,27 @@ def label_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     (its share of the letters, 0 for ``und``) and ``spans``, runs of words in
     one language as (lang, first_word, words), counted over the letter runs.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        {"languages": model.languages, "weights": model.weights, "scripts": model.scripts}
-    )
+    shared = _broadcast(docs, model)
     span = pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("words", pa.int32())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = shared.value  # stays with the worker process, so its tasks share the words' scores
-        languages = held["languages"]
-        if "words" not in held:
-            held["words"] = _Words(LanguageModel(languages, held["weights"], held["scripts"]))
-        known = held["words"]
-        names = pa.array([*languages, "und"], pa.string())
+        names = pa.array([*shared.value["languages"], "und"], pa.string())
         for batch in _slices(batches, 1):
-            texts = batch.column(1).to_pylist() if languages else [None] * batch.num_rows
-            words, lengths = known.rows(texts)
-            label = best_path(known.table[words], lengths, penalty).astype(np.int64) if len(words) else np.empty(0, np.int64)
-            text = np.repeat(np.arange(len(texts)), lengths)
-            letters = np.bincount(
-                text * max(1, len(languages)) + label,
-                known.letters[words],
-                len(texts) * max(1, len(languages)),
-            ).reshape(len(texts), -1)
-            total = letters.sum(1)
-            main = np.where(total > 0, letters.argmax(1), len(languages))
+            label, lengths, main, share = _label(shared.value, batch.column(1).to_pylist(), penalty)
+            text = np.repeat(np.arange(len(lengths)), lengths)
             first = np.flatnonzero(np.diff(text, prepend=-1).astype(bool) | np.diff(label, prepend=-1).astype(bool))
             begin = np.cumsum(lengths) - lengths
             spans = pa.StructArray.from_arrays(
                 [
                     names.take(pa.array(label[first])),
                     pa.array((first - begin[text[first]]).astype(np.int32)),
-                    pa.array(np.diff(first, append=len(words)).astype(np.int32)),
+                    pa.array(np.diff(first, append=len(label)).astype(np.int32)),
                 ],
                 fields=list(span),
             )
-            offsets = np.searchsorted(text[first], np.arange(len(texts) + 1)).astype(np.int32)
+            offsets = np.searchsorted(text[first], np.arange(len(lengths) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    names.take(pa.array(main)),
-                    pa.array(letters.max(1) / np.maximum(total, 1)),
-                    pa.ListArray.from_arrays(pa.array(offsets), spans),
-                ],
+                [batch.column(0), names.take(pa.array(main)), pa.array(share), pa.ListArray.from_arrays(pa.array(offsets), spans)],
                 ["doc_id", "lang_pred", "score", "spans"],
             )
 
@@ -237,6 +243,23 @@ def label_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     )
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", penalty: float = 12.0) -> DataFrame:
+    """The rows whose text has a main language, with all their columns.
+
+    Rows that ``label_texts`` would call ``und`` go. Each row is judged where it
+    is read, so texts are not shuffled and ids may be null or repeated.
+    """
+    shared = _broadcast(docs, model)
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, place):
+            main = _label(shared.value, batch.column(place).to_pylist(), penalty)[2]
+            yield batch.filter(pa.array(main < len(shared.value["languages"])))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(id_col: str = "doc_id", parts: int = 4, part: int = 2) -> Column:
     """Whether a document is kept from learning: one part of ``parts``, by the CRC-32 of its id."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % parts == part, F.lit(False))

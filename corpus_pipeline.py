@@ -17,9 +17,8 @@ from bizlens.llm.storage import saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with text in a language that the labels know; those without an id or a letter go."""
-    found = language.label_texts(docs, language.fit(docs)).where("lang_pred != 'und'")
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """Documents with text in a language that the labels know; those without a letter go."""
+    return language.keep_identified(docs, language.fit(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
