@@ -29,7 +29,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
     leaks = decontamination.find_leaks(docs, read(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaky = saved(leaks.select("doc_id").distinct(), "leaky")  # its size is then known: if small, texts need no shuffle
+    return docs.join(leaky, "doc_id", "left_anti").select(*docs.columns)
 
 
 def masked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
