@@ -86,6 +86,21 @@ def test_random_strings_stand_out_from_words_and_identifiers():
     assert kinds("6F9619FF-8B86-D011-B42D-00C04FC964FF 00000000111111112222222233333333444444445555") == ["hex"]
 
 
+def test_random_strings_are_found_beside_words_and_identifiers():
+    tokens_ = credentials.encoder(queries.vocabulary("byte_bpe_50k.tiktoken", None))
+    found = lambda text: [text[a:b].strip("/") for a, k, b in credentials.find(text, tokens_, 2.0) if k == 3]
+    # Made up for the test.
+    letters, key, path = "qXvRmKpLwTzBnYcJdFhGsWe", "qX7vR2mK9pLw4TzB8nYc", "download/production/content/users/public"
+    assert found(f"see {letters}") == [letters]
+    assert found(f"{path}/{key}") == [key]
+    assert found(f"{path}/-{key[1:]}/{path}") == [f"-{key[1:]}"]
+    assert found(f"{path}/{key[:7]}/{key[7:]}/{path}") == [f"{key[:7]}/{key[7:]}"]
+    assert found(f"x/0123456789abcdef/{key}") == [key]
+    assert found(f"{path}/6f9619ff-8b86-d011-b42d-00c04fc964ff/{key}") == [key]
+    assert found(f"{path}/6f9619ff-8b86-d011-b42d-00c04fc964ff") == []
+    assert found("is_it_in_or_at_my_to_do_list getElementByIdFromDocument Donaudampfschifffahrtsgesellschaft") == []
+
+
 def test_token_counts_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
