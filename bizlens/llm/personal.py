@@ -19,7 +19,20 @@ DIGITS = re.compile(r"[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"://[^\s/?#@:]+:[^\s/?#@]+@[A-Za-z0-9.-]+")
-ACCOUNT = re.compile(r"[\s:#.]{0,3}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+#: An account may follow its cue after a few words, as in "IBAN number:"; words behind it are read as well.
+ACCOUNT = re.compile(r"[^0-9]{0,20}?([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})")
+WORD_END = re.compile(r"[A-Z0-9](?![A-Za-z0-9])")
+#: Characters of an account number by country.
+ACCOUNT_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 def luhn(digits: str) -> bool:
@@ -33,6 +46,20 @@ def iban(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def account_end(text: str, start: int, end: int) -> int:
+    """Where the account that begins at ``start`` ends, or 0 if none does by ``end``.
+
+    Of the word ends that pass the check, the one at the country's length comes
+    first, then the last one, which leaves nothing of the account out.
+    """
+    passed = []
+    for m in WORD_END.finditer(text, start, end + 1):
+        number = text[start : m.end()].replace(" ", "")
+        if m.end() <= end and len(number) >= 15 and iban(number):
+            passed.append((len(number) == ACCOUNT_SIZES.get(number[:2]), m.end()))
+    return max(passed, default=(False, 0))[1]
+
+
 def anchors() -> ahocorasick.Automaton:
     """The strings at which personal data can be recognised, with the parser each one starts."""
     found = ahocorasick.Automaton()
@@ -50,7 +77,7 @@ def find(text: str, cues: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     has read, whether that passed its check or not.
     """
     spans = []
-    email = address = card = phone = digits = 0
+    email = address = card = phone = digits = account = 0
     for last, (parser, size) in cues.iter(text):
         at = last + 1 - size
         if parser == "digit":
@@ -82,8 +109,9 @@ def find(text: str, cues: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
         elif parser == "scheme":
             if m := LOGIN.match(text, at):
                 spans.append((4, at + 3, m.end()))
-        elif (m := ACCOUNT.match(text, last + 1)) and iban(m[1].replace(" ", "")):
-            spans.append((5, m.start(1), m.end(1)))
+        elif last >= account and (m := ACCOUNT.match(text, last + 1)) and (end := account_end(text, *m.span(1))):
+            account = end
+            spans.append((5, m.start(1), account))
     return sorted(spans)
 
 

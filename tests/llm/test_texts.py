@@ -59,6 +59,22 @@ def test_personal_data_adds_accounts_and_logins_and_masks_all():
     assert not personal.find("IBAN GB83 WEST 1234 5698 7654 32", personal.anchors())
 
 
+@pytest.mark.parametrize(
+    "text, masked",
+    [
+        # Made up for the test; the accounts are example numbers of the public standard.
+        ("IBAN: GB82 WEST 1234 5698 7654 32 BIC WESTGB22", "IBAN: [ACCOUNT] BIC WESTGB22"),
+        ("IBAN GB82WEST12345698765432 2024 INVOICE 17", "IBAN [ACCOUNT] 2024 INVOICE 17"),
+        ("IBAN number: DE89 3704 0044 0532 0130 00 EUR 250", "IBAN number: [ACCOUNT] EUR 250"),
+        ("IBAN no. NO93 8601 1117 947 OSLO", "IBAN no. [ACCOUNT] OSLO"),
+        ("IBAN / iban: GB82 WEST 1234 5698 7654 32", "IBAN / iban: [ACCOUNT]"),
+    ],
+)
+def test_accounts_end_where_the_next_word_begins(text, masked):
+    assert personal.mask(text, spans := personal.find(text, personal.anchors())) == masked
+    assert [k for k, _, _ in spans].count(5) == 1
+
+
 # Made up for the test: no string below opens anything.
 SECRETS = ["password", "PassWord", "api_key", "apikey", "token", "ſecret", "secret", "=", ":", " ", '"', "'", "AKIA", "ABCDEFGH12",
            "0123abcd", "deadbeefcafe", "zz", "hunter2hunter2", "/", ".", "é", "\U0001f600", "\n"]
