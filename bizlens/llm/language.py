@@ -247,15 +247,20 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
     """The rows whose text has a main language, with all their columns.
 
     Rows that ``label_texts`` would call ``und`` go. Each row is judged where it
-    is read, so texts are not shuffled and ids may be null or repeated.
+    is read, so texts are not shuffled and ids may be null or repeated. A model
+    without languages can't tell them apart: then only texts without a letter go.
     """
     shared = _broadcast(docs, model)
     place = docs.columns.index(text_col)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, place):
-            main = _label(shared.value, batch.column(place).to_pylist(), penalty)[2]
-            yield batch.filter(pa.array(main < len(shared.value["languages"])))
+            texts = batch.column(place).to_pylist()
+            if shared.value["languages"]:
+                known = _label(shared.value, texts, penalty)[2] < len(shared.value["languages"])
+            else:
+                known = [bool(t and words_of(t)) for t in texts]
+            yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.odd import DOCS, odd_documents
@@ -53,6 +54,12 @@ def test_the_mix_holds_clean_documents_only(spark, corpus):
     assert sum(b["words"] for b in blocks) == pytest.approx(11 * 120 + 1, abs=2)
 
 
+def test_without_labels_only_texts_without_a_letter_go(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.known_language(spark, docs, corpus)
+    assert {r["doc_id"] for r in left.collect()} == {*range(17)} - {10, 11, 12}
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_stages_take_odd_rows(spark, corpus, empty):
     docs = odd_documents(spark)
