@@ -57,8 +57,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicates(read(spark, data_dir, "documents")).withColumn(
-        "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return simhash.near_duplicates(read(spark, data_dir, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 

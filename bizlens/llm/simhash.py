@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.llm.blocks import Forest, pair_cells, whole_groups
@@ -40,17 +40,24 @@ def fingerprint(text: bytes, shingle_words: int = 4, seed: int = 42) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(start)).tobytes(), "big", signed=True)
 
 
+def row_key(id_col: str | Column = "doc_id", text_col: str | Column = "text") -> Column:
+    """A hash of id and text, which tells rows apart where ids are null or repeated."""
+    return F.xxhash64(id_col, text_col)
+
+
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4) -> DataFrame:
-    """One row per document: its id as ``doc_id`` and its ``fingerprint`` as a long (null text: zero)."""
+    """One row per document: its id as ``doc_id``, its ``row_key`` and its ``fingerprint`` as a long (null text: zero)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t or b"", shingle_words) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(found, pa.int64())], ["doc_id", "row_key", "fingerprint"]
+            )
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary")).mapInArrow(
-        run, "doc_id long, fingerprint long"
-    )
+    return docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary"), row_key(id_col, text_col)
+    ).mapInArrow(run, "doc_id long, row_key long, fingerprint long")
 
 
 class BKTrees:
@@ -113,8 +120,8 @@ def _search_cells(radius: int, pairs_at_once: int = 1_000_000):
                 for query, node in trees.search(prints[some], group[some], radius):
                     sets.link(some[query], member[node])
             linked = np.flatnonzero(sets.root != np.arange(len(prints)))
-            ids = table.column("first_id").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[sets.root[linked]])], ["a", "b"])
+            prints = prints.view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(prints[linked]), pa.array(prints[sets.root[linked]])], ["a", "b"])
 
     return run
 
@@ -129,8 +136,9 @@ def near_duplicates(
 ) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` differing bits.
 
-    Returns one row per input row: ``doc_id``, ``fingerprint`` (long) and
-    ``component_id``, the smallest id that is reachable. Equal fingerprints are
+    Returns one row per input row: ``doc_id``, ``row_key``, ``fingerprint`` (long),
+    ``component``, the smallest fingerprint that is reachable, and
+    ``component_id``, the smallest id that is. Equal fingerprints are
     one node, so copies cost nothing. Fingerprints are cut into ``max_bits`` + 1
     bands; two within reach agree in at least one band, so each band value is a
     shard whose BK-tree answers for its own members and no link is lost. A shard
@@ -139,7 +147,7 @@ def near_duplicates(
     others; a null id never names a component; repeated ids keep their rows.
     """
     prints = saved(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).where("first_id IS NOT NULL")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     bands = max(2, max_bits + 1)
     cuts = [round(i * BITS / bands) for i in range(bands + 1)]
     shards = F.array(
@@ -152,23 +160,31 @@ def near_duplicates(
         "shard", F.col("shard.bits") * bands + F.col("shard.band")
     )
     links = pair_cells(dealt, ["shard"], "fingerprint", shard_limit).mapInArrow(_search_cells(max_bits), "a long, b long")
-    component = connected_components(links)
-    classes = distinct.join(component, distinct.first_id == component.node, "left").select(
-        "fingerprint", F.coalesce("component", "first_id").alias("component_id")
+    linked = connected_components(links)
+    classes = distinct.join(linked, distinct.fingerprint == linked.node, "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
-    return prints.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    names = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    classes = classes.join(names, "component").select("fingerprint", "component", "component_id")
+    return prints.join(classes, "fingerprint").select("doc_id", "row_key", "fingerprint", "component", "component_id")
 
 
-def keep_first(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents that stand for their group: one row for each ``component_id``.
+def keep_first(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that stand for their group: one row for each ``component`` of ``near_duplicates``.
 
-    Of repeated rows with the same id one stays; rows without an id go.
+    It is the one with the smallest id, then fingerprint; a row without an id
+    stands for a group only if no row of it has one.
     """
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    copy = "copy"
-    while copy in docs.columns:
-        copy += "_"
-    per_id = Window.partitionBy(id_col).orderBy(id_col)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint", "row_key")
+    key = "key"
+    while any(c.startswith(key) for c in docs.columns):
+        key += "_"
+    copy = f"{key}copy"
+    kept = groups.groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.row_key").alias(key))
+    per_row = Window.partitionBy(key).orderBy(key)
     return (
-        docs.join(kept, id_col, "left_semi").withColumn(copy, F.row_number().over(per_id)).where(F.col(copy) == 1)
+        docs.withColumn(key, row_key(id_col, text_col))
+        .join(kept, key, "left_semi")
+        .withColumn(copy, F.row_number().over(per_row))
+        .where(F.col(copy) == 1)
     ).select(*docs.columns)

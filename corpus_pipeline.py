@@ -17,7 +17,7 @@ from bizlens.llm.storage import saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with text in a language that the labels know; those without a letter go."""
+    """Documents with text in a language that the labels know; those without a letter go, and only those if none is labelled."""
     return language.keep_identified(docs, language.fit(docs))
 
 
@@ -28,9 +28,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    leaks = decontamination.find_leaks(docs, read(spark, data_dir, "benchmark"))
+    keyed = docs.select(simhash.row_key().alias("row_key"), "text")  # ids may be null or repeated
+    leaks = decontamination.find_leaks(keyed, read(spark, data_dir, "benchmark"), id_col="row_key")
     leaky = saved(leaks.select("doc_id").distinct(), "leaky")  # its size is then known: if small, texts need no shuffle
-    return docs.join(leaky, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(leaky, simhash.row_key(docs.doc_id, docs.text) == leaky.doc_id, "left_anti")
 
 
 def masked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -252,7 +252,7 @@ def test_odd_rows(spark, empty):
     assert groups.count() == size
     kept = simhash.keep_first(docs, groups)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect()) == ([] if empty else [1, 4, 5, 6])
+    assert sorted((r["doc_id"] for r in kept.collect()), key=str) == ([] if empty else [1, 4, 5, 6, None])
     assert mixing.taken_words(docs).count() == size
     assert mixing.mixed_texts(docs).where("words > 0").count() == (0 if empty else mixing.mixed_texts(docs).count())
     items = docs.select(F.col("doc_id").alias("item_id"), "text")

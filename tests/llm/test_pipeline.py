@@ -60,6 +60,17 @@ def test_without_labels_only_texts_without_a_letter_go(spark, corpus):
     assert {r["doc_id"] for r in left.collect()} == {*range(17)} - {10, 11, 12}
 
 
+def test_texts_of_null_and_repeated_ids_have_their_own_fate(spark, corpus):
+    rows = [(7, prose(1)), (7, prose(2)), (3, prose(1).upper()), (None, prose(4)), (None, prose(4)), (None, prose(2))]
+    leaky = [(i, f"{prose(5 + n)} {LEAK}") for n, i in enumerate([7, None])]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows + leaky], DOCS)
+    firsts = corpus_pipeline.one_of_each(spark, docs, corpus)
+    clean = [rows[1], rows[2], rows[3]]
+    found = lambda df: sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=str)
+    assert found(firsts) == sorted(clean + leaky, key=str)
+    assert found(corpus_pipeline.without_benchmarks(spark, firsts, corpus)) == sorted(clean, key=str)
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_stages_take_odd_rows(spark, corpus, empty):
     docs = odd_documents(spark)
@@ -73,6 +84,6 @@ def test_stages_take_odd_rows(spark, corpus, empty):
         elif name == "language":  # texts without a letter go; others stay, with and without an id
             assert sorted(ids, key=str) == [4, 4, 5, 6, None]
         elif name == "near duplicates":  # blank texts are copies of each other; repeated rows are one document
-            assert sorted(ids) == [1, 4, 5, 6]
+            assert sorted(ids, key=str) == [1, 4, 5, 6, None]
         elif name in ("benchmarks", "personal data"):
             assert len(ids) == 8
