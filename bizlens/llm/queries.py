@@ -14,7 +14,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import credentials, decontamination, embeddings, language, mixing, personal, simhash, tokens, urls
+from bizlens.llm import credentials, decontamination, embeddings, language, mixing, personal, simhash, tokens, urls, vector_codes
+from bizlens.llm.storage import saved
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 URL_RULES = [
@@ -82,3 +83,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     model = language.fit(docs.where(~language.held_out()))
     return language.label_texts(docs, model).select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score", "spans")
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every embedding, and the error of all embeddings with its label."""
+    codes = vector_codes.compress(read(spark, data_dir, "embeddings"))
+    codes = saved(codes.withColumn("codebooks", F.sha2(F.col("codebooks").cast("binary"), 256)), "codes")
+    by_label = saved(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "labels").withColumnRenamed("label", "of")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.col("codebooks").alias("codebooks_sha256")
+    )
