@@ -22,6 +22,8 @@ from bizlens.operators import (
     top_k,
     visit_item_counts,
 )
+from bizlens.operators.frequent import frequent_sequences, least_rows
+from bizlens.operators.markov import removal_effects
 from bizlens.operators.visits import (
     campaign_at,
     cart_text,
@@ -31,7 +33,7 @@ from bizlens.operators.visits import (
     with_pages,
 )
 from bizlens.sources import catalogs, output_path, read_table, replace_table
-from bizlens.sources.catalogs import AD_IMPRESSION, ADD_TO_CART, PAGE_VIEW, PURCHASE
+from bizlens.sources.catalogs import AD_CLICK, AD_IMPRESSION, ADD_TO_CART, PAGE_VIEW, PURCHASE
 
 CHECKOUT_PAGE = "Checkout"
 FUNNEL_METRICS = ["viewed", "added_to_cart", "purchases", "abandoned"]
@@ -411,3 +413,47 @@ def click_category_funnel_fixed(spark: SparkSession, data_dir: str) -> DataFrame
     pairs = visit_item_counts(e.select("visit_id", "event_type", "product_category"), "product_category")
     f = every_add_funnel(pairs, "product_category")
     return f.select("product_category", "viewed", "added_to_cart", "abandoned", "purchases")
+
+
+def click_touchpoint_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages and ads lead to purchases: the share of purchases lost if visitors left at each of them.
+
+    A visit's path lists the pages it viewed and the ads it saw or clicked, in order, up to
+    its first purchase. Moves between them are counted over all visits; the counts, as many as
+    pages have neighbours, make a Markov chain that is solved once.
+    """
+    kind, number = F.col("event_type"), F.col("sequence_number")
+    touchpoint = F.when(kind == PAGE_VIEW, F.col("page_name")).when(kind == AD_IMPRESSION, "ad impression").when(kind == AD_CLICK, "ad click")
+    events = with_pages(_events(spark, data_dir).repartition("visit_id"), _pages(spark, data_dir))
+    bought_at = F.min(F.when(kind == PURCHASE, number)).over(Window.partitionBy("visit_id"))
+    on_path = F.col("touchpoint").isNotNull() & (F.col("bought_at").isNull() | (number < F.col("bought_at")))
+    # Events off the path fall together in one row without a step, which stands for the start.
+    steps = (
+        events.withColumns({"touchpoint": touchpoint, "bought_at": bought_at})
+        .select("visit_id", F.col("bought_at").isNotNull().alias("bought"), F.when(on_path, number).alias("number"), F.when(on_path, F.col("touchpoint")).alias("touchpoint"))
+        .distinct()
+    )
+    path = Window.partitionBy("visit_id").orderBy("number", "touchpoint")
+    here, none = F.col("touchpoint"), F.lit(None).cast("string")
+    move = lambda source, target, good: F.struct(source.alias("source"), target.alias("target"), good.alias("good"))
+    arrival = F.when(here.isNotNull(), move(F.lag("touchpoint").over(path), here, F.lit(False)))
+    ending = F.when(F.lead("visit_id").over(path).isNull(), move(here, none, F.col("bought")))
+    moves = steps.select(F.array_compact(F.array(arrival, ending)).alias("moves")).select(F.explode("moves").alias("m")).groupBy("m.source", "m.target", "m.good").count()
+    visits = steps.where(here.isNotNull()).groupBy("touchpoint").agg(F.count_distinct("visit_id").alias("visits"))
+    effects = removal_effects([tuple(r) for r in moves.collect()])
+    found = [(r["touchpoint"], r["visits"], effects[r["touchpoint"]]) for r in visits.collect()]
+    return spark.createDataFrame(found, "touchpoint string, visits bigint, removal_effect double")
+
+
+def click_frequent_paths(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Sequences of two or more pages that at least ``min_share`` of all visits view in that order.
+
+    Other views may lie between. Each visit counts once for a path.
+    """
+    events = _events(spark, data_dir)
+    views = events.where(F.col("event_type") == PAGE_VIEW).join(_pages(spark, data_dir).select("page_id", "page_name"), "page_id")
+    steps = views.repartition("visit_id").groupBy("visit_id", "sequence_number").agg(F.collect_set("page_name").alias("names"))
+    visits = steps.groupBy("visit_id").agg(F.sort_array(F.collect_list(F.struct("sequence_number", "names")))["names"].alias("steps"))
+    least = least_rows(min_share, events.select("visit_id").distinct().count())
+    paths = frequent_sequences(visits, "steps", least).where(F.size("path") > 1)
+    return paths.select(F.array_join("path", " > ").alias("path"), F.size("path").alias("pages"), F.col("freq").alias("visits"))

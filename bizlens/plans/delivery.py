@@ -1,7 +1,8 @@
 """Pizza delivery: cleaning free-text order records, then order and courier metrics.
 
-Inputs: ``pizza_orders`` (one row per pizza; an order has several) and
-``runner_orders`` (one row per order, free-text measures). Missing values are
+Inputs: ``pizza_orders`` (one row per pizza; an order has several),
+``runner_orders`` (one row per order, free-text measures) and the small
+catalogues ``pizza_names``, ``pizza_recipes`` and ``pizza_toppings``. Missing values are
 spelled NULL, '' or 'null'. An order is *delivered* when its cancellation is
 one of those three.
 
@@ -13,7 +14,9 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import (
@@ -30,7 +33,7 @@ from bizlens.functions import (
     weekday_short,
 )
 from bizlens.operators import top_k
-from bizlens.sources import catalogs, output_path, read_table, replace_table
+from bizlens.sources import catalogs, output_path, publish_table, read_table, replace_table
 
 # Characters stripped from both ends of a distance ('23.4km' -> '23.4').
 DISTANCE_STRIP = "%km"
@@ -129,8 +132,8 @@ def delivery_items_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_items_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pizzas on sale ordered per customer, cancelled orders included."""
-    on_sale = list(catalogs.PIZZA_NAMES)
-    lines = _orders(spark, data_dir).where(F.col("pizza_id").isin(on_sale))
+    on_sale = F.col("pizza_id").isin(list(catalogs.PIZZA_PRICES))
+    lines = _orders(spark, data_dir).where(on_sale)
     return lines.groupBy("customer_id").agg(F.count(F.lit(1)).alias("pizzas_ordered"))
 
 
@@ -270,25 +273,33 @@ def delivery_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _toppings(spark: SparkSession, data_dir: str) -> Column:
+    """Topping names by id, read once as a map; the catalogue is as small as a menu."""
+    entry = F.struct(F.col("topping_id").cast("int"), "topping_name")
+    return read_table(spark, data_dir, "pizza_toppings").agg(F.map_from_entries(F.collect_set(entry))).scalar()
+
+
+def _named(ids: Column | str, names: Column | str = "_toppings") -> Column:
+    """Names of topping ids; an id that the catalogue lacks stays as its number."""
+    return F.transform(ids, lambda i: F.coalesce(F.try_element_at(names, i), i.cast("string")))
+
+
+def _pizzas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``pizza_id``, ``pizza_name`` and ``recipe``, its topping ids in the recipe's order."""
+    recipes = read_table(spark, data_dir, "pizza_recipes").select("pizza_id", id_list("toppings").alias("recipe"))
+    return read_table(spark, data_dir, "pizza_names").join(recipes, "pizza_id", "left")
+
+
 def delivery_recipe_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ordered pizza's standard ingredient names as one list, with lines ordered.
+    """Each pizza's standard ingredient names as one list, with lines ordered.
 
-    The list follows recipe order. Pizzas are those appearing in the orders;
-    ``lines_ordered`` counts their lines.
+    The list follows the recipe's order. ``lines_ordered`` counts the pizza's
+    order lines, 0 for one that was never ordered.
     """
-    ordered = _orders(spark, data_dir).groupBy("pizza_id").agg(F.count(F.lit(1)).alias("lines_ordered"))
-    recipes = catalogs.pizza_recipes(spark)
-    lists = recipes.groupBy("pizza_id", "pizza_name").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("position", "topping_name"))),
-                lambda s: s["topping_name"],
-            ),
-            ", ",
-        ).alias("toppings")
-    )
-    return F.broadcast(lists).join(ordered, "pizza_id").select(
-        "pizza_id", "pizza_name", "toppings", "lines_ordered"
+    ordered = _orders(spark, data_dir).groupBy(F.col("pizza_id").cast("bigint").alias("pizza_id")).agg(F.count(F.lit(1)).alias("lines_ordered"))
+    pizzas = _pizzas(spark, data_dir).withColumn("_toppings", _toppings(spark, data_dir))
+    return pizzas.join(ordered, "pizza_id", "left").select(
+        "pizza_id", "pizza_name", F.array_join(_named("recipe"), ", ").alias("toppings"), F.coalesce("lines_ordered", F.lit(0)).alias("lines_ordered")
     )
 
 
@@ -309,52 +320,33 @@ def delivery_top_exclusion(spark: SparkSession, data_dir: str, k: int = 1) -> Da
 
 
 
-
-def _int_map(table: dict[int, object]) -> Column:
-    """A literal map column from a small fixed catalogue."""
-    return F.create_map(*[F.lit(x) for kv in sorted(table.items()) for x in kv])
-
-
-def _topping_names(ids: Column) -> Column:
-    names = _int_map(catalogs.TOPPINGS)
-    return F.transform(ids, lambda i: F.coalesce(names[i], i.cast("string")))
-
-
-def delivery_order_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A readable label for every pizza line, e.g. 'Meatlovers - Exclude Beef - Extra Bacon, Cheese'.
-
-    Pure projection: topping ids are mapped to names through a literal map,
-    so the job never joins or shuffles.
-    """
-    o = _with_modifier_ids(_orders(spark, data_dir))
-    pizza = F.coalesce(_int_map(catalogs.PIZZA_NAMES)[F.col("pizza_id")], F.lit("Unknown pizza"))
-    excl, extra = F.col("_excl"), F.col("_extra")
-    label = F.concat(
-        pizza,
-        F.when(F.size(excl) > 0, F.concat(F.lit(" - Exclude "), F.array_join(_topping_names(excl), ", "))).otherwise(""),
-        F.when(F.size(extra) > 0, F.concat(F.lit(" - Extra "), F.array_join(_topping_names(extra), ", "))).otherwise(""),
+def _described_lines(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
+    """Order lines with their pizza's name and recipe, both modifier lists as ids and the topping names."""
+    pizzas = _pizzas(spark, data_dir).withColumnRenamed("pizza_id", "_pizza")
+    return (
+        lines.join(pizzas, F.col("pizza_id") == F.col("_pizza"), "left")
+        .withColumn("pizza_name", F.coalesce("pizza_name", F.lit("Unknown pizza")))
+        .withColumns({"_excluded": id_list("exclusions"), "_extra": id_list("extras"), "_toppings": _toppings(spark, data_dir)})
     )
-    return o.select("order_id", "customer_id", "pizza_id", "exclusions", "extras", label.alias("order_item"))
 
 
-def _with_modifier_ids(lines: DataFrame) -> DataFrame:
-    """Parse both modifier lists once per line into ``_excl`` and ``_extra`` id arrays."""
-    return lines.withColumn("_excl", id_list("exclusions")).withColumn("_extra", id_list("extras"))
+def _line_ingredients() -> Column:
+    """Ingredient ids of a described line: the recipe without exclusions, plus every extra."""
+    recipe = F.coalesce("recipe", F.array().cast("array<int>"))
+    return F.concat(F.array_except(recipe, "_excluded"), "_extra")
 
 
-def _line_ingredients() -> Column:
-    """Ingredient ids of a parsed line: the recipe without exclusions, plus every extra."""
-    recipes = _int_map({k: F.array(*[F.lit(i) for i in v]) for k, v in catalogs.PIZZA_RECIPES.items()})
-    recipe = F.coalesce(recipes[F.col("pizza_id")], F.array().cast("array<int>"))
-    return F.concat(F.array_except(recipe, F.col("_excl")), F.col("_extra"))
+def delivery_order_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable label for every pizza line: its name, then '- Exclude' and '- Extra' with topping names."""
+    lines = _described_lines(spark, data_dir, _orders(spark, data_dir))
+    part = lambda word, ids: F.when(F.size(ids) > 0, F.concat(F.lit(f" - {word} "), F.array_join(_named(ids), ", "))).otherwise("")
+    label = F.concat("pizza_name", part("Exclude", "_excluded"), part("Extra", "_extra"))
+    return lines.select("order_id", "customer_id", "pizza_id", "exclusions", "extras", label.alias("order_item"))
 
 
 def delivery_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pizza line, its ingredients in alphabetical order with '2x' for doubled ones.
-
-    For example 'Meatlovers: 2xBacon, BBQ Sauce, Beef, ...'.
-    """
-    o = _with_modifier_ids(_orders(spark, data_dir)).withColumn("_names", _topping_names(_line_ingredients()))
+    """Per pizza line, its name and ingredients in alphabetical order, with '2x' before doubled ones."""
+    lines = _described_lines(spark, data_dir, _orders(spark, data_dir)).withColumn("_names", _named(_line_ingredients()))
     names = F.col("_names")
 
     def with_count(n: Column) -> Column:
@@ -363,19 +355,70 @@ def delivery_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat(F.when(times > 1, F.concat(times.cast("string"), F.lit("x"))).otherwise(""), n)
 
     counted = F.transform(F.array_sort(F.array_distinct(names)), with_count)
-    pizza = F.coalesce(_int_map(catalogs.PIZZA_NAMES)[F.col("pizza_id")], F.lit("Unknown pizza"))
-    label = F.concat(pizza, F.lit(": "), F.array_join(counted, ", "))
-    return o.select("order_id", "customer_id", "pizza_id", "exclusions", "extras", label.alias("ingredients"))
+    label = F.concat("pizza_name", F.lit(": "), F.array_join(counted, ", "))
+    return lines.select("order_id", "customer_id", "pizza_id", "exclusions", "extras", label.alias("ingredients"))
 
 
 def delivery_ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total quantity of each ingredient across delivered pizzas, most used first."""
-    lines = _with_modifier_ids(_delivered_lines(spark, data_dir))
-    used = lines.select(F.explode(_line_ingredients()).alias("topping_id"))
-    counts = used.groupBy("topping_id").agg(F.count(F.lit(1)).alias("quantity"))
-    names = _int_map(catalogs.TOPPINGS)
-    named = counts.select("topping_id", names[F.col("topping_id")].alias("topping_name"), "quantity")
-    return named.orderBy(F.desc("quantity"), "topping_id")
+    """Total quantity of each ingredient across delivered pizzas, most used first.
+
+    An ingredient that the topping catalogue lacks has a null name.
+    """
+    lines = _described_lines(spark, data_dir, _delivered_lines(spark, data_dir))
+    counts = lines.select(F.explode(_line_ingredients()).alias("topping_id")).groupBy("topping_id").agg(F.count(F.lit(1)).alias("quantity"))
+    names = read_table(spark, data_dir, "pizza_toppings").select(F.col("topping_id").cast("int").alias("topping_id"), "topping_name")
+    return counts.join(names, "topping_id", "left").select("topping_id", "topping_name", "quantity").orderBy(F.desc("quantity"), "topping_id")
+
+
+def _publishable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned order lines with ``problem``: why a line can't be used, or null."""
+    known = read_table(spark, data_dir, "pizza_names").select(F.col("pizza_id").alias("_known")).distinct()
+    problem = F.when(F.col("pizza_id").isNull(), "no pizza").when(F.col("_known").isNull(), "unknown pizza")
+    lines = clean_orders(_orders(spark, data_dir))
+    return lines.join(known, F.col("pizza_id") == F.col("_known"), "left").select(*lines.columns, problem.alias("problem"))
+
+
+def _publishable_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courier records with typed values and ``problem``; a cancelled run may lack its values."""
+    values = {"pickup_time": ntz_from_text("pickup_time"), "distance_km": leading_decimal("distance"), "duration_minutes": leading_integer("duration")}
+    missing = F.concat_ws(", ", *(F.when(value.isNull(), name) for name, value in values.items()))
+    problem = F.when(delivered() & (missing != ""), F.concat(F.lit("unreadable: "), missing))
+    return _runs(spark, data_dir).select(
+        "order_id", "runner_id", *(value.alias(name) for name, value in values.items()), "cancellation", problem.alias("problem")
+    )
+
+
+def delivery_publish(spark: SparkSession, data_dir: str, database: str = "delivery", out_dir: str | None = None) -> DataFrame:
+    """Publish both delivery tables in a database and account for every row.
+
+    ``orders`` holds the cleaned order lines, ``runs`` the courier records with
+    typed values. Rows that can't be used go to ``quarantine`` with their table, the
+    ``problem`` and the row as JSON. ``orders`` and ``runs`` can also be queried by
+    name in this session. A rerun replaces all three. Returns, for each published table, the
+    rows read, published and set aside.
+    """
+    sources = {
+        "orders": (_orders(spark, data_dir), _publishable_orders(spark, data_dir)),
+        "runs": (_runs(spark, data_dir), _publishable_runs(spark, data_dir)),
+    }
+    aside, published = None, {}
+    for name, (_, judged) in sources.items():
+        published[name] = publish_table(judged.where("problem IS NULL").drop("problem"), database, name, out_dir)
+        published[name].createOrReplaceTempView(name)
+        row = F.to_json(F.struct(*(c for c in judged.columns if c != "problem")))
+        bad = judged.where("problem IS NOT NULL").select(F.lit(name).alias("table_name"), "problem", row.alias("record"))
+        aside = bad if aside is None else aside.unionByName(bad)
+    quarantine = publish_table(aside, database, "quarantine", out_dir)
+    report = None
+    for name, (raw, _) in sources.items():
+        rows = raw.agg(F.count(F.lit(1)).alias("rows_read")).select(
+            F.lit(name).alias("table_name"),
+            "rows_read",
+            published[name].agg(F.count(F.lit(1))).scalar().alias("rows_published"),
+            quarantine.where(F.col("table_name") == name).agg(F.count(F.lit(1))).scalar().alias("rows_quarantined"),
+        )
+        report = rows if report is None else report.unionByName(rows)
+    return report
 
 
 def delivery_order_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -408,7 +451,7 @@ def delivery_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     Pizzas are priced per type, each extra topping adds a fixed charge, and
     couriers are paid per kilometre once per delivered order.
     """
-    prices = _int_map(catalogs.PIZZA_PRICES)
+    prices = F.create_map(*(F.lit(x) for pair in catalogs.PIZZA_PRICES.items() for x in pair))
     lines = _delivered_lines(spark, data_dir)
     sales = lines.agg(
         F.sum(prices[F.col("pizza_id")]).cast("bigint").alias("pizza_revenue"),
@@ -476,3 +519,32 @@ def delivery_prep_by_size_fixed(spark: SparkSession, data_dir: str) -> DataFrame
         "number_of_pizzas", F.floor(_pickup_seconds() / 60).alias("_lag")
     )
     return orders.groupBy("number_of_pizzas").agg(round_ratio(F.sum("_lag"), F.count("_lag"), 1).alias("avg_minutes"))
+
+
+def delivery_couriers_on_road(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clock hour, the most couriers on the road at one moment and the seconds that all spend there.
+
+    A courier is on the road from a pickup until the delivery's minutes have
+    passed, and counts once however many deliveries overlap. Deliveries are cut at full hours
+    first, so a sweep over time holds one hour at a time.
+    """
+    epoch, hour = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), 3600
+    trips = _delivered_runs(spark, data_dir).select(
+        "runner_id", seconds_between(epoch, ntz_from_text("pickup_time")).alias("start"), (leading_integer("duration") * 60).alias("seconds")
+    ).where("seconds > 0")
+    end = F.col("start") + F.col("seconds")
+    hours = F.explode(F.sequence(F.floor(F.col("start") / hour), F.floor((end - 1) / hour)))
+    pieces = (
+        trips.select("runner_id", "start", end.alias("end"), hours.alias("hour"))
+        .select("runner_id", "hour", F.greatest("start", F.col("hour") * hour).alias("start"), F.least("end", (F.col("hour") + 1) * hour).alias("end"))
+        .distinct()
+    )
+    by_courier = Window.partitionBy("hour", "runner_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.greatest("start", F.max("end").over(by_courier))  # what earlier pieces leave over
+    alone = pieces.select("hour", covered.alias("start"), "end").where("start < end")
+    moves = alone.select("hour", F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("step")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))).alias("m"))
+    moves = moves.groupBy("hour", "m.at", "m.step").agg(F.sum("m.step").alias("couriers"))
+    sweep = Window.partitionBy("hour").orderBy("at", "step")  # those who return make room before others leave
+    return moves.withColumn("on_road", F.sum("couriers").over(sweep)).groupBy("hour").agg(
+        F.max("on_road").alias("peak_couriers"), (-F.sum(F.col("at") * F.col("couriers"))).alias("courier_seconds")
+    ).select(F.timestamp_add("HOUR", F.col("hour").cast("int"), epoch).alias("hour_start"), "peak_couriers", "courier_seconds")

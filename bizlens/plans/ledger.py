@@ -21,6 +21,7 @@ from bizlens.operators import (
     month_end_balances,
     signed_amount,
 )
+from bizlens.operators.fifo import fifo_lots
 from bizlens.sources import read_table
 
 OPEN_END_YEAR = 9999
@@ -254,3 +255,23 @@ def ledger_active_customers_fixed(spark: SparkSession, data_dir: str) -> DataFra
     )
     active = per.where((F.col("_dep") > 1) & (F.col("_spend") >= 1))
     return active.groupBy("month").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def ledger_money_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long money stays in an account: its mean age in days when it is spent or withdrawn, by customer and month.
+
+    The oldest deposits leave first. Money taken out before as much was deposited
+    is ``overdrawn`` and has no age.
+    """
+    amount, kind = F.coalesce("txn_amount", F.lit(0)).cast("bigint"), F.col("txn_type")
+    flows = _txns(spark, data_dir).groupBy("customer_id", "txn_date").agg(
+        F.sum(F.when(kind == "deposit", amount).otherwise(0)).alias("paid_in"),
+        F.sum(F.when(kind.isin("purchase", "withdrawal"), amount).otherwise(0)).alias("taken_out"),
+    )
+    lots = fifo_lots(flows, "customer_id", "txn_date", "paid_in", "taken_out")
+    units, age = F.col("units"), F.datediff("out_day", "in_day")
+    return lots.groupBy("customer_id", F.trunc("out_day", "month").alias("month")).agg(
+        F.sum(units).alias("taken_out"),
+        F.coalesce(F.sum(F.when(age.isNull() | (age < 0), units)), F.lit(0)).alias("overdrawn"),
+        (F.sum(F.when(age >= 0, units * age)) / F.sum(F.when(age >= 0, units))).alias("mean_age_days"),
+    )

@@ -22,6 +22,7 @@ from bizlens.functions import (
     weekday_name,
 )
 from bizlens.operators import before_after, pivot_share, window_totals
+from bizlens.operators.regression import least_squares_effect
 from bizlens.sources import output_path, read_table, replace_table
 
 CHANGE_DATE = dt.date(2020, 6, 15)
@@ -267,3 +268,40 @@ def sales_retail_contribution_fixed(spark: SparkSession, data_dir: str) -> DataF
     return per.select(
         "age_band", "demographic", "retail_sales", round_ratio("retail_sales", total, 2, factor=100).alias("pct")
     )
+
+
+def sales_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, sales and mean sale at every level of region, platform and customer type.
+
+    One row per combination at each of the eight levels, down from the grand
+    total; columns that a level doesn't split by are null.
+    """
+    levels = ["region", "platform", "customer_type"]
+    sums = [F.sum("transactions").alias("transactions"), F.sum("sales").alias("sales")]
+    finest = read_table(spark, data_dir, "weekly_sales").groupBy(*levels).agg(*sums)  # few rows are left to repeat by level
+    return finest.cube(*levels).agg(*sums).select(*levels, "transactions", "sales", round_ratio("sales", "transactions", 2).alias("avg_transaction"))
+
+
+def sales_change_effect(
+    spark: SparkSession, data_dir: str, weeks: tuple[int, int] = (TWELVE_BEFORE[0], TWELVE_AFTER[1]), change_week: int = TWELVE_AFTER[0]
+) -> DataFrame:
+    """What the business change did to each region's weekly sales, apart from the year and the season.
+
+    Least squares of a region's total sales in an ISO week on a level for the
+    year, one for the week number and the effect, which holds in the year of the change from
+    ``change_week`` on. Both results are null where the observations don't determine the effect.
+    """
+    region_weeks = (
+        _weekly(spark, data_dir)
+        .where(F.col("week_number").between(*weeks) & F.col("year_number").between(CHANGE_YEAR - 2, CHANGE_YEAR))
+        .groupBy("region", "year_number", "week_number")
+        .agg(F.sum("sales").alias("sales"))
+    )
+    year = F.col("year_number")
+    changed = (year == CHANGE_YEAR) & (F.col("week_number") >= change_week)
+    fitted = least_squares_effect(
+        region_weeks.withColumns({"last_year": year == CHANGE_YEAR - 1, "this_year": year == CHANGE_YEAR, "changed": changed}),
+        "region", "week_number", ["last_year", "this_year"], "changed", "sales",
+    )
+    base = F.col("treated_mean") - F.col("effect")
+    return fitted.select("region", F.col("observations").alias("weeks"), "effect", F.when(base != 0, 100 * F.col("effect") / base).alias("effect_pct"))

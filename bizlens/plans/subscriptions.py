@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from bizlens.functions import month_name, round_ratio
 from bizlens.operators import latest_state, spells, top_k
 from bizlens.operators.pairs import pair_gap_histogram, pair_gap_totals
+from bizlens.operators.survival import survival_curve
 from bizlens.sources import output_path, read_table, replace_table
-from bizlens.sources.catalogs import BASIC_MONTHLY, CHURN, PLAN_PRICES, PRO_ANNUAL, PRO_MONTHLY, TRIAL
+from bizlens.sources.catalogs import BASIC_MONTHLY, CHURN, MONTHLY_VALUE, PLAN_PRICES, PRO_ANNUAL, PRO_MONTHLY, TRIAL
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,3 +260,66 @@ def subs_upgrade_histogram_fixed(
     b = F.col("bin")
     label = F.format_string("%d - %d days", (b - 1) * width, b * width)
     return hist.select(b.cast("int").alias("bin"), label.alias("bucket"), F.col("pairs").alias("num_of_customers"))
+
+
+def _plan_by_day(spark: SparkSession, data_dir: str, until: dt.date) -> DataFrame:
+    """One row per customer and start date up to ``until``; of several plans started that day the highest id holds."""
+    log = _log(spark, data_dir).where(F.col("start_date") <= F.lit(until))
+    return log.groupBy("customer_id", "start_date").agg(F.max("plan_id").alias("plan_id"))
+
+
+def subs_survival(spark: SparkSession, data_dir: str, until: dt.date = dt.date(2022, 12, 31)) -> DataFrame:
+    """Share of subscribers still subscribed after each number of days (Kaplan-Meier).
+
+    A stay begins with a customer's first paid plan and ends when they first leave
+    after that; returns don't count. Stays still open on ``until`` are known to have
+    lasted until then, so they are at risk up to that length and never lower the
+    share. One row per length at which a stay ended.
+    """
+    plan, day = F.col("plan_id"), F.col("start_date")
+    stays = (
+        _plan_by_day(spark, data_dir, until)
+        .groupBy("customer_id")
+        .agg(F.min(F.when(plan.isin(list(PLAN_PRICES)), day)).alias("begin"), F.collect_set(F.when(plan == CHURN, day)).alias("exits"))
+        .where("begin IS NOT NULL")
+        .withColumn("end", F.array_min(F.filter("exits", lambda d: d > F.col("begin"))))
+    )
+    return survival_curve(stays, F.datediff(F.coalesce("end", F.lit(until)), "begin"), F.col("end").isNotNull())
+
+
+def subs_revenue_movements(spark: SparkSession, data_dir: str, last_month: dt.date = dt.date(2022, 12, 1)) -> DataFrame:
+    """Each month's change in recurring revenue: new, returning, upgrading, downgrading and lost customers.
+
+    Customers are compared between month ends by the monthly value of their plan.
+    Opening revenue plus all movements is the closing revenue.
+    """
+    end = F.last_day(F.lit(last_month))
+    log = _log(spark, data_dir).where(F.col("start_date") <= end)
+    at_end = log.groupBy("customer_id", F.trunc("start_date", "month").alias("month")).agg(F.max(F.struct("start_date", "plan_id"))["plan_id"].alias("plan_id"))
+    value = F.lit(0).cast("decimal(20,2)")
+    for plan, worth in MONTHLY_VALUE.items():
+        value = F.when(F.col("plan_id") == plan, F.lit(worth).cast("decimal(20,2)")).otherwise(value)
+    history = Window.partitionBy("customer_id").orderBy("month")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    now, before = F.col("now"), F.col("before")
+    changes = at_end.withColumn("now", value).select(
+        "month", "now", F.coalesce(F.lag("now").over(history), F.lit(0)).alias("before"), (F.coalesce(F.max("now").over(earlier), F.lit(0)) > 0).alias("known")
+    )
+    movements = {
+        "new_revenue": (now - before, (before == 0) & ~F.col("known")),
+        "returned": (now - before, (before == 0) & F.col("known")),
+        "expansion": (now - before, (before > 0) & (now > before)),
+        "contraction": (before - now, (now > 0) & (now < before)),
+        "churned": (before, now == 0),
+    }
+    sums = changes.groupBy("month").agg(*(F.sum(F.when(case, amount)).alias(name) for name, (amount, case) in movements.items()))
+    months = log.agg(F.min(F.trunc("start_date", "month")).alias("first")).where("first IS NOT NULL").select(
+        F.explode(F.sequence("first", F.trunc(F.lit(last_month), "month"), F.expr("interval 1 month"))).alias("month")
+    )
+    money = lambda column: F.coalesce(column, F.lit(0)).cast("decimal(20,2)")
+    filled = months.join(sums, "month", "left").select("month", *(money(F.col(name)).alias(name) for name in movements))
+    net = F.col("new_revenue") + F.col("returned") + F.col("expansion") - F.col("contraction") - F.col("churned")
+    closing = F.sum(net).over(Window.orderBy("month"))  # one row a month
+    return filled.withColumn("closing", closing).select(
+        "month", money(F.col("closing") - net).alias("opening"), *movements, money(F.col("closing")).alias("closing")
+    )

@@ -3,6 +3,7 @@
 from bizlens.sources.schemas import SCHEMAS
 from bizlens.sources.tables import (
     output_path,
+    publish_table,
     read_stream,
     read_table,
     register_views,
@@ -11,5 +12,5 @@ from bizlens.sources.tables import (
 )
 
 __all__ = [
-    "SCHEMAS", "output_path", "read_stream", "read_table", "register_views", "replace_table", "table_path",
+    "SCHEMAS", "output_path", "publish_table", "read_stream", "read_table", "register_views", "replace_table", "table_path",
 ]

@@ -15,6 +15,8 @@ PLAN_NAMES = {0: "trial", 1: "basic monthly", 2: "pro monthly", 3: "pro annual",
 TRIAL, BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL, CHURN = 0, 1, 2, 3, 4
 # Paid plans: price and months between payments.
 PLAN_PRICES = {BASIC_MONTHLY: ("9.90", 1), PRO_MONTHLY: ("19.90", 1), PRO_ANNUAL: ("199.00", 12)}
+# What a subscriber on a paid plan is worth a month; a year's price is spread over its months.
+MONTHLY_VALUE = {BASIC_MONTHLY: "9.90", PRO_MONTHLY: "19.90", PRO_ANNUAL: "16.58"}
 
 # Clickstream event types by id.
 EVENT_NAMES = {1: "Page View", 2: "Add to Cart", 3: "Purchase", 4: "Ad Impression", 5: "Ad Click"}
@@ -54,31 +56,6 @@ def campaigns(spark: SparkSession) -> DataFrame:
     )
 
 
-# Pizza menu: product id -> name.
-PIZZA_NAMES = {1: "Meatlovers", 2: "Vegetarian"}
-
-# Standard recipe of each pizza: topping ids in recipe order.
-PIZZA_RECIPES = {1: [1, 2, 3, 4, 5, 6, 8, 10], 2: [4, 6, 7, 9, 11, 12]}
-
-# Topping id -> name.
-TOPPINGS = {
-    1: "Bacon", 2: "BBQ Sauce", 3: "Beef", 4: "Cheese", 5: "Chicken", 6: "Mushrooms",
-    7: "Onions", 8: "Pepperoni", 9: "Peppers", 10: "Salami", 11: "Tomatoes", 12: "Tomato Sauce",
-}
-
-
-def pizza_recipes(spark: SparkSession) -> DataFrame:
-    """One row per (pizza, recipe position, topping) with names."""
-    rows = [
-        (pid, PIZZA_NAMES[pid], pos, tid, TOPPINGS[tid])
-        for pid, ids in PIZZA_RECIPES.items()
-        for pos, tid in enumerate(ids)
-    ]
-    return spark.createDataFrame(
-        rows, "pizza_id int, pizza_name string, position int, topping_id int, topping_name string"
-    )
-
-
 # Menu prices per pizza, the surcharge per extra topping, and courier pay per km.
 PIZZA_PRICES = {1: 12, 2: 10}
 EXTRA_CHARGE = 1

@@ -54,6 +54,9 @@ SCHEMAS: dict[str, StructType] = {
         ("runner_id", LongType()),
         ("registration_date", DateType()),
     ),
+    "pizza_names": _schema(("pizza_id", LongType()), ("pizza_name", StringType())),
+    "pizza_recipes": _schema(("pizza_id", LongType()), ("toppings", StringType())),
+    "pizza_toppings": _schema(("topping_id", LongType()), ("topping_name", StringType())),
     # subscriptions
     "plan_changes": _schema(
         ("customer_id", LongType()), ("plan_id", IntegerType()), ("start_date", DateType())

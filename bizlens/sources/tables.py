@@ -57,6 +57,19 @@ def replace_table(
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def publish_table(df: DataFrame, database: str, name: str, out_dir: str | None = None) -> DataFrame:
+    """Save ``df`` as the table ``database.name``, replacing an earlier one, and return it as read back.
+
+    Creates the database if need be. The files lie under ``out_dir`` or the
+    warehouse, so a new session without a shared catalogue can publish again.
+    """
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    path = output_path(spark, f"{database}/{name}", out_dir)
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(f"`{database}`.`{name}`")
+    return spark.table(f"`{database}`.`{name}`")
+
+
 def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
     """Register raw tables as session temp views named after the tables.
 

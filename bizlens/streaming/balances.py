@@ -1,61 +1,34 @@
 """Month-end balances kept current by merging batches of transactions.
 
-Transactions arrive in batches of whole days, in date order. The table keeps,
-by month, each customer's net amount and the last day merged into it. A batch
-adds only days after that, so any batch may be applied again, and it rewrites
-only the months it falls in. Balances are running sums of the nets, with idle
-months filled in when the table is read.
+Transactions arrive in batches of whole days, in date order. Each batch keeps
+its customers' net amounts by month; balances are running sums of the nets of
+all batches, with idle months filled in when the table is read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.operators import month_end_balances, signed_amount
-from bizlens.operators.period_table import PERIOD, PeriodTable, periods_of
 from bizlens.sources import read_table
-from bizlens.streaming.visits import run_folder, state_path
+from bizlens.streaming.batches import read_batches, state_path, write_batch
 
 LAST_MONTH = dt.date(2021, 12, 1)
-BALANCE_SCHEMA = "customer_id bigint, month date, closing_balance bigint"
+NETS = "customer_id bigint, month date, net bigint"
 
 
-def merge_balance_batch(table: PeriodTable, txns: DataFrame) -> None:
-    """Merge transactions of whole days into the table.
-
-    A customer's days up to the last one merged in that month are already in the
-    net and are left out.
-    """
-    days = (
-        txns.groupBy("customer_id", F.trunc("txn_date", "month").alias("month"), F.col("txn_date").alias("through"))
-        .agg(F.sum(signed_amount()).alias("net"))
-        .withColumn(PERIOD, F.col("month").cast("string"))
-        .persist()
-    )
-    periods = periods_of(days)
-    if periods:
-        stored = table.read(periods)
-        rows = days
-        if stored is not None:
-            both = stored.withColumn("done", F.col("through")).unionByName(days, allowMissingColumns=True)
-            merged = F.max("done").over(Window.partitionBy("customer_id", "month", PERIOD))
-            rows = both.withColumn("merged", merged).where("done IS NOT NULL OR merged IS NULL OR through > merged")
-        nets = rows.groupBy("customer_id", "month", PERIOD).agg(
-            F.sum("net").cast("bigint").alias("net"), F.max("through").alias("through")
-        )
-        table.replace(nets, periods, table.last_merge() + 1)
-    days.unpersist()
+def merge_balance_batch(txns: DataFrame, path: str, first_day: dt.date) -> None:
+    """Merge the transactions of a batch that begins on ``first_day``; merged again, it replaces itself."""
+    month = F.trunc("txn_date", "month").alias("month")
+    write_batch(txns.groupBy("customer_id", month).agg(F.sum(signed_amount()).alias("net")), path, first_day)
 
 
-def balances(table: PeriodTable, last_month: dt.date = LAST_MONTH) -> DataFrame:
-    """Closing balance per customer and month, from the nets in the table."""
-    nets = table.read()
-    if nets is None:
-        return table.spark.createDataFrame([], BALANCE_SCHEMA)
-    return month_end_balances(nets, "customer_id", "month", "net", last_month)
+def balances(spark: SparkSession, path: str, last_month: dt.date = LAST_MONTH) -> DataFrame:
+    """Closing balance per customer and month, from the nets of all batches."""
+    return month_end_balances(read_batches(spark, path, NETS), "customer_id", "month", "net", last_month)
 
 
 def day_batches(txns: DataFrame, days_per_batch: int) -> list[tuple[dt.date, dt.date]]:
@@ -66,20 +39,19 @@ def day_batches(txns: DataFrame, days_per_batch: int) -> list[tuple[dt.date, dt.
 
 
 def ledger_balance_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days_per_batch: int = 31,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days_per_batch: int = 92,
     last_month: dt.date = LAST_MONTH,
 ) -> DataFrame:
-    """Feed the transactions to the balance table in day batches and return the balances.
+    """Feed the transactions to the balance table in batches of days and return the balances.
 
-    Starts at the last day merged before, so an interrupted run resumes where it
-    stopped and a later run takes the days that have arrived since.
+    Starts with the last batch merged before, which a stop may have cut short and new days
+    may have joined, so an interrupted run resumes there.
     """
-    root = state_path(spark, "ledger_balance_upsert", out_dir)
-    table = PeriodTable(spark, f"{root}/{run_folder(data_dir, root)}/nets")
+    path = state_path(spark, "ledger_balance_upsert", data_dir, out_dir)
     txns = read_table(spark, data_dir, "account_txns")
-    merged = table.read()
-    if merged is not None:
-        txns = txns.where(F.col("txn_date") >= F.lit(merged.agg(F.max("through")).first()[0]))
+    latest = read_batches(spark, path, NETS).agg(F.max("batch")).first()[0]
+    if latest:
+        txns = txns.where(F.col("txn_date") >= F.lit(dt.date.fromisoformat(latest)))
     for first, last in day_batches(txns, days_per_batch):
-        merge_balance_batch(table, txns.where(F.col("txn_date").between(F.lit(first), F.lit(last))))
-    return balances(table, last_month)
+        merge_balance_batch(txns.where(F.col("txn_date").between(F.lit(first), F.lit(last))), path, first)
+    return balances(spark, path, last_month)

@@ -1,10 +1,8 @@
 """Events per hour and type, maintained from the event stream.
 
-Every event counts (re-sent copies included). Distinct visits per hour are
-exact: the stream keeps event counts per hour, type and visit, and after each
-micro-batch sums up the hours of the days it touched. Both tables are kept by
-day, so a micro-batch rewrites only the days its events fall in, and late events
-land in their own hour like any other.
+Every event counts (re-sent copies included). Each micro-batch keeps its counts
+per hour, type and visit, from which events and distinct visits of an hour
+follow exactly; late events land in their own hour like any other.
 """
 
 from __future__ import annotations
@@ -13,66 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions import utc_hour_start
-from bizlens.operators.period_table import PERIOD, PeriodTable, incarnation, periods_of
-from bizlens.session import checkpoint_root
-from bizlens.sources import read_stream
-from bizlens.streaming.visits import run_folder, state_path, utc_day
+from bizlens.sources import read_stream, replace_table
+from bizlens.streaming.batches import read_batches, run_stream, state_path
 
-HOURLY_SCHEMA = "hour_start timestamp, event_type int, events bigint, visits bigint"
+COUNTS = "hour_start timestamp, event_type int, visit_id string, events bigint"
 
 
-def merge_hourly_batch(visits: PeriodTable, hours: PeriodTable, events: DataFrame, batch_id: int) -> None:
-    """Add one batch of events to the tables of ``visits`` and ``hours``; a batch merged before changes nothing."""
-    if hours.last_merge() >= batch_id:
-        return
-    keys = [PERIOD, "hour_start", "event_type", "visit_id"]
-    rows = (
-        events.groupBy(utc_day("event_time").alias(PERIOD), utc_hour_start("event_time").alias("hour_start"), "event_type", "visit_id")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .persist()
-    )
-    periods = periods_of(rows)
-    if periods:
-        if visits.last_merge() < batch_id:
-            stored = visits.read(periods)
-            merged = rows if stored is None else stored.unionByName(rows)
-            visits.replace(merged.groupBy(*keys).agg(F.sum("events").cast("bigint").alias("events")), periods, batch_id)
-        hourly = visits.read(periods).groupBy(*keys[:-1]).agg(
-            F.sum("events").cast("bigint").alias("events"), F.count(F.lit(1)).alias("visits")
-        )
-        hours.replace(hourly, periods, batch_id)
-    rows.unpersist()
+def visit_counts(events: DataFrame) -> DataFrame:
+    """Events per hour, type and visit."""
+    hour = utc_hour_start("event_time").alias("hour_start")
+    return events.groupBy(hour, "event_type", "visit_id").agg(F.count(F.lit(1)).alias("events"))
 
 
-def click_hourly_activity_stream(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    checkpoint_dir: str | None = None,
-    files_per_batch: int = 1,
-) -> DataFrame:
-    """Run the hourly-activity stream over everything available, then return the hourly counts."""
-    base = state_path(spark, "click_hourly_activity_stream", out_dir)
-    run = run_folder(data_dir, base)
-    path = f"{base}/{run}"
-    ckpt = checkpoint_dir or (
-        f"{checkpoint_root(spark)}/bizlens/click_hourly_activity_stream/{run}/{incarnation(spark, path)}"
-    )
-    events = read_stream(spark, data_dir, "web_events", files_per_batch).select("event_time", "event_type", "visit_id")
-
-    visits, hours = PeriodTable(spark, f"{path}/visits"), PeriodTable(spark, f"{path}/hours")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_hourly_batch(visits, hours, batch, batch_id)
-
-    query = (
-        events.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", ckpt)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    hourly = hours.read()
-    if hourly is None:
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    return hourly.select("hour_start", "event_type", "events", "visits")
+def click_hourly_activity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Run the hourly-activity stream over everything available, then write and return the hourly counts."""
+    path = state_path(spark, "click_hourly_activity_stream", data_dir, out_dir)
+    run_stream(read_stream(spark, data_dir, "web_events", files_per_batch), path, visit_counts)
+    visits = read_batches(spark, path, COUNTS).groupBy("hour_start", "event_type", "visit_id").agg(F.sum("events").alias("events"))
+    hours = visits.groupBy("hour_start", "event_type").agg(F.sum("events").alias("events"), F.count(F.lit(1)).alias("visits"))
+    return replace_table(hours, f"{path}/hours")

@@ -1,113 +1,35 @@
 """Per-visit campaign summary maintained from the event stream.
 
-Events are read as a file stream in arrival order. The state keeps the distinct
-events of each day, so a copy counts once and a late event counts in full,
-however late either arrives. Each micro-batch adds its events to the days they
-fall in and sums up the visits of those days anew; other days stay as they are.
-The checkpoint and the number of the last merge make a restart neither lose nor
-repeat events.
-
-The finished table equals ``click_visit_summary_fixed`` on the same events.
+Each micro-batch keeps its distinct events. The summary is built from the
+distinct events of all batches, so a copy counts once and a late event counts in
+full, however late either arrives.
 """
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from bizlens.operators.period_table import PERIOD, PeriodTable, incarnation, periods_of
-from bizlens.operators.visits import campaign_at, cart_text, merge_partials, users_by_cookie, visit_partials, with_pages
-from bizlens.session import checkpoint_root
-from bizlens.sources import read_stream, read_table
-from bizlens.sources.schemas import SCHEMAS, VISIT_SUMMARY
-
-KEYS = ["user_id", "visit_id"]
-EVENT_COLUMNS = [f.name for f in SCHEMAS["web_events"].fields]
-
-
-def run_folder(*locations: str) -> str:
-    """A stable sub-folder per (input, output) pair, so different runs never mix state."""
-    key = "|".join(loc.rstrip("/") for loc in locations)
-    return hashlib.sha1(key.encode()).hexdigest()[:12]
-
-
-def state_path(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    """Folder of an incremental job's tables: below ``out_dir`` or the shared checkpoint folder."""
-    return f"{out_dir.rstrip('/') if out_dir else checkpoint_root(spark) + '/bizlens/state'}/{name}"
+from pyspark.sql import DataFrame, SparkSession
 
+from bizlens.plans.clickstream import summarise_visits
+from bizlens.sources import read_stream, read_table, replace_table
+from bizlens.streaming.batches import read_batches, run_stream, state_path
 
-def utc_day(ts: str) -> Column:
-    """The UTC day of a timestamp as text, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int")).cast("string")
+EVENTS = "visit_id string, cookie_id string, page_id int, event_type int, sequence_number int, event_time timestamp"
 
 
-def _render(state: DataFrame) -> DataFrame:
-    return state.select(
-        "user_id", "visit_id", "visit_start_time", "page_views", "cart_adds",
-        (F.col("purchases") > 0).cast("int").alias("purchase"),
-        campaign_at("visit_start_time").alias("campaign_name"),
-        "impression", "click", cart_text().alias("cart_products"),
-    )
+def stored_events(spark: SparkSession, data_dir: str, path: str, files_per_batch: int) -> DataFrame:
+    """Run the stream of events over all files present and return the distinct events of every batch so far."""
+    run_stream(read_stream(spark, data_dir, "web_events", files_per_batch), path, DataFrame.distinct)
+    return read_batches(spark, path, EVENTS).drop("batch").distinct()
 
 
-def merge_visit_batch(
-    known: PeriodTable, visits: PeriodTable, events: DataFrame, pages: DataFrame, cookies: DataFrame, batch_id: int
-) -> None:
-    """Merge one batch into the tables of ``known`` events and of ``visits``; a batch merged before changes nothing.
+def click_visit_summary_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Run the visit-summary stream over everything available, then write and return the summary.
 
-    ``cookies`` has one row per cookie with its user.
+    The finished table equals ``click_visit_summary_fixed`` on the same events. The stream
+    stops once all current files are processed; running it again picks up only files that
+    arrived since.
     """
-    if visits.last_merge() >= batch_id:
-        return
-    rows = events.select(*EVENT_COLUMNS, utc_day("event_time").alias(PERIOD)).persist()
-    periods = periods_of(rows)
-    if periods:
-        if known.last_merge() < batch_id:
-            stored = known.read(periods)
-            known.replace((rows if stored is None else stored.unionByName(rows)).distinct(), periods, batch_id)
-        partial = visit_partials(with_pages(known.read(periods), pages), [PERIOD, "visit_id", "cookie_id"])
-        visits.replace(partial.join(cookies, "cookie_id"), periods, batch_id)
-    rows.unpersist()
-
-
-def click_visit_summary_stream(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    checkpoint_dir: str | None = None,
-    files_per_batch: int = 1,
-) -> DataFrame:
-    """Run the visit-summary stream over everything available, then return the summary.
-
-    The stream stops once all current files are processed (``availableNow``);
-    running it again picks up only files that arrived since.
-    """
-    base = state_path(spark, "click_visit_summary_stream", out_dir)
-    run = run_folder(data_dir, base)
-    path = f"{base}/{run}"
-    ckpt = checkpoint_dir or (
-        f"{checkpoint_root(spark)}/bizlens/click_visit_summary_stream/{run}/{incarnation(spark, path)}"
-    )
-    pages = read_table(spark, data_dir, "page_hierarchy")
-    cookies = users_by_cookie(read_table(spark, data_dir, "web_users")).persist()
-
-    known, visits = PeriodTable(spark, f"{path}/events"), PeriodTable(spark, f"{path}/visits")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_visit_batch(known, visits, batch, pages, cookies, batch_id)
-
-    query = (
-        read_stream(spark, data_dir, "web_events", files_per_batch)
-        .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", ckpt)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    cookies.unpersist()
-    state = visits.read()
-    if state is None:
-        return spark.createDataFrame([], VISIT_SUMMARY)
-    return _render(merge_partials(state, KEYS))
+    path = state_path(spark, "click_visit_summary_stream", data_dir, out_dir)
+    events = stored_events(spark, data_dir, path, files_per_batch)
+    visits = summarise_visits(events, read_table(spark, data_dir, "page_hierarchy"), read_table(spark, data_dir, "web_users"))
+    return replace_table(visits, f"{path}/visits")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -12,13 +13,14 @@ import duckdb
 RAW_TABLES = [
     "diner_menu", "diner_members", "diner_sales", "pizza_orders", "runner_orders", "plan_changes",
     "node_allocations", "account_txns", "weekly_sales", "page_hierarchy", "web_users", "web_events",
+    "pizza_names", "pizza_recipes", "pizza_toppings", "runners",
 ]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
+    for t in (t for t in RAW_TABLES if os.path.exists(f"{data_dir}/{t}.parquet")):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -43,9 +43,17 @@ RUNS = [
 ]
 
 
+# An invented menu.
+CATALOGUES = {
+    "pizza_names": [(1, "Harbour"), (2, "Orchard")],
+    "pizza_recipes": [(1, "5, 2, 1, 4"), (2, "4, 6")],
+    "pizza_toppings": [(1, "Anchovies"), (2, "Basil"), (4, "Feta"), (5, "Olives"), (6, "Pears")],
+}
+
+
 @pytest.fixture(scope="module")
 def feed(spark):
-    return write_tables(spark, {"pizza_orders": ORDERS, "runner_orders": RUNS})
+    return write_tables(spark, {"pizza_orders": ORDERS, "runner_orders": RUNS, **CATALOGUES})
 
 
 def one(df):
@@ -108,16 +116,51 @@ def test_cleaning_keeps_the_legacy_quirks(spark, feed, scratch):
     assert sum(1 for r in lines if r["exclusions"] == "null") == 0
 
 
+def test_recipes_come_from_the_tables(spark, feed):
+    found = rows(delivery.delivery_recipe_ingredients(spark, feed))
+    assert found == [(1, "Harbour", "Olives, Basil, Anchovies, Feta", 10), (2, "Orchard", "Feta, Pears", 4)]
+
+
 def test_order_labels_and_ingredient_lists(spark, feed):
     labels = [r["order_item"] for r in delivery.delivery_order_labels(spark, feed).where("order_id = 10").collect()]
-    assert sorted(labels) == ["Meatlovers", "Meatlovers - Exclude BBQ Sauce, Mushrooms - Extra Bacon, Cheese"]
+    assert sorted(labels) == ["Harbour", "Harbour - Exclude Basil, Pears - Extra Anchovies, Feta"]
     lists = {r["ingredients"] for r in delivery.delivery_ingredient_lists(spark, feed).where("order_id = 10").collect()}
-    assert "Meatlovers: 2xBacon, Beef, 2xCheese, Chicken, Pepperoni, Salami" in lists
+    assert lists == {"Harbour: Anchovies, Basil, Feta, Olives", "Harbour: 2xAnchovies, 2xFeta, Olives"}
 
 
 def test_ingredient_usage_and_revenue(spark, feed):
-    usage = {r["topping_name"]: r["quantity"] for r in delivery.delivery_ingredient_usage(spark, feed).collect()}
-    assert usage["Bacon"] == 12 and usage["Mushrooms"] == 11 and usage["Cheese"] == 10
+    usage = rows(delivery.delivery_ingredient_usage(spark, feed), ["topping_name", "quantity"])
+    # Delivered: nine Harbours, two without Feta and one without Basil, and three Orchards, one without Feta; four extras.
+    assert usage == [("Anchovies", 12), ("Basil", 8), ("Feta", 10), ("Olives", 9), ("Pears", 3)]
     (r,) = delivery.delivery_revenue(spark, feed).collect()
     assert (r["pizza_revenue"], r["extras_revenue"], r["total_revenue"]) == (138, 4, 142)
     assert r["courier_pay"] == Decimal("43.56") and r["left_after_courier_pay"] == Decimal("94.44")
+
+
+def test_publishing_accounts_for_every_row(spark, feed, scratch):
+    odd = write_tables(spark, {
+        "pizza_orders": ORDERS + [(11, 101, None, "", "", T(2021, 1, 12)), (12, 101, 9, "null", "", T(2021, 1, 12))],
+        "runner_orders": RUNS + [(11, 1, "soon", "3km", "", None), (12, 1, "2021-01-12 10:00:00", "3km", "7", "")],
+        **CATALOGUES,
+    })
+    out = f"{scratch}/publish"
+    want = [("orders", 16, 14, 2), ("runs", 12, 11, 1)]
+    for _ in range(2):  # a rerun replaces the tables
+        assert rows(delivery.delivery_publish(spark, odd, "published_for_test", out)) == want
+        assert rows(spark.sql("SELECT table_name, problem FROM published_for_test.quarantine")) == [
+            ("orders", "no pizza"), ("orders", "unknown pizza"), ("runs", "unreadable: pickup_time, duration_minutes")
+        ]
+    assert spark.sql("SELECT count(*) FROM orders JOIN runs USING (order_id) WHERE duration_minutes = 32").first()[0] == 1
+    assert spark.table("published_for_test.runs").where("order_id = 9").first()["distance_km"] is None
+
+
+def test_couriers_on_the_road(spark):
+    # Courier 1 has two overlapping trips and one across an hour; courier 2 leaves as courier 1 returns.
+    runs = [
+        (1, 1, "2021-01-01 10:10:00", "1", "20 mins", ""), (2, 1, "2021-01-01 10:20:00", "1", "20", None),
+        (3, 2, "2021-01-01 10:40:00", "1", "10", "null"), (4, 1, "2021-01-01 10:55:00", "1", "10", ""),
+        (5, 3, "2021-01-01 10:00:00", "1", "50", "Customer Cancellation"), (6, 3, "2021-01-01 10:00:00", "1", "0", ""),
+        (7, 4, "2021-01-01 10:45:00", "1", "1", ""),
+    ]
+    found = rows(delivery.delivery_couriers_on_road(spark, write_tables(spark, {"runner_orders": runs})))
+    assert found == [(T(2021, 1, 1, 10), 2, 46 * 60), (T(2021, 1, 1, 11), 1, 5 * 60)]

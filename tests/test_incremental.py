@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -12,9 +13,15 @@ from pyspark.sql import functions as F
 
 from bizlens.plans import ledger
 from bizlens.plans.clickstream import summarise_visits
-from bizlens.operators.period_table import PeriodTable
 from bizlens.sources import read_table
-from bizlens.streaming import click_hourly_activity_stream, click_visit_summary_stream, ledger_balance_upsert
+from bizlens.streaming import (
+    click_hourly_activity_stream,
+    click_inactivity_sessions_stream,
+    click_rolling_visitors_approx,
+    click_visit_summary_stream,
+    ledger_balance_upsert,
+)
+from bizlens.streaming.batches import read_batches, write_batch
 from bizlens.streaming.balances import balances, day_batches, merge_balance_batch
 from tests.compare import diff
 
@@ -98,16 +105,15 @@ BALANCE = ["customer_id", "month", "closing_balance"]
 
 def test_balances_follow_new_days_and_repeated_batches(spark, sf0001, scratch):
     txns = read_table(spark, sf0001, "account_txns")
-    table, seen = PeriodTable(spark, f"{scratch}/nets"), []
+    path, seen = f"{scratch}/nets", []
     for first, last in day_batches(txns, 170):
         batch = txns.where(F.col("txn_date").between(F.lit(first), F.lit(last)))
-        merge_balance_batch(table, batch)
-        seen.append(batch)
-        merge_balance_batch(table, seen[0])  # any earlier batch may come again
-        merge_balance_batch(table, batch)
+        merge_balance_batch(batch, path, first)
+        seen.append((batch, path, first))
+        merge_balance_batch(*seen[0])  # any earlier batch may come again
+        merge_balance_batch(batch, path, first)
     want = ledger.ledger_closing_balance_fixed(spark, sf0001)
-    reopened = PeriodTable(spark, table.path)
-    assert not diff(_rows(balances(reopened), BALANCE), _rows(want, BALANCE))
+    assert not diff(_rows(balances(spark, path), BALANCE), _rows(want, BALANCE))
 
 
 def test_balance_run_adds_days_that_arrive_between_runs(spark, sf0001, scratch):
@@ -122,17 +128,61 @@ def test_balance_run_adds_days_that_arrive_between_runs(spark, sf0001, scratch):
     assert get() == get() == [(1, dec, 140), (2, nov, 7), (2, dec, 7)]
 
 
-def test_a_merge_shows_in_full_or_not_at_all(spark, scratch):
-    table = PeriodTable(spark, f"{scratch}/periods")
-    rows = lambda *r: spark.createDataFrame(list(r), "period string, n int")
-    table.replace(rows(("a", 1), ("b", 2)), ["a", "b"], 0)
-    rows(("a", 9)).withColumn("slice", F.lit("a")).write.partitionBy("slice").parquet(f"{table.path}/data-broken-off")
-    assert sorted(_rows(table.read(), ["period", "n"])) == [("a", 1), ("b", 2)]
-    before = {f for f in os.listdir(table.path) if f.startswith("data")}
-    table.replace(rows(("b", 3)), ["b"], 1)
-    assert sorted(_rows(table.read(), ["period", "n"])) == [("a", 1), ("b", 3)]
-    (new,) = {f for f in os.listdir(table.path) if f.startswith("data")} - before
-    assert [f for f in os.listdir(f"{table.path}/{new}") if f.startswith("slice")] == ["slice=b"]
+def test_a_broken_off_run_resumes_at_its_last_batch(spark, sf0001, scratch):
+    want = _rows(ledger.ledger_closing_balance_fixed(spark, sf0001), BALANCE)
+    out = f"{scratch}/broken-off"
+    ledger_balance_upsert(spark, sf0001, out_dir=out, days_per_batch=200)
+    (state,) = glob.glob(f"{out}/ledger_balance_upsert/*/batches")
+    parts = sorted(os.listdir(state))[-1]
+    for part in glob.glob(f"{state}/{parts}/part-*"):
+        os.truncate(part, 0)  # the last batch was being written when the run broke off
+    assert not diff(_rows(ledger_balance_upsert(spark, sf0001, out_dir=out, days_per_batch=200), BALANCE), want)
+
+
+def test_a_batch_replaces_its_earlier_attempt(spark, scratch):
+    rows = lambda *r: spark.createDataFrame(list(r), "n int")
+    path = f"{scratch}/batches-of-numbers"
+    assert read_batches(spark, path, "n int").count() == 0
+    for batch in ([1, 2], [5], [1, 2]):
+        write_batch(rows(*((n,) for n in batch)), path, batch[0])
+    assert sorted(_rows(read_batches(spark, path, "n int"), ["n", "batch"])) == [(1, "1"), (2, "1"), (5, "5")]
+
+
+SESSION = ["cookie_id", "session_start", "session_end", "events", "purchases"]
+
+
+def test_sessions_follow_late_and_repeated_events(spark, scratch):
+    at = lambda h, m, s=0: dt.datetime(2024, 1, 1, h, m, s, tzinfo=dt.timezone.utc)
+    event = lambda cookie, time, kind=1: ("v", cookie, 1, kind, 1, time)
+    first = [event("a", at(9, 50)), event("a", at(10, 40)), event("a", at(11, 10)), event("a", at(11, 10)), event("b", at(23, 59), 3)]
+    late = [event("a", at(10, 15), 3), event("a", at(9, 50)), event("b", at(0, 0))]  # joins two sessions; one is re-sent
+    data, schema = tempfile.mkdtemp(prefix="bizlens-sessions-"), "visit_id string, cookie_id string, page_id int, event_type int, sequence_number int, event_time timestamp"
+    run = lambda: sorted(
+        (r["cookie_id"], r["start"], r["events"], r["purchases"])
+        for r in click_inactivity_sessions_stream(spark, data, out_dir=f"{scratch}/sessions").withColumn("start", F.date_format("session_start", "HH:mm")).collect()
+    )
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{data}/web_events.parquet")
+    assert run() == [("a", "09:50", 1, 0), ("a", "10:40", 1, 0), ("a", "11:10", 1, 0), ("b", "23:59", 1, 1)]
+    spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(f"{data}/web_events.parquet")
+    assert run() == run() == [("a", "09:50", 3, 1), ("a", "11:10", 1, 0), ("b", "00:00", 1, 0), ("b", "23:59", 1, 1)]
+
+
+def test_rolling_visitors_are_close_and_read_new_files_only(spark, sf001, scratch):
+    chunks = _event_parts(sf001, 3)
+    data = _stage(sf001, chunks, 1)
+    get = lambda: {r["day"]: r["visitors"] for r in click_rolling_visitors_approx(spark, data, out_dir=f"{scratch}/rolling").collect()}
+    get()
+    state = lambda: {f: os.path.getmtime(f) for f in glob.glob(f"{scratch}/rolling/*/*/batches/*/part-*")}
+    before = state()
+    _stage(sf001, chunks, 3, data)
+    found = get()
+    assert before.items() < state().items()
+    events = spark.read.parquet(f"{data}/web_events.parquet").select("cookie_id", F.to_date("event_time").alias("seen")).distinct()
+    days = spark.createDataFrame([(d,) for d in found], "day date")
+    exact = days.join(events, F.col("seen").between(F.date_sub("day", 27), F.col("day"))).groupBy("day").agg(F.count_distinct("cookie_id").alias("n"))
+    counts = {r["day"]: r["n"] for r in exact.collect()}
+    assert len(found) == (max(found) - min(found)).days + 1
+    assert all(abs(found[d] - counts.get(d, 0)) <= 0.05 * counts.get(d, 0) for d in found)
 
 
 def test_visit_stream_starts_over_when_its_table_is_gone(spark, sf0001, scratch):
