@@ -9,9 +9,12 @@ from bizlens.llm.storage import saved
 
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
-    """Edges (a, b) with the smallest b of each a; hubs are split by the skew join."""
-    smallest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    return edges.join(smallest, "a")
+    """Edges (a, b) with the smallest b of each a.
+
+    The smallest are saved first: Spark's skew join then splits the edges of a hub,
+    which it can't do beside an aggregate by the same key.
+    """
+    return edges.join(saved(edges.groupBy("a").agg(F.min("b").alias("low")), "smallest"), "a")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -83,6 +83,10 @@ class Items:
             before.append(np.concatenate([[0], words.astype(np.int64)])[: len(found)])
             self.ids.append(item_id)
             self.words.append(words)
+        self.short: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for item_id, words in zip(self.ids, self.words):
+            if 0 < len(words) < min_words:
+                self.short[len(words)][words.tobytes()].append(item_id)
         hashes, before = np.concatenate(hashes), np.concatenate(before)
         order = np.lexsort((before, hashes))
         self.hashes, self.owners, self.places = hashes[order], np.concatenate(owners)[order], np.concatenate(places)[order]
@@ -96,6 +100,10 @@ class Items:
         """
         code = self.code.get
         words = np.array([code(w, 0) for w in words_of(text)], np.uint64)
+        for size, stated in self.short.items():
+            windows = np.lib.stride_tricks.sliding_window_view(words, size) if len(words) >= size else words[:0].reshape(0, size)
+            for found in {w.tobytes() for w in windows[windows.all(axis=1)]} & stated.keys():
+                yield from ((item_id, size, size) for item_id in stated[found])
         if not len(self.hashes) or len(words) < self.min_words:
             return
         known = np.flatnonzero(np.convolve(words > 0, np.ones(self.min_words, np.int64), "valid") == self.min_words)
@@ -135,8 +143,8 @@ def find_leaks(
     Returns ``doc_id``, ``item_id``, ``covered`` and ``words`` (of the item) and
     ``coverage``, at least ``min_coverage``, the share of the item's words in
     tiles of ``min_words`` words or more. Case and punctuation do not count.
-    Items of fewer than ``min_words`` words are too short to be told from chance
-    and match nothing, as do null texts. Repeated documents give repeated pairs,
+    An item of fewer than ``min_words`` words matches if all of them stand in a row.
+    Items without words and null texts match nothing. Repeated documents give repeated pairs,
     repeated items don't.
 
     The documents stay where they are; the benchmark comes to them, in slices of

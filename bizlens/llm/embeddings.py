@@ -29,7 +29,7 @@ def learn_rotations(sample: np.ndarray, rotations: int, steps: int = 30, seed: i
     the rotation becomes the one that brings the sample closest to its codes.
     """
     mean = sample.mean(axis=0)
-    axes = np.linalg.svd(np.cov(sample - mean, rowvar=False) + 1e-9 * np.eye(sample.shape[1]))[0]
+    axes = np.linalg.svd(np.atleast_2d(np.cov(sample - mean, rowvar=False)) + 1e-9 * np.eye(sample.shape[1]))[0]
     turned, rng = (sample - mean) @ axes, np.random.default_rng(seed)
     found = []
     for _ in range(rotations):
@@ -41,10 +41,10 @@ def learn_rotations(sample: np.ndarray, rotations: int, steps: int = 30, seed: i
     return mean, np.concatenate(found, axis=1)
 
 
-def is_usable(vector: str | Column, size: int) -> Column:
-    """Whether a vector has ``size`` finite components, none null and not all zero."""
+def is_usable(vector: str | Column) -> Column:
+    """Whether a vector has finite components, none null and not all zero."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    return F.coalesce((F.size(vector) == size) & F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def _codes(mean: np.ndarray, matrix: np.ndarray, tables: int, table_bits: int):
@@ -100,6 +100,20 @@ def _compare(min_cosine: float, tile: int = 1024):
     return run
 
 
+def _links(vectors: DataFrame, size: int, min_cosine: float, tables: int, table_bits: int, sample_rows: int, bucket_limit: int) -> DataFrame:
+    """Links between distinct vectors of one ``size``: ``a``, its ``links`` in one table and ``b``, a vector in its group."""
+    sample = vectors.select("vector").orderBy(F.xxhash64("first_id")).limit(sample_rows).toPandas()["vector"]
+    if len(sample) < 2:
+        return vectors.where("false").select(F.col("first_id").alias("a"), F.col("copies").alias("links"), F.col("first_id").alias("b"))
+    mean, matrix = learn_rotations(unit(np.stack(sample)), -(-tables * table_bits // size))
+    kind, label = (vectors.schema[c].dataType.simpleString() for c in ("vector", "label"))
+    coded = vectors.mapInArrow(
+        _codes(mean, matrix, tables, table_bits), f"label {label}, vector {kind}, first_id long, copies long, keys array<int>"
+    )
+    dealt = coded.select("*", F.posexplode("keys").alias("table", "key"))
+    return pair_cells(dealt, ["label", "table", "key"], "first_id", bucket_limit).mapInArrow(_compare(min_cosine), "a long, links long, b long")
+
+
 def near_duplicates(
     vectors: DataFrame,
     id_col: str = "vec_id",
@@ -115,11 +129,12 @@ def near_duplicates(
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest id reachable) and ``kept`` (whether that
-    is the row's own). Vectors with a null label, and vectors that are null, zero,
-    of another length than most or hold a null or non-finite component, link with
-    nothing. Equal vectors are compared once and counted as often as they occur.
+    is the row's own). Vectors with a null label, and vectors that are null, zero
+    or hold a null or non-finite component, link with nothing. Equal vectors are
+    compared once and counted as often as they occur. Vectors of different
+    lengths don't link; each length has an index of its own, built by one set of jobs.
 
-    The index is learned from at most ``sample_rows`` vectors, drawn by a hash of
+    An index is learned from at most ``sample_rows`` vectors, drawn by a hash of
     the id, and holds every vector in ``tables`` tables keyed by ``table_bits`` bits
     each. Vectors meet where a key is equal, and links are decided by the cosine
     of the original vectors, so none is false; a pair at the threshold is found
@@ -129,26 +144,18 @@ def near_duplicates(
     vectors = vectors.select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label")
     )
-    size = vectors.where("size(vector) > 0").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    usable = is_usable("vector", size["size"] if size else 0) & F.col("label").isNotNull()
+    usable = is_usable("vector") & F.col("label").isNotNull()
     distinct = vectors.where(usable).groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = saved(distinct, "vectors")
-    sample = distinct.select("vector").orderBy(F.xxhash64("first_id")).limit(sample_rows).toPandas()["vector"]
     alone = ["vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")]
-    if sample.empty:
+    index = {"tables": tables, "table_bits": table_bits, "sample_rows": sample_rows, "bucket_limit": bucket_limit}
+    found = None
+    for (size,) in sorted(distinct.select(F.size("vector")).distinct().collect()):
+        links = _links(distinct.where(F.size("vector") == size), size, min_cosine, **index)
+        found = links if found is None else found.unionByName(links)
+    if found is None:
         return vectors.select(*alone)
-    rotations = -(-tables * table_bits // size["size"])
-    mean, matrix = learn_rotations(unit(np.stack(sample)), rotations)
-    kind = distinct.schema["vector"].dataType.simpleString()
-    label = distinct.schema["label"].dataType.simpleString()
-    coded = distinct.mapInArrow(
-        _codes(mean, matrix, tables, table_bits), f"label {label}, vector {kind}, first_id long, copies long, keys array<int>"
-    )
-    dealt = coded.select("*", F.posexplode("keys").alias("table", "key"))
-    met = saved(
-        pair_cells(dealt, ["label", "table", "key"], "first_id", bucket_limit).mapInArrow(_compare(min_cosine), "a long, links long, b long"),
-        "links",
-    )
+    met = saved(found, "links")
     component = connected_components(met.select("a", "b"))
     counted = met.groupBy("a").agg(F.sum("links").alias("links"))
     classes = (

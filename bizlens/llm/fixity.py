@@ -89,21 +89,44 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
         children = F.sort_array(F.collect_list(F.struct(F.col(LEVELS[depth]).cast("string").alias("place"), "sha256")))
         joined = F.array_join(F.transform(children, lambda c: F.concat_ws(":", c["place"], c["sha256"])), "\n")
         level = level.groupBy(*LEVELS[:depth]).agg(F.sum("bytes").alias("bytes"), F.sha2(joined.cast("binary"), 256).alias("sha256"))
-        if LEVELS[depth - 1] == "megabyte":
-            level = saved(level, "tree")
+        level = saved(level, "tree")
         levels.insert(0, level)
     return levels
 
 
+def _without_partner(records: DataFrame) -> DataFrame:
+    """Records of one ``side`` only, those that stand at the same place paired.
+
+    Within a file, the n-th record with some content on one side is the partner of the
+    n-th with that content on the other, wherever it lies. What is left
+    lies between the same partners on both sides if it is the same record changed.
+    """
+    copy = F.row_number().over(Window.partitionBy("file", "side", "sha256").orderBy("offset"))
+    records = records.withColumn("copy", copy)
+    known = F.count("*").over(Window.partitionBy("file", "sha256", "copy")) == 2
+    in_order = Window.partitionBy("file", "side").orderBy("offset")
+    after = F.sum(F.when(F.col("known"), 1).otherwise(0)).over(in_order)
+    alone = records.withColumn("known", known).withColumn("after", after).where("NOT known")
+    alone = alone.withColumn("place", F.row_number().over(Window.partitionBy("file", "side", "after").orderBy("offset")))
+    of = lambda column, side: F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{side}_{column}")
+    both = alone.groupBy("file", "after", "place").agg(*(of(c, s) for c in ("offset", "bytes", "sha256") for s in ("left", "right")))
+    return both.select(
+        "file", F.coalesce("left_offset", "right_offset").alias("offset"), "left_bytes", "right_bytes", "left_sha256", "right_sha256"
+    )
+
+
 def find_damage(left: DataFrame, right: DataFrame) -> DataFrame:
     """Records in which two replicas of an archive differ.
 
     Both have ``file``, ``offset``, ``bytes`` and ``sha256``, as ``read_warc``
     gives them. The replicas' trees are compared from the root; from each level
-    only the children of nodes that differ are looked at. Returns ``file``,
-    ``offset``, ``left_bytes``, ``right_bytes``, ``left_sha256`` and
-    ``right_sha256``; the fields of a replica without a record there are null.
-    Equal replicas, empty ones too, give no rows.
+    only the children of nodes that differ are looked at. Records there are matched by
+    content, so one that was cut, lengthened, lost or added doesn't make those behind it
+    count, nor does one that only moved. Returns one row for each damaged record: ``file``,
+    ``offset`` (on the left if it is there), ``left_bytes``, ``right_bytes``, ``left_sha256`` and
+    ``right_sha256``; the fields of a replica without the record are null.
+    Equal replicas, empty ones too, give no rows. The records of a differing
+    file are sorted by one task.
     """
     differing = None
     for depth, (a, b) in enumerate(zip(hash_tree(left), hash_tree(right)), 1):
@@ -111,8 +134,7 @@ def find_damage(left: DataFrame, right: DataFrame) -> DataFrame:
         nodes = a.withColumn("side", F.lit("left")).unionByName(b.withColumn("side", F.lit("right")))
         if differing is not None:
             nodes = nodes.join(differing, keys[:-1], "left_semi")
-        of = lambda column, side: F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{side}_{column}")
-        both = nodes.groupBy(*keys).agg(*(of(c, s) for c in ("bytes", "sha256") for s in ("left", "right")))
-        both = both.where("NOT left_sha256 <=> right_sha256")
-        differing = both.select(*keys)
-    return both.select("file", "offset", "left_bytes", "right_bytes", "left_sha256", "right_sha256")
+        if depth < len(LEVELS):
+            hashes = nodes.groupBy(*keys).agg(*(F.max(F.when(F.col("side") == s, F.col("sha256"))).alias(s) for s in ("left", "right")))
+            differing = saved(hashes.where("NOT left <=> right").select(*keys), "differing")
+    return _without_partner(nodes)

@@ -30,8 +30,11 @@ _SCRIPT = np.array([SCRIPT_NAMES.index(name) for _, name in SCRIPTS])
 
 
 def words_of(text: str) -> list[str]:
-    """Runs of letters in lower case, in Unicode's composed form."""
-    return WORD.findall(unicodedata.normalize("NFC", text).lower())
+    """Runs of letters in lower case, in Unicode's composed form; number signs such as ½ and Ⅷ are none."""
+    found = WORD.findall(unicodedata.normalize("NFC", text).lower())
+    if all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

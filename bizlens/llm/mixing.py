@@ -269,7 +269,8 @@ def mixed_texts(docs: DataFrame, weights: Mapping[str | None, float] | None = No
                 marks = sorted(m for m in marks if start <= m <= stop)
                 place = {start: 0, stop: len(text)}
                 if len(marks) > 2:
-                    place = {n: m.start() for n, m in enumerate(word.finditer(text), start) if n in set(marks)} | place
+                    inner = set(marks)
+                    place = {n: m.start() for n, m in enumerate(word.finditer(text), start) if n in inner} | place
                 for a, b in zip(marks, marks[1:]):
                     rows.append((source, a // length, a % length, doc_id, text[place[a] : place[b]].strip()))
             if rows:

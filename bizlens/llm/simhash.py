@@ -164,7 +164,8 @@ def near_duplicates(
     classes = distinct.join(linked, distinct.fingerprint == linked.node, "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
-    names = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    classes = saved(classes, "classes")
+    names = saved(classes.groupBy("component").agg(F.min("first_id").alias("component_id")), "names")  # so a large group can be split
     classes = classes.join(names, "component").select("fingerprint", "component", "component_id")
     return prints.join(classes, "fingerprint").select("doc_id", "row_key", "fingerprint", "component", "component_id")
 

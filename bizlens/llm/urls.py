@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 STOP = "\x01"
 SAMPLE_PER_RANGE = 50
+MOST_RANGES = 512
 
 
 def url_host(url: str | Column) -> Column:
@@ -98,11 +99,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
 
     Sort-merge range join: pages and rules are dealt by ranges of the host key
     and sorted; a rule goes to each range that its domain's interval touches. A
-    bounded sample of the pages, a few for each range, gives the bounds, and a
-    host with very many pages is cut into several ranges by the pages' hashes.
+    sample of the pages, a few for each of at most ``MOST_RANGES``, gives the bounds, and a
+    host with very many pages is cut into several ranges by the pages' hashes. On larger
+    clusters each range's pages are dealt further by hash, with a copy of its rules for each part.
     """
     spark = pages.sparkSession
-    ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(wanted, MOST_RANGES)
+    copies = -(-wanted // ranges)
     keyed = (
         pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"))
         .select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
@@ -120,10 +124,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     low, high = F.lit(-(2**63)), F.lit(2**63 - 1)
     stated = stated.withColumn(
         "part", F.explode(F.sequence(place(F.col("key"), low), place(F.concat("key", F.lit("\U0010ffff")), high)))
-    )
+    ).withColumn("part", F.explode(F.sequence(F.col("part") * copies, F.col("part") * copies + (copies - 1))))
     columns = ["part", "key", "is_page", "host", "path", "page_id", "verdict"]
     both = (
-        keyed.withColumns({"part": place(F.col("key"), F.col("spread")), "is_page": F.lit(True), "verdict": F.lit(None).cast("string")})
+        keyed.withColumns({"part": place(F.col("key"), F.col("spread")) * copies + F.pmod(F.xxhash64("spread"), F.lit(copies)).cast("int"), "is_page": F.lit(True), "verdict": F.lit(None).cast("string")})
         .select(columns)
         .unionByName(stated.withColumns({"is_page": F.lit(False), "page_id": F.lit(None).cast("long")}).select(columns))
     )
