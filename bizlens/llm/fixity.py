@@ -70,10 +70,10 @@ def read_warc(spark, path: str) -> DataFrame:
 LEVELS = ["archive", "group", "file", "megabyte", "offset"]
 
 
-def hash_tree(records: DataFrame) -> list[DataFrame]:
-    """The levels of a Merkle tree over an archive's records, the root's first.
+def hash_trees(records: DataFrame) -> list[DataFrame]:
+    """The levels of one Merkle tree for each ``side``, the root's first.
 
-    ``records`` has ``file``, ``offset``, ``bytes`` and ``sha256``. Records are
+    ``records`` has ``side``, ``file``, ``offset``, ``bytes`` and ``sha256``. Records are
     joined into the megabyte of their file in which they begin, these into files,
     and files into 4,096 groups by a hash of their name. A node's hash covers its
     children's places and hashes in order. Only a group's children grow with the
@@ -81,14 +81,14 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
     """
     name = F.xxhash64("file")
     level = records.select(
-        F.lit(0).alias("archive"), F.pmod(name, F.lit(4096)).alias("group"), "file",
+        "side", F.lit(0).alias("archive"), F.pmod(name, F.lit(4096)).alias("group"), "file",
         F.shiftright("offset", 20).alias("megabyte"), "offset", "bytes", "sha256",
     )
     levels = [level]
     for depth in range(len(LEVELS) - 1, 0, -1):
         children = F.sort_array(F.collect_list(F.struct(F.col(LEVELS[depth]).cast("string").alias("place"), "sha256")))
         joined = F.array_join(F.transform(children, lambda c: F.concat_ws(":", c["place"], c["sha256"])), "\n")
-        level = level.groupBy(*LEVELS[:depth]).agg(F.sum("bytes").alias("bytes"), F.sha2(joined.cast("binary"), 256).alias("sha256"))
+        level = level.groupBy("side", *LEVELS[:depth]).agg(F.sum("bytes").alias("bytes"), F.sha2(joined.cast("binary"), 256).alias("sha256"))
         level = saved(level, "tree")
         levels.insert(0, level)
     return levels
@@ -129,9 +129,9 @@ def find_damage(left: DataFrame, right: DataFrame) -> DataFrame:
     file are sorted by one task.
     """
     differing = None
-    for depth, (a, b) in enumerate(zip(hash_tree(left), hash_tree(right)), 1):
+    sides = left.withColumn("side", F.lit("left")).unionByName(right.withColumn("side", F.lit("right")))
+    for depth, nodes in enumerate(hash_trees(sides), 1):
         keys = LEVELS[:depth]
-        nodes = a.withColumn("side", F.lit("left")).unionByName(b.withColumn("side", F.lit("right")))
         if differing is not None:
             nodes = nodes.join(differing, keys[:-1], "left_semi")
         if depth < len(LEVELS):
