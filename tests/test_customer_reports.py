@@ -64,11 +64,25 @@ def test_subscription_reports(spark, plans):
         "subs_upgrade_histogram": [("30 - 60 days", 1)],
         "subs_downgrades": [(1,)],
         "subs_downgrades_fixed": [(1,)],
+        "subs_trials_by_month_fixed": [(day(f"2020-{month}-01"), 1) for month in ("01", "12", "03")],
+        "subs_annual_upgrades_fixed": [(0,)],
+        "subs_upgrade_histogram_fixed": [(2, "30 - 60 days", 1)],
     }
     got = {name: rows(getattr(subscriptions, name)(spark, plans)) for name in expected}
     assert got == expected
     ((count, share),) = rows(subscriptions.subs_churn_rate(spark, plans))
     assert count == 2 and share == pytest.approx(200 / 3)
+    assert rows(subscriptions.subs_annual_upgrades_fixed(spark, plans, year=2021)) == [(1,)]
+
+
+def test_upgrade_gaps_at_the_edges_of_bins(spark, scratch):
+    """Gaps of -1, 0, 29, 30, 359 and 360 days."""
+    gaps = [-1, 0, 29, 30, 359, 360]
+    changes = [(i, 0, day("2020-01-10")) for i in range(len(gaps))]
+    changes += [(i, 3, day("2020-01-10") + dt.timedelta(days=gap)) for i, gap in enumerate(gaps)]
+    data = write(spark, f"{scratch}/upgrade-gaps", plan_changes=changes)
+    found = {r["bin"]: r["num_of_customers"] for r in subscriptions.subs_upgrade_histogram_fixed(spark, data).collect()}
+    assert found == {0: 1, 1: 2, 2: 1, 12: 1, 13: 1}
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +127,9 @@ def test_ledger_reports(spark, bank):
         "ledger_allocation_days_fixed": [(D("59.0"),)],
         "ledger_totals_by_type": [("deposit", 4, 162), ("purchase", 1, 30), ("withdrawal", 2, 220)],
         "ledger_deposit_summary": [(4, D("40.50"))],
+        "ledger_deposit_summary_fixed": [(D("2.00"), D("29.33"))],
         "ledger_active_customers": [("November", 1)],
+        "ledger_active_customers_fixed": [(day("2021-11-01"), 1)],
         "ledger_closing_balance": [(1, "November", -75), (1, "September", 70), (2, "October", -20), (3, "December", 7)],
     }
     got = {name: rows(getattr(ledger, name)(spark, bank)) for name in expected}

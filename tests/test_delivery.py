@@ -116,6 +116,31 @@ def test_cleaning_keeps_the_legacy_quirks(spark, feed, scratch):
     assert sum(1 for r in lines if r["exclusions"] == "null") == 0
 
 
+def test_reports_per_order_instead_of_per_pizza(spark, feed):
+    assert rows(delivery.delivery_successful_orders_fixed(spark, feed)) == [(1, 4), (2, 3), (3, 1)]
+    assert one(delivery.delivery_items_per_order_fixed(spark, feed)) == (3,)
+    assert rows(delivery.delivery_items_by_customer_fixed(spark, feed)) == [
+        (101, 1, 2), (101, 2, 1), (102, 1, 2), (102, 2, 1), (103, 1, 3), (103, 2, 1), (104, 1, 3), (105, 2, 1),
+    ]
+    # Customer 102 had 13.4 km with two pizzas and 23.4 km with one.
+    distance = dict(rows(delivery.delivery_avg_distance_fixed(spark, feed)))
+    assert distance == {101: Decimal("20.0"), 102: Decimal("18.4"), 103: Decimal("23.4"), 104: Decimal("10.0"), 105: Decimal("25.0")}
+    # One pizza: 10, 10, 10, 10 and 20 minutes; two: 21 and 15; three: 29.
+    prep = rows(delivery.delivery_prep_by_size_fixed(spark, feed))
+    assert prep == [(1, Decimal("12.0")), (2, Decimal("18.0")), (3, Decimal("29.0"))]
+
+
+def test_courier_records_as_values(spark):
+    runs = [RUNS[5], RUNS[7], (11, 2, "2021-01-12 10:00:00", "7.25km", "125 minutes", "null"), (12, 2, "soon", "far", None, "")]
+    data = write_tables(spark, {"runner_orders": runs})
+    assert {r[0]: tuple(r)[1:] for r in delivery.delivery_clean_runs_fixed(spark, data).collect()} == {
+        6: (3, None, None, None, "Restaurant Cancellation"),
+        8: (2, T(2021, 1, 10, 0, 15, 2), Decimal("23.40"), 15, None),
+        11: (2, T(2021, 1, 12, 10), Decimal("7.25"), 125, None),
+        12: (2, None, None, None, None),
+    }
+
+
 def test_recipes_come_from_the_tables(spark, feed):
     found = rows(delivery.delivery_recipe_ingredients(spark, feed))
     assert found == [(1, "Harbour", "Olives, Basil, Anchovies, Feta", 10), (2, "Orchard", "Feta, Pears", 4)]

@@ -134,6 +134,37 @@ def test_shop_visits(spark, shop, scratch):
     ]
 
 
+def test_events_count_for_every_campaign_that_runs(spark, scratch):
+    """A view while two campaigns run, a cart add while one does, a purchase after both, and a stranger's view."""
+    at = lambda *when: dt.datetime(2024, 2, *when, tzinfo=dt.timezone.utc)
+    events = [
+        ("e", "cookie e", 3, 1, 1, at(11, 12)), ("e", "cookie e", 3, 2, 2, at(12, 0, 10)), ("e", "cookie e", None, 3, 3, at(19)),
+        ("f", "cookie f", 3, 1, 1, at(11, 12)),
+    ]
+    data = write_tables(spark, {
+        "web_events": events, "web_users": [(1, "cookie e", dt.datetime(2024, 1, 1))], "page_hierarchy": [(3, "Pear", "Fruit", 1)],
+    })
+    found = clickstream.click_visit_summary(spark, data, out_dir=f"{scratch}/campaigns-by-hand")
+    columns = ["campaign_name", "user_id", "visit_id", "page_views", "cart_adds", "purchases", "impression", "click", "cart_products"]
+    assert {r["campaign_name"]: tuple(r[c] for c in columns[1:]) for r in found.collect()} == {
+        "Seed Sowing Week": (1, "e", 1, 0, 0, 0, 0, None),
+        "Tool Shed Days": (1, "e", 1, 1, 0, 0, 0, "Pear"),
+        None: (1, "e", 0, 0, 1, 0, 0, None),
+    }
+
+
+def test_visitors_who_saw_a_campaign_against_others(spark, shop):
+    assert rows(clickstream.click_campaign_comparison(spark, shop)) == [
+        ("Seed Sowing Week", False, 1, 2, D("2.00"), D("2.00"), D("50.00")),
+        ("Seed Sowing Week", True, 1, 1, D("2.00"), D("1.00"), D("0.00")),
+    ]
+
+
+def test_sales_per_region_and_month(spark, stores):
+    found = rows(sales.sales_by_region_fixed(spark, stores))
+    assert found == [("ASIA", 2019, 3, 100), ("ASIA", 2020, 6, 800), ("EUROPE", 2020, 3, 50), ("EUROPE", 2020, 9, 100)]
+
+
 def test_balance_growth_counts_more_than_five_percent(spark):
     txns = [
         (1, dt.date(2021, 10, 1), "deposit", 100), (1, dt.date(2021, 11, 2), "deposit", 5), (1, dt.date(2021, 12, 2), "deposit", 6),
