@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.llm.simhash import row_key
 from bizlens.llm.storage import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -99,7 +100,7 @@ class Mix:
         slots_per_shard: int = 1024,
         seed: int = 1,
     ):
-        """``sized`` has ``doc_id``, ``source`` and ``size`` (words). Without ``weights``, all sources weigh the same.
+        """``sized`` has ``doc_id``, ``source``, ``size`` (words) and ``key`` (``row_key``). Without ``weights``, all sources weigh the same.
 
         One row per source comes to the driver, as many as a mix has weights.
         """
@@ -124,7 +125,7 @@ class Mix:
         return sized.join(
             known,
             (F.coalesce(sized["source"], F.lit("")) == known["source_name"]) & (sized["source"].isNull() == known["no_source"]),
-        ).drop("no_source", "source_name").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(self.chunks)))
+        ).drop("no_source", "source_name").withColumn("chunk", F.pmod("key", F.lit(self.chunks)))
 
     def _chunk_starts(self, sized: DataFrame) -> DataFrame:
         """First word number of every chunk in its source.
@@ -146,13 +147,13 @@ class Mix:
 
     def placed(self, sized: DataFrame) -> DataFrame:
         """Adds ``start``, the number of a document's first word in its source."""
-        order = Window.partitionBy("source_no", "chunk").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+        order = Window.partitionBy("source_no", "chunk").orderBy("doc_id", "key").rowsBetween(Window.unboundedPreceding, 0)
         return (
             self._keyed(sized)
             .withColumn("inside", F.sum("size").over(order) - F.col("size"))
             .join(self.starts, ["source_no", "chunk"])
             .withColumn("start", F.col("chunk_start") + F.col("inside"))
-            .drop("chunk", "inside", "chunk_start")
+            .drop("key", "chunk", "inside", "chunk_start")
         )
 
     def slots(self) -> DataFrame:
@@ -217,7 +218,8 @@ def taken_words(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     blank texts have no words and give none.
     """
     sized = saved(
-        docs.select("doc_id", "source", word_count("text").alias("size"), F.monotonically_increasing_id().alias("row")), "sizes"
+        docs.select("doc_id", "source", word_count("text").alias("size"), row_key().alias("key"), F.monotonically_increasing_id().alias("row")),
+        "sizes",
     )
     mix = Mix(sized, weights, **options)
     length = mix.block_words
@@ -250,7 +252,7 @@ def mixed_texts(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     whose words it holds, in order) and ``text``, with a blank line between
     documents. Takes the same arguments as ``taken_words``.
     """
-    sized = docs.select("doc_id", "source", "text", word_count("text").alias("size"))
+    sized = docs.select("doc_id", "source", "text", word_count("text").alias("size"), row_key().alias("key"))
     mix = Mix(saved(sized.drop("text"), "sizes"), weights, **options)
     length, sources, seed = mix.block_words, mix.sources, mix.seed
     numbers = np.array([i for i, s in enumerate(sources) if s.slots], np.int64)

@@ -206,6 +206,32 @@ def test_mixed_texts_hold_what_is_taken(spark):
     assert len({(b["shard"], b["slot"]) for b in blocks}) == len(blocks)
 
 
+def test_targets_fill_sources_evenly_up_to_their_limit():
+    """Targets are weight x level or the limit, whichever is less; the level is found by halving intervals."""
+    rng = random.Random(3)
+    for _ in range(200):
+        sizes = {f"s{i}": rng.choice([0, 1, 9, 500, 40_000]) for i in range(rng.randint(1, 7))}
+        weights = {s: rng.choice([1.0, 2.0, 5.0]) for s in sizes}
+        low, high = 0.0, 1e7
+        for _ in range(200):
+            level = (low + high) / 2
+            low, high = (level, high) if sum(min(weights[s] * level, 3 * n) for s, n in sizes.items()) < sum(sizes.values()) else (low, level)
+        plain = {s: min(weights[s] * high, 3.0 * n) for s, n in sizes.items()}
+        assert mixing.targets(sizes, weights, 3) == pytest.approx(plain, abs=1e-3)
+
+
+def test_documents_without_ids_are_spread_and_keep_their_order(spark):
+    rows = [(None if i % 3 else 7, f"w{i} a b c d", "a") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    options = {"block_words": 64, "slots_per_shard": 8}
+    first, again = (sorted(r["text"] for r in mixing.mixed_texts(d, **options).collect()) for d in (docs, docs.repartition(7, "text")))
+    assert first == again
+    assert {w for text in first for w in text.split() if w[0] == "w"} == {f"w{i}" for i in range(400)}
+    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"), mixing.row_key().alias("key"))
+    chunks = mixing.Mix(sized, **options).starts
+    assert chunks.count() == 400 // mixing.DOCS_PER_CHUNK
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 3, 17, 64, 1000):
         index = np.arange(size)
