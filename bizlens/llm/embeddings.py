@@ -1,8 +1,14 @@
-"""Near-duplicate embeddings: balanced binary codes, hash tables over the codes, exact cosines at the end."""
+"""Near-duplicate embeddings: balanced binary codes, hash tables over the codes, exact cosines at the end.
+
+Only the codes, a few dozen bytes each, go to every table. A vector follows to
+those tables alone in which its code lies near another one.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -47,71 +53,125 @@ def is_usable(vector: str | Column) -> Column:
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _codes(mean: np.ndarray, matrix: np.ndarray, tables: int, table_bits: int):
-    """Adds to each vector its key in every table: a slice of its binary code."""
+def _learn_indexes(vectors: DataFrame, bits: int, sample_rows: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length of vectors, the mean and matrix that give codes of ``bits`` bits."""
+    hashed = vectors.select("vector", F.size("vector").alias("size"), F.xxhash64("vector").alias("hash"))
+    indexes = {}
+    for (size,) in sorted(hashed.select("size").distinct().collect()):
+        own = hashed.where(F.col("size") == size)
+        chosen = own.select("hash").distinct().orderBy("hash").limit(sample_rows)
+        sample = own.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"]).orderBy("hash").toPandas()["vector"]
+        if len(sample) < 2:
+            indexes[size] = np.zeros(size), np.zeros((size, bits))
+        else:
+            mean, matrix = learn_rotations(unit(np.stack(sample)), -(-bits // size))
+            indexes[size] = mean, matrix[:, :bits]
+    return indexes
+
+
+def _codes(indexes: dict[int, tuple[np.ndarray, np.ndarray]], tables: int, table_bits: int):
+    """Adds ``node``, a hash of group and vector, and ``code``, the vector's key in every table in two bytes each."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         power = 1 << np.arange(table_bits)
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            vectors = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
-            bits = (unit(vectors) - mean) @ matrix[:, : tables * table_bits] > 0
-            keys = (bits.reshape(len(bits), tables, table_bits) * power).sum(axis=2).astype(np.int32)
-            offsets = pa.array(np.arange(len(bits) + 1, dtype=np.int32) * tables)
-            keys = pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, keys], [*batch.schema.names, "keys"])
+            column = batch.column("vector")
+            sizes = column.value_lengths().to_numpy()
+            nodes, codes = np.empty(len(sizes), np.int64), np.empty((len(sizes), tables), "<u2")
+            for size in np.unique(sizes):
+                rows = np.flatnonzero(sizes == size)
+                vectors = column.take(pa.array(rows)).flatten().to_numpy().reshape(len(rows), size) + 0.0
+                groups = batch.column("group").to_numpy()[rows]
+                nodes[rows] = [
+                    int.from_bytes(blake2b(v.tobytes(), digest_size=8, key=g.tobytes()).digest(), "little", signed=True)
+                    for v, g in zip(vectors, groups)
+                ]
+                mean, matrix = indexes[size]
+                bits = (unit(vectors) - mean) @ matrix > 0
+                codes[rows] = (bits.reshape(len(rows), tables, table_bits) * power).sum(axis=2)
+            added = [pa.array(nodes), pa.array([code.tobytes() for code in codes], pa.binary())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "node", "code"])
 
     return run
 
 
-def _compare(min_cosine: float, tile: int = 1024):
-    """Exact cosines within each bucket; a pair counts in the first table in which it meets."""
+BUCKET = ["group", "table", "key"]
+
+
+def _keys(table: pa.Table) -> np.ndarray:
+    """The keys of each row in all tables, read from its code."""
+    return np.frombuffer(b"".join(table.column("code").to_pylist()), "<u2").reshape(len(table), -1)
+
+
+def _first_meetings(
+    table: pa.Table, group: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray], tile: int = 1024
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of a bucket that are ``near`` and share no bucket of an earlier table."""
+    keys, sizes = _keys(table), np.bincount(group)
+    number, part, a, b = (table.column(c).to_numpy() for c in ("table", "part", "cell_a", "cell_b"))
+    ends = np.cumsum(sizes)
+    for g in np.flatnonzero(sizes > 1):
+        rows = np.arange(ends[g] - sizes[g], ends[g])
+        left, right, same = rows[part[rows] == a[rows[0]]], rows[part[rows] == b[rows[0]]], a[rows[0]] == b[rows[0]]
+        earlier = number[rows[0]]
+        for at in range(0, len(left), tile):
+            some = left[at : at + tile]
+            i, j = np.nonzero(near(some, right))
+            i, j = some[i], right[j]
+            if same:
+                i, j = i[i < j], j[i < j]
+            new = ~(keys[i, :earlier] == keys[j, :earlier]).any(axis=1)
+            yield i[new], j[new]
+
+
+def _near_codes(max_bits: int):
+    """The tables in which a row's code first meets another one within ``max_bits`` differing bits."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, group in whole_groups(batches, ["label", "table", "key", "cell_a", "cell_b"], 20_000):
-            sizes = np.bincount(group)
-            if sizes.max() < 2:
-                continue
+        for table, group in whole_groups(batches, [*BUCKET, "cell_a", "cell_b"], 20_000):
+            bits = np.unpackbits(_keys(table).view(np.uint8), axis=1).astype(np.float32)
+            ones, found = bits.sum(axis=1), np.zeros(len(table), bool)
+            near = lambda i, j: ones[i, None] + ones[j] - 2 * (bits[i] @ bits[j].T) <= max_bits
+            for i, j in _first_meetings(table, group, near):
+                found[i] = found[j] = True
+            yield pa.RecordBatch.from_arrays([table.column(c).combine_chunks().filter(pa.array(found)) for c in ("node", "table")], ["node", "table"])
+
+    return run
+
+
+def _compare(min_cosine: float):
+    """Links by the exact cosine: ``a``, its number of ``links`` in one table and ``b``, a vector in its group."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, group in whole_groups(batches, [*BUCKET, "cell_a", "cell_b"], 20_000):
             n = len(table)
-            vectors = unit(table.column("vector").combine_chunks().flatten().to_numpy().reshape(n, -1))
-            keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(n, -1)
-            ids, copies, number, part, a, b = (table.column(c).to_numpy() for c in ("first_id", "copies", "table", "part", "cell_a", "cell_b"))
-            links, sets, ends = np.zeros(n, np.int64), Forest(n), np.cumsum(sizes)
-            for g in np.flatnonzero(sizes > 1):
-                rows = np.arange(ends[g] - sizes[g], ends[g])
-                left, right, same = rows[part[rows] == a[rows[0]]], rows[part[rows] == b[rows[0]]], a[rows[0]] == b[rows[0]]
-                earlier = number[rows[0]]
-                for at in range(0, len(left), tile):
-                    some = left[at : at + tile]
-                    i, j = np.nonzero(vectors[some] @ vectors[right].T >= min_cosine)
-                    i, j = some[i], right[j]
-                    new = i < j if same else np.ones(len(i), bool)
-                    i, j = i[new], j[new]
-                    new = ~(keys[i, :earlier] == keys[j, :earlier]).any(axis=1)
-                    i, j = i[new], j[new]
-                    links += np.bincount(i, copies[j], n).astype(np.int64) + np.bincount(j, copies[i], n).astype(np.int64)
-                    sets.link(i, j)
+            nodes, copies, sizes = (table.column(c).to_numpy() for c in ("node", "copies", "size"))
+            column = table.column("vector").combine_chunks()
+            vectors, place = {}, np.empty(n, np.int64)
+            for size in np.unique(sizes):
+                rows = np.flatnonzero(sizes == size)
+                vectors[size] = unit(column.take(pa.array(rows)).flatten().to_numpy().reshape(len(rows), size))
+                place[rows] = np.arange(len(rows))
+            links, sets = np.zeros(n, np.int64), Forest(n)
+
+            def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+                own = vectors[sizes[i[0]]]
+                return own[place[i]] @ own[place[j]].T >= min_cosine
+
+            for i, j in _first_meetings(table, group, near):
+                links += np.bincount(i, copies[j], n).astype(np.int64) + np.bincount(j, copies[i], n).astype(np.int64)
+                sets.link(i, j)
             found = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[found]), pa.array(links[found]), pa.array(ids[sets.root[found]])], ["a", "links", "b"]
+                [pa.array(nodes[found]), pa.array(links[found]), pa.array(nodes[sets.root[found]])], ["a", "links", "b"]
             )
 
     return run
 
 
-def _links(vectors: DataFrame, size: int, min_cosine: float, tables: int, table_bits: int, sample_rows: int, bucket_limit: int) -> DataFrame:
-    """Links between distinct vectors of one ``size``: ``a``, its ``links`` in one table and ``b``, a vector in its group."""
-    sample = vectors.select("vector").orderBy(F.xxhash64("first_id")).limit(sample_rows).toPandas()["vector"]
-    if len(sample) < 2:
-        return vectors.where("false").select(F.col("first_id").alias("a"), F.col("copies").alias("links"), F.col("first_id").alias("b"))
-    mean, matrix = learn_rotations(unit(np.stack(sample)), -(-tables * table_bits // size))
-    kind, label = (vectors.schema[c].dataType.simpleString() for c in ("vector", "label"))
-    coded = vectors.mapInArrow(
-        _codes(mean, matrix, tables, table_bits), f"label {label}, vector {kind}, first_id long, copies long, keys array<int>"
-    )
-    dealt = coded.select("*", F.posexplode("keys").alias("table", "key"))
-    return pair_cells(dealt, ["label", "table", "key"], "first_id", bucket_limit).mapInArrow(_compare(min_cosine), "a long, links long, b long")
+def _with_key(dealt: DataFrame) -> DataFrame:
+    """Adds ``key``, the two bytes of the code that belong to the row's table."""
+    return dealt.withColumn("key", F.substring("code", F.col("table") * 2 + 1, F.lit(2)))
 
 
 def near_duplicates(
@@ -132,43 +192,67 @@ def near_duplicates(
     is the row's own). Vectors with a null label, and vectors that are null, zero
     or hold a null or non-finite component, link with nothing. Equal vectors are
     compared once and counted as often as they occur. Vectors of different
-    lengths don't link; each length has an index of its own, built by one set of jobs.
-
-    An index is learned from at most ``sample_rows`` vectors, drawn by a hash of
-    the id, and holds every vector in ``tables`` tables keyed by ``table_bits`` bits
-    each. Vectors meet where a key is equal, and links are decided by the cosine
-    of the original vectors, so none is false; a pair at the threshold is found
-    with a chance of about 0.95, closer pairs almost surely. Buckets over
-    ``bucket_limit`` rows are compared in blocks, so none is cut short.
+    lengths don't link; each length has a rotation of its own. Rows without an id
+    link like others but name no component.
+
+    A rotation is learned from at most ``sample_rows`` distinct vectors, drawn by a
+    hash, and every vector's code is held in ``tables`` tables keyed by ``table_bits``
+    bits (16 at most) each. Codes meet where a key is equal. Where they differ in no
+    more than twice the share of bits expected at ``min_cosine``, the original
+    vectors are fetched and their cosine decides, so no link is false; a pair at the
+    threshold is found with a chance of about 0.95, closer pairs almost surely.
+    Buckets over ``bucket_limit`` rows are compared in blocks, so none is cut short.
     """
     vectors = vectors.select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label")
     )
     usable = is_usable("vector") & F.col("label").isNotNull()
-    distinct = vectors.where(usable).groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    distinct = saved(distinct, "vectors")
-    alone = ["vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")]
-    index = {"tables": tables, "table_bits": table_bits, "sample_rows": sample_rows, "bucket_limit": bucket_limit}
-    found = None
-    for (size,) in sorted(distinct.select(F.size("vector")).distinct().collect()):
-        links = _links(distinct.where(F.size("vector") == size), size, min_cosine, **index)
-        found = links if found is None else found.unionByName(links)
-    if found is None:
-        return vectors.select(*alone)
-    met = saved(found, "links")
-    component = connected_components(met.select("a", "b"))
-    counted = met.groupBy("a").agg(F.sum("links").alias("links"))
-    classes = (
-        distinct.join(counted, distinct.first_id == counted.a, "left")
-        .join(component, distinct.first_id == component.node, "left")
+    alone = vectors.where(~usable).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
+    )
+    grouped = vectors.where(usable).select("vec_id", "vector", F.xxhash64("label", F.size("vector")).alias("group"))
+    indexes = _learn_indexes(grouped, tables * table_bits, sample_rows)
+    kind = vectors.schema["vector"].dataType.simpleString()
+    coded = grouped.mapInArrow(_codes(indexes, tables, table_bits), f"vec_id long, vector {kind}, group long, node long, code binary")
+    rows = saved(coded.drop("vector"), "codes")
+    distinct = saved(
+        rows.groupBy("node").agg(
+            F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.min("group").alias("group"), F.min("code").alias("code")
+        ),
+        "distinct",
+    )
+
+    max_bits = math.ceil(2 * math.acos(min_cosine) / math.pi * tables * table_bits)
+    dealt = distinct.select("node", "group", "code", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))).alias("table"))
+    near = pair_cells(_with_key(dealt), BUCKET, "node", bucket_limit).mapInArrow(
+        _near_codes(max_bits), "node long, table int"
+    )
+    meeting = saved(distinct.join(near.groupBy("node").agg(F.collect_set("table").alias("tables")), "node"), "meeting")
+    fetched = (
+        coded.select("node", "vec_id", "vector")
+        .join(meeting, (coded.node == meeting.node) & coded.vec_id.eqNullSafe(meeting.first_id))
+        .select(meeting.node, "group", "code", "copies", "tables", "vector", F.size("vector").alias("size"))
+        .dropDuplicates(["node"])
+    )
+    dealt = _with_key(saved(fetched, "fetched").withColumn("table", F.explode("tables")).drop("tables"))
+    links = pair_cells(dealt, BUCKET, "node", bucket_limit).mapInArrow(_compare(min_cosine), "a long, links long, b long")
+    links = saved(links, "links")
+
+    counted = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    classes = saved(
+        distinct.join(counted, "node", "left")
+        .join(connected_components(links.select("a", "b")), "node", "left")
         .select(
-            "label",
-            "vector",
+            "node",
+            "first_id",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "first_id").alias("component_id"),
-        )
+            F.coalesce("component", "node").alias("component"),
+        ),
+        "classes",
     )
-    linked = vectors.where(usable).join(classes, ["label", "vector"]).select(
+    smallest = saved(classes.groupBy("component").agg(F.min("first_id").alias("component_id")), "smallest")
+    named = saved(classes.join(smallest, "component").select("node", "n_links", "component_id"), "named")
+    linked = rows.join(named, "node").select(
         "vec_id", "n_links", "component_id", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)).alias("kept")
     )
-    return linked.unionByName(vectors.where(~usable).select(*alone))
+    return linked.unionByName(alone)
