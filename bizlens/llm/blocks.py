@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.llm.storage import saved
+
 
 def pair_cells(df: DataFrame, keys: list[str], member: str, limit: int) -> DataFrame:
     """Deal each group of ``keys`` into cells in which its members meet.
@@ -20,13 +22,16 @@ def pair_cells(df: DataFrame, keys: list[str], member: str, limit: int) -> DataF
     Adds ``part`` (the row's own) and ``cell_a`` <= ``cell_b`` (the parts that
     meet). Within a cell, rows of part ``cell_a`` are to be compared with rows
     of part ``cell_b`` only; then any two rows of a group meet exactly once.
-    Rows are repartitioned and sorted by group and cell.
+    Rows are repartitioned and sorted by group and cell. The list of large groups
+    is saved first: Spark then knows its size before it plans the join, and
+    doesn't shuffle all rows to meet a list that fits a broadcast.
     """
-    large = (
+    large = saved(
         df.groupBy(*keys)
         .count()
         .where(F.col("count") > limit)
-        .select(*keys, F.ceil(F.col("count") / limit).cast("int").alias("parts"))
+        .select(*keys, F.ceil(F.col("count") / limit).cast("int").alias("parts")),
+        "large",
     )
     dealt = (
         df.join(large, keys, "left")

@@ -29,6 +29,35 @@ def test_vectors_of_every_length_are_compared(spark):
         assert sum(found[i] for i in own) >= 0.97 * sum(links[i] for i in own) > 100
 
 
+def test_vectors_without_an_id_or_with_a_shared_one(spark):
+    rows = [(None, [1.0, 0.0], 1), (None, [0.0, 1.0], 1), (7, [1.0, 0.01], 1), (9, [0.0, -1.0], 1), (9, [-1.0, 0.0], 1), (11, [-1.0, 0.01], 1)]
+    rows += [(None, [0.0, 1.0], 2), (12, [-1.0, -0.0], 1), (12, [-1.0, -0.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = [tuple(r) for r in embeddings.near_duplicates(table).collect()]
+    expected = [(None, 0, None, False), (None, 0, None, False), (None, 1, 7, False), (7, 1, 7, True), (9, 0, 9, True)]
+    expected += [(9, 3, 9, True), (11, 3, 9, False), (12, 3, 9, False), (12, 3, 9, False)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_vectors_go_only_where_codes_are_near(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(300, 32))
+    vectors[200:] = vectors[:100] + rng.normal(scale=0.03, size=(100, 32))
+    bits = (vectors @ rng.normal(size=(32, 64)) > 0).reshape(300, 8, 8)
+    codes = (bits * (1 << np.arange(8))).sum(axis=2).astype("<u2")
+    rows = [(i, 0, c.tobytes(), t) for i, c in enumerate(codes) for t in range(8)]
+    dealt = embeddings._with_key(spark.createDataFrame(rows, "node long, group long, code binary, table int"))
+    cells = embeddings.pair_cells(dealt, embeddings.BUCKET, "node", 5)
+    found = {tuple(r) for r in cells.mapInArrow(embeddings._near_codes(12), "node long, table int").collect()}
+    expected = set()
+    for i in range(300):
+        for j in range(i):
+            equal = np.flatnonzero(codes[i] == codes[j])
+            if len(equal) and (bits[i] != bits[j]).sum() <= 12:
+                expected |= {(i, int(equal[0])), (j, int(equal[0]))}
+    assert found == expected and 200 <= len(found) < 400
+
+
 def test_each_damaged_record_gives_one_row(spark):
     def archive(contents):
         rows, offset = [], 0
