@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions import month_name, round_ratio, utc_date
 from bizlens.operators import (
+    deal_rows,
     every_add_funnel,
     interval_join,
     keep_extremes,
@@ -422,26 +423,24 @@ def click_touchpoint_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     its first purchase. Moves between them are counted over all visits; the counts, as many as
     pages have neighbours, make a Markov chain that is solved once.
     """
-    kind, number = F.col("event_type"), F.col("sequence_number")
+    kind, number, bought_at = F.col("event_type"), F.col("sequence_number"), F.col("bought_at")
     touchpoint = F.when(kind == PAGE_VIEW, F.col("page_name")).when(kind == AD_IMPRESSION, "ad impression").when(kind == AD_CLICK, "ad click")
-    events = with_pages(_events(spark, data_dir).repartition("visit_id"), _pages(spark, data_dir))
-    bought_at = F.min(F.when(kind == PURCHASE, number)).over(Window.partitionBy("visit_id"))
-    on_path = F.col("touchpoint").isNotNull() & (F.col("bought_at").isNull() | (number < F.col("bought_at")))
-    # Events off the path fall together in one row without a step, which stands for the start.
-    steps = (
-        events.withColumns({"touchpoint": touchpoint, "bought_at": bought_at})
-        .select("visit_id", F.col("bought_at").isNotNull().alias("bought"), F.when(on_path, number).alias("number"), F.when(on_path, F.col("touchpoint")).alias("touchpoint"))
-        .distinct()
+    events = with_pages(deal_rows(_events(spark, data_dir), "visit_id"), _pages(spark, data_dir))
+    visits = events.groupBy("visit_id").agg(
+        F.min(F.when(kind == PURCHASE, number)).alias("bought_at"),
+        F.collect_set(F.when(touchpoint.isNotNull(), F.struct(number.alias("number"), touchpoint.alias("touchpoint")))).alias("steps"),
     )
-    path = Window.partitionBy("visit_id").orderBy("number", "touchpoint")
-    here, none = F.col("touchpoint"), F.lit(None).cast("string")
-    move = lambda source, target, good: F.struct(source.alias("source"), target.alias("target"), good.alias("good"))
-    arrival = F.when(here.isNotNull(), move(F.lag("touchpoint").over(path), here, F.lit(False)))
-    ending = F.when(F.lead("visit_id").over(path).isNull(), move(here, none, F.col("bought")))
-    moves = steps.select(F.array_compact(F.array(arrival, ending)).alias("moves")).select(F.explode("moves").alias("m")).groupBy("m.source", "m.target", "m.good").count()
-    visits = steps.where(here.isNotNull()).groupBy("touchpoint").agg(F.count_distinct("visit_id").alias("visits"))
-    effects = removal_effects([tuple(r) for r in moves.collect()])
-    found = [(r["touchpoint"], r["visits"], effects[r["touchpoint"]]) for r in visits.collect()]
+    on_path = F.filter("steps", lambda step: bought_at.isNull() | (step["number"] < bought_at))
+    paths = visits.select(bought_at.isNotNull().alias("bought"), F.sort_array(on_path)["touchpoint"].alias("path"))
+    # A path's moves lead from the start (null) over its touchpoints to its ending (null).
+    outside = F.array(F.lit(None).cast("string"))
+    ends = paths.select("bought", "path", F.concat(outside, "path").alias("source"), F.concat("path", outside).alias("target"))
+    moves = F.transform(F.arrays_zip("source", "target"), lambda m: F.struct(m["source"].alias("source"), m["target"].alias("target"), (F.col("bought") & m["target"].isNull()).alias("good")))
+    # Rows in which ``good`` is null count the visits of a touchpoint.
+    seen = F.transform(F.array_distinct("path"), lambda t: F.struct(t.alias("source"), F.lit(None).cast("string").alias("target"), F.lit(None).cast("boolean").alias("good")))
+    counts = ends.select(F.explode(F.concat(moves, seen)).alias("m")).groupBy("m.source", "m.target", "m.good").count().collect()
+    effects = removal_effects([tuple(r) for r in counts if r["good"] is not None])
+    found = [(r["source"], r["count"], effects[r["source"]]) for r in counts if r["good"] is None]
     return spark.createDataFrame(found, "touchpoint string, visits bigint, removal_effect double")
 
 
@@ -451,8 +450,8 @@ def click_frequent_paths(spark: SparkSession, data_dir: str, min_share: float =
     Other views may lie between. Each visit counts once for a path.
     """
     events = _events(spark, data_dir)
-    views = events.where(F.col("event_type") == PAGE_VIEW).join(_pages(spark, data_dir).select("page_id", "page_name"), "page_id")
-    steps = views.repartition("visit_id").groupBy("visit_id", "sequence_number").agg(F.collect_set("page_name").alias("names"))
+    views = deal_rows(events.where(F.col("event_type") == PAGE_VIEW), "visit_id").join(_pages(spark, data_dir).select("page_id", "page_name"), "page_id")
+    steps = views.groupBy("visit_id", "sequence_number").agg(F.collect_set("page_name").alias("names"))
     visits = steps.groupBy("visit_id").agg(F.sort_array(F.collect_list(F.struct("sequence_number", "names")))["names"].alias("steps"))
     least = least_rows(min_share, events.select("visit_id").distinct().count())
     paths = frequent_sequences(visits, "steps", least).where(F.size("path") > 1)

@@ -13,6 +13,7 @@ from bizlens.functions import minute_field, parse_day_month_year, pct_change, ro
 from bizlens.operators import (
     asof_rows,
     consecutive_runs,
+    deal_rows,
     exact_percentiles,
     interval_join,
     keep_extremes,
@@ -166,3 +167,11 @@ def test_month_end_balances_carry_idle_months(spark):
     got = sorted(tuple(r) for r in month_end_balances(df, "c", "d", "amt", D(2020, 5, 1)).collect())
     assert got == [(1, D(2020, 1, 1), 70), (1, D(2020, 2, 1), 70), (1, D(2020, 3, 1), 70), (1, D(2020, 4, 1), 80),
                    (1, D(2020, 5, 1), 80), (2, D(2020, 3, 1), -5), (2, D(2020, 4, 1), -5), (2, D(2020, 5, 1), -5)]
+
+
+def test_dealt_rows_fill_more_partitions_when_there_are_more(spark):
+    rows = spark.range(6000).withColumn("key", F.col("id") % 500)
+    dealt = deal_rows(rows, "key", rows_per_partition=100).groupBy(F.spark_partition_id().alias("part"), "key").count().collect()
+    assert len(dealt) == 500 and all(r["count"] == 12 for r in dealt)  # no key is split
+    sizes = {part: sum(r["count"] for r in dealt if r["part"] == part) for part in {r["part"] for r in dealt}}
+    assert len(sizes) > 50 and max(sizes.values()) < 600
