@@ -1,6 +1,6 @@
 """Per-visit campaign summary maintained from the event stream.
 
-Each micro-batch keeps its distinct events. The summary is built from the
+Each micro-batch keeps its events as they came. The summary is built from the
 distinct events of all batches, so a copy counts once and a late event counts in
 full, however late either arrives.
 """
@@ -16,10 +16,10 @@ from bizlens.streaming.batches import read_batches, run_stream, state_path
 EVENTS = "visit_id string, cookie_id string, page_id int, event_type int, sequence_number int, event_time timestamp"
 
 
-def stored_events(spark: SparkSession, data_dir: str, path: str, files_per_batch: int) -> DataFrame:
-    """Run the stream of events over all files present and return the distinct events of every batch so far."""
-    run_stream(read_stream(spark, data_dir, "web_events", files_per_batch), path, DataFrame.distinct)
-    return read_batches(spark, path, EVENTS).drop("batch").distinct()
+def stored_events(spark: SparkSession, data_dir: str, path: str, files_per_batch: int | None) -> DataFrame:
+    """Run the stream of events over all files present and return the events of every batch so far, re-sent copies included."""
+    run_stream(read_stream(spark, data_dir, "web_events", files_per_batch), path, lambda rows: rows)
+    return read_batches(spark, path, EVENTS).drop("batch")
 
 
 def click_visit_summary_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:

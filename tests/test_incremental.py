@@ -9,6 +9,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from bizlens.plans import ledger
@@ -193,3 +194,13 @@ def test_visit_stream_starts_over_when_its_table_is_gone(spark, sf0001, scratch)
     shutil.rmtree(out)  # the test removes the output folder it created above
     again = click_visit_summary_stream(spark, sf0001, out_dir=out).count()
     assert first == again > 0
+
+
+@pytest.mark.parametrize("stream", [click_inactivity_sessions_stream])
+def test_a_backlog_of_small_files_is_one_batch(spark, sf0001, scratch, stream):
+    data = _stage(sf0001, _event_parts(sf0001, 6), 6)
+    together = stream(spark, data, out_dir=f"{scratch}/backlog")
+    assert len(glob.glob(f"{scratch}/backlog/{stream.__name__}/*/batches/batch=*")) == 1
+    in_turn = stream(spark, data, out_dir=f"{scratch}/in-turn", files_per_batch=2)
+    assert len(glob.glob(f"{scratch}/in-turn/{stream.__name__}/*/batches/batch=*")) == 3
+    assert not diff(_rows(together, together.columns), _rows(in_turn, together.columns))
