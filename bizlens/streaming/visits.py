@@ -22,7 +22,7 @@ def stored_events(spark: SparkSession, data_dir: str, path: str, files_per_batch
     return read_batches(spark, path, EVENTS).drop("batch")
 
 
-def click_visit_summary_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def click_visit_summary_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Run the visit-summary stream over everything available, then write and return the summary.
 
     The finished table equals ``click_visit_summary_fixed`` on the same events. The stream
