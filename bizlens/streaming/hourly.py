@@ -23,7 +23,7 @@ def visit_counts(events: DataFrame) -> DataFrame:
     return events.groupBy(hour, "event_type", "visit_id").agg(F.count(F.lit(1)).alias("events"))
 
 
-def click_hourly_activity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def click_hourly_activity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Run the hourly-activity stream over everything available, then write and return the hourly counts."""
     path = state_path(spark, "click_hourly_activity_stream", data_dir, out_dir)
     run_stream(read_stream(spark, data_dir, "web_events", files_per_batch), path, visit_counts)

@@ -19,7 +19,7 @@ def day_sketches(events: DataFrame) -> DataFrame:
 
 
 def click_rolling_visitors_approx(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 28, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 28, files_per_batch: int | None = None
 ) -> DataFrame:
     """Approximate distinct visitors on each day and the ``days`` - 1 before it, for every day from the first to the last.
 

@@ -196,7 +196,7 @@ def test_visit_stream_starts_over_when_its_table_is_gone(spark, sf0001, scratch)
     assert first == again > 0
 
 
-@pytest.mark.parametrize("stream", [click_inactivity_sessions_stream, click_visit_summary_stream])
+@pytest.mark.parametrize("stream", [click_hourly_activity_stream, click_inactivity_sessions_stream, click_visit_summary_stream])
 def test_a_backlog_of_small_files_is_one_batch(spark, sf0001, scratch, stream):
     data = _stage(sf0001, _event_parts(sf0001, 6), 6)
     together = stream(spark, data, out_dir=f"{scratch}/backlog")
