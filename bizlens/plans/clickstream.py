@@ -288,7 +288,7 @@ def summarise_visits(events: DataFrame, pages: DataFrame, users: DataFrame) -> D
     per-visit aggregate both reuse that partitioning, so raw events cross the
     network a single time. Cookies are mapped to users on visit-level rows.
     """
-    deduped = events.repartition("visit_id").dropDuplicates()
+    deduped = deal_rows(events, "visit_id").dropDuplicates()
     partial = visit_partials(with_pages(deduped, pages), ["visit_id", "cookie_id"])
     joined = partial.join(users_by_cookie(users), "cookie_id")
     merged = merge_partials(joined, ["user_id", "visit_id"])
