@@ -3,7 +3,7 @@
 from bizlens.operators.asof import asof_rows
 from bizlens.operators.balances import month_end_balances, signed_amount
 from bizlens.operators.before_after import before_after, window_totals
-from bizlens.operators.dealing import deal_rows
+from bizlens.operators.dealing import deal_rows, partitions_for
 from bizlens.operators.funnel import every_add_funnel, single_add_funnel, visit_item_counts
 from bizlens.operators.intervals import interval_join
 from bizlens.operators.percentiles import approx_percentiles, exact_percentiles

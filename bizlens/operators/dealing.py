@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame
 ROWS_PER_PARTITION = 500_000
 
 
+def partitions_for(rows: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions that hold about ``rows_per_partition`` of ``rows`` each, and at least one for each core.
+
+    Counting the rows of Parquet files reads only their footers.
+    """
+    return max(-(-rows.count() // rows_per_partition), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def deal_rows(rows: DataFrame, *keys: str, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Bring rows with equal ``keys`` together, in partitions of about ``rows_per_partition`` rows.
 
-    A task that sorts or groups a partition then needs the same memory however large the table
-    is. Counting the rows of Parquet files reads only their footers.
+    A task that sorts or groups a partition then needs the same memory however large the table is.
     """
-    partitions = max(-(-rows.count() // rows_per_partition), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(partitions_for(rows, rows_per_partition), *keys)

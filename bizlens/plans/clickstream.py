@@ -19,6 +19,7 @@ from bizlens.operators import (
     every_add_funnel,
     interval_join,
     keep_extremes,
+    partitions_for,
     single_add_funnel,
     top_k,
     visit_item_counts,
@@ -262,13 +263,18 @@ def visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Each event is matched to every campaign whose interval contains it, so a
     visit crossing a campaign bound splits into two rows and overlapping
     campaigns duplicate events; ``purchases`` counts purchase events.
+
+    Carts are collected in partitions whose size doesn't grow with the table. Cookies are
+    mapped to users on visit-level rows.
     """
-    e = with_pages(_events(spark, data_dir), _pages(spark, data_dir))
+    events = _events(spark, data_dir)
+    partitions = partitions_for(events)
+    e = with_pages(events.repartition(partitions, "visit_id", "cookie_id"), _pages(spark, data_dir))
     camps = catalogs.campaigns(spark).select("campaign_name", "start_date", "end_date")
     matched = interval_join(e, F.broadcast(camps), "event_time", "start_date", "end_date", "left")
     partial = visit_partials(matched, ["visit_id", "cookie_id", "campaign_name"])
     joined = partial.join(users_by_cookie(_users(spark, data_dir)), "cookie_id")
-    merged = merge_partials(joined, ["user_id", "visit_id", "campaign_name"])
+    merged = merge_partials(joined.repartition(partitions, "user_id", "visit_id"), ["user_id", "visit_id", "campaign_name"])
     return merged.select(
         "user_id", "visit_id", "visit_start_time", "page_views", "cart_adds", "purchases",
         "campaign_name", "impression", "click", cart_text().alias("cart_products"),

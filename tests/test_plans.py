@@ -13,6 +13,7 @@ import sys
 import pytest
 
 from bizlens import streaming
+from bizlens.plans import clickstream
 from bizlens.registry import REPORTS
 
 BATCH = sorted(n for n in REPORTS if n not in streaming.__all__)
@@ -38,3 +39,10 @@ def test_scans_prune_columns(spark, sf0001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan) or re.findall(r"struct<[^>]*>", plan)
     assert any(s == "struct<event_type:int>" for s in schemas), schemas
+
+
+def test_visit_summary_collects_carts_in_partitions_of_bounded_size(spark, sf0001):
+    plan = clickstream.visit_summary(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    collected = [i for i, node in enumerate(plan) if "partial_collect_list" in node]
+    below = [next(node for node in plan[i:] if " Exchange " in node or "Scan" in node) for i in collected]
+    assert len(below) == 2 and all("REPARTITION_BY_NUM" in node for node in below), below

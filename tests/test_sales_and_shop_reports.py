@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from bizlens.plans import clickstream, ledger, sales, subscriptions
 from tests.tables import rows, write_tables
@@ -153,6 +154,28 @@ def test_events_count_for_every_campaign_that_runs(spark, scratch):
     }
 
 
+def test_visit_summary_of_shared_visits_and_odd_rows(spark, scratch):
+    """A visit by two cookies of one user and one of another, with a repeated row, an unknown page and an unknown type."""
+    at = lambda minute: dt.datetime(2024, 1, 2, 9, minute, tzinfo=dt.timezone.utc)
+    again = ("v", "phone", 3, 2, 2, at(2))
+    events = [
+        ("v", "laptop", 4, 2, 3, at(3)), again, again, ("v", "phone", 99, 2, 4, at(4)), ("v", "phone", None, 1, 1, at(1)),
+        ("v", "other", 3, 9, 1, at(5)), ("v", "stranger", 3, 2, 1, at(0)),
+    ]
+    since = dt.datetime(2024, 1, 1)
+    tables = {
+        "web_events": events, "page_hierarchy": [(3, "Pear", "Fruit", 1), (4, "Plum", "Fruit", 2)],
+        "web_users": [(1, "laptop", since), (1, "phone", since), (1, "phone", since), (2, "other", since)],
+    }
+    found = clickstream.click_visit_summary(spark, write_tables(spark, tables), out_dir=f"{scratch}/shared-visits")
+    columns = ["user_id", "visit_id", "page_views", "cart_adds", "purchases", "cart_products"]
+    assert sorted(tuple(r) for r in found.select(*columns, F.minute("visit_start_time")).collect()) == [
+        (1, "v", 1, 4, 0, "Pear, Pear, Plum", 1), (2, "v", 0, 0, 0, None, 5),
+    ]
+    empty = write_tables(spark, tables | {"web_events": []})
+    assert clickstream.click_visit_summary(spark, empty, out_dir=f"{scratch}/no-visits").count() == 0
+
+
 def test_visitors_who_saw_a_campaign_against_others(spark, shop):
     assert rows(clickstream.click_campaign_comparison(spark, shop)) == [
         ("Seed Sowing Week", False, 1, 2, D("2.00"), D("2.00"), D("50.00")),
