click_funnel_fallout: move events between machines once, by visit

Symptom: The funnel shuffles over three times the size of the events it reads.
Evidence: Removing repeated events moves them by all their columns, dropping only 6 % of the rows, and the windows then move them again by visit: 106 and 112 MB for 5.8 million events.
Fix: Events are moved by visit at the start, in partitions of about half a million. The separate step that removes repeated events is gone, since the earliest event of each stage stays the same with them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 562 -> 338 s, shuffle 2.36 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 671 -> 156 MB; at 6 GB of input CPU 2292 -> 1252 s, shuffle 14.38 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 462 -> 373 s, shuffle 1.98 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 503 -> 1146 MB.

@@ -125,7 +125,8 @@ def click_funnel_fallout(spark: SparkSession, data_dir: str) -> DataFrame:
     Stages: 1 any event, 2 product view, 3 cart add, 4 checkout view, 5 purchase.
     A visit reaches a stage if it has events for all stages from 2 up to that one
     with rising sequence numbers, whatever lies between. Taking the earliest
-    event that fits each stage finds such a row of events wherever there is one.
+    event that fits each stage finds such a row of events wherever there is one,
+    and repeated events don't change it. Events are moved once, by visit.
     """
     kind = F.col("event_type")
     steps = {
@@ -134,10 +135,9 @@ def click_funnel_fallout(spark: SparkSession, data_dir: str) -> DataFrame:
         "checkout": (kind == PAGE_VIEW) & F.col("page_name").eqNullSafe(CHECKOUT_PAGE),
         "purchase": kind == PURCHASE,
     }
-    flagged = with_pages(_events(spark, data_dir), _pages(spark, data_dir)).select("visit_id", "sequence_number", *[c.alias(n) for n, c in steps.items()])
-    # Events of no stage lose their number, so that each visit keeps one of them at most.
-    number = F.when(F.greatest(*steps), F.col("sequence_number"))
-    path = flagged.withColumn("sequence_number", number).distinct().withColumn("reached", F.lit(-(2**31)))
+    events = _events(spark, data_dir)
+    flagged = with_pages(events, _pages(spark, data_dir)).select("visit_id", "sequence_number", *[c.alias(n) for n, c in steps.items()])
+    path = flagged.repartition(partitions_for(events), "visit_id").withColumn("reached", F.lit(-(2**31)))
     visit = Window.partitionBy("visit_id")
     stages = []
     for stage, name in enumerate(steps, 2):

@@ -180,6 +180,17 @@ def test_funnel_fallout(spark, scratch, pages):
     ]
 
 
+def test_funnel_fallout_of_events_without_number_or_type(spark, scratch, pages):
+    visits = {
+        "unnumbered view": [(None, 1, 3), (2, 2, 3)],
+        "untyped": [(1, None, 3), (2, 2, 3)],
+        "unnumbered cart": [(1, 1, 3), (None, 2, 3), (3, 1, 2)],
+        "between": [(1, 1, 3), (None, None, None), (2, 2, 3)],
+    }
+    data = shop(spark, f"{scratch}/gaps", pages, visits)
+    assert rows(clickstream.click_funnel_fallout(spark, data))[:3] == [(1, 4, None), (2, 2, D("50.00")), (3, 1, D("50.00"))]
+
+
 def test_funnel_fallout_without_events(spark, scratch, pages):
     data = shop(spark, f"{scratch}/no-events", pages, {})
     assert rows(clickstream.click_funnel_fallout(spark, data)) == [(s, 0, None) for s in range(1, 6)]

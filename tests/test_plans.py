@@ -46,3 +46,8 @@ def test_visit_summary_collects_carts_in_partitions_of_bounded_size(spark, sf000
     collected = [i for i, node in enumerate(plan) if "partial_collect_list" in node]
     below = [next(node for node in plan[i:] if " Exchange " in node or "Scan" in node) for i in collected]
     assert len(below) == 2 and all("REPARTITION_BY_NUM" in node for node in below), below
+
+
+def test_funnel_fallout_moves_events_once(spark, sf0001):
+    plan = clickstream.click_funnel_fallout(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r" Exchange hashpartitioning\(", plan)) == 1, plan
